@@ -99,14 +99,16 @@ def billable_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
     """Events of a kept customer's device at or after contract start midnight, exact copies once."""
     holders = bounded_broadcast(
         pricing.select(
-            "device_id", "customer_id", "plan_key", F.col("contract_start_dt").cast("timestamp").alias("_start")
+            "device_id", "customer_id", "plan_key", "contract_start_dt",
+            F.col("contract_start_dt").cast("timestamp").alias("_start"),
         )
     )
     joined = events.select(*m.EVENT_COLUMNS).join(
         holders, (events["device_id"] == holders["device_id"]) & (events["event_ts"] >= holders["_start"]), "inner"
     )
     return joined.select(
-        events["device_id"], "event_type", "minutes", "bytes_transferred", "event_ts", "customer_id", "plan_key"
+        events["device_id"], "event_type", "minutes", "bytes_transferred", "event_ts",
+        "customer_id", "plan_key", "contract_start_dt",
     ).distinct()
 
 
