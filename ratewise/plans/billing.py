@@ -129,12 +129,6 @@ def invoice_analytics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def governed_customer_view(spark: SparkSession, data_dir: str, identity_mode: str = "required",
-                           pii_level: str = "high") -> DataFrame:
-    profile = canonical.canonical_customer_profile(read_table(spark, data_dir, "subscribers"))
-    return canonical.governed_view(profile, identity_mode, pii_level)
-
-
 def customer_lookup(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
     return lookups.customer_lookup(requests, read_table(spark, data_dir, "subscribers"))
 
