@@ -1,30 +1,17 @@
-"""Size-checked broadcasting of dimension tables.
+"""Size checks before a dimension is brought to the driver.
 
-A side is broadcast only after a bounded count proves it has at most
-``max_rows`` rows; otherwise the join stays a shuffle join and adaptive query
-execution splits skewed partitions (one device may carry a tenth of all usage).
+Joins carry no broadcast hints: Spark broadcasts a side only when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
+execution re-checks the measured size of each finished stage.  The one place
+a small table is read on the driver (the rate card, to price usage on every
+plan) first proves its row count with a bounded count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_ROWS_CONF = "ratewise.broadcast.maxRows"
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def max_broadcast_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows; scans at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged."""
-    limit = max_rows if max_rows is not None else max_broadcast_rows(df)
-    return F.broadcast(df) if has_at_most(df, limit) else df

@@ -131,7 +131,7 @@ def high_bill_customers(invoice: DataFrame, limit: float = 100) -> DataFrame:
 
 def contract_length_comparison(invoice: DataFrame, plans: DataFrame) -> DataFrame:
     """Mean monthly bill by the plan's contract length."""
-    lengths = F.broadcast(plans.select("plan_key", "contract_in_months"))
+    lengths = plans.select("plan_key", "contract_in_months")
     return (
         invoice.join(lengths, "plan_key", "inner")
         .groupBy("contract_in_months")

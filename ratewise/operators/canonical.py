@@ -190,7 +190,7 @@ def invoice_analytics_view(invoice: DataFrame, customers: DataFrame, plans: Data
     enters the plan.
     """
     starts = customers.select("customer_id", "contract_start_dt")
-    terms = F.broadcast(plans.select("plan_key", "contract_in_months", "data_limit_gb"))
+    terms = plans.select("plan_key", "contract_in_months", "data_limit_gb")
     return invoice.join(starts, "customer_id", "left").join(terms, "plan_key", "left").select(
         *INVOICE_ANALYTICS_COLUMNS
     )

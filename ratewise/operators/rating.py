@@ -8,8 +8,11 @@ monthly usage --price with the plan--> invoices
 The plan is two shuffles on the event side: one hashes every event column to
 drop exact copies (spreads even the busiest device), the next groups by
 customer and month after a map-side partial aggregate, so a hot device only
-ships one partial row per task.  Customers join as a broadcast when a bounded
-count proves them small, otherwise as a shuffle join left to AQE skew handling.
+ships one partial row per task.  Dimension joins carry no broadcast hint: the
+planner broadcasts a side only under spark.sql.autoBroadcastJoinThreshold, and
+adaptive execution re-plans with the measured size of the finished stage;
+beyond the threshold the join stays a sort-merge join whose skewed partitions
+(one device may send a tenth of all usage) AQE splits.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ from pyspark.sql import functions as F
 
 from ratewise.functions import metering as m
 from ratewise.functions.money import LIMIT_TYPE, MB_TYPE, MONEY_TYPE, RATE_TYPE, cents, limit_gb, printed_decimal
-from ratewise.functions.sizing import bounded_broadcast
 
 PLAN_RATE_COLUMNS = [
     "data_outside_allowance_per_mb",
@@ -88,7 +90,7 @@ def priced_plans(plans: DataFrame) -> DataFrame:
 
 def customer_pricing(customers: DataFrame, plans: DataFrame, keep_unknown_plans: bool = False) -> DataFrame:
     """Kept customers with their plan; unknown or null plans drop unless ``keep_unknown_plans``."""
-    plan_side = bounded_broadcast(plans.select("plan_key", "plan_name"), 100_000)
+    plan_side = plans.select("plan_key", "plan_name")
     how = "left" if keep_unknown_plans else "inner"
     return customers.select("customer_id", "device_id", "plan", "contract_start_dt").join(
         plan_side, customers["plan"] == plan_side["plan_key"], how
@@ -97,7 +99,7 @@ def customer_pricing(customers: DataFrame, plans: DataFrame, keep_unknown_plans:
 
 def billable_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
     """Events of a kept customer's device at or after contract start midnight, exact copies once."""
-    holders = bounded_broadcast(
+    holders = (
         pricing.select(
             "device_id", "customer_id", "plan_key", "contract_start_dt",
             F.col("contract_start_dt").cast("timestamp").alias("_start"),
@@ -158,7 +160,7 @@ def charges_for(rates: dict[str, F.Column], limit: F.Column) -> dict[str, F.Colu
 
 def price_usage(usage: DataFrame, plans: DataFrame) -> DataFrame:
     """Invoices: base fee plus the six charges for each customer-month of usage."""
-    rated = usage.join(bounded_broadcast(priced_plans(plans), 100_000), "plan_key", "inner")
+    rated = usage.join(priced_plans(plans), "plan_key", "inner")
     charges = charges_for({c: F.col(f"r_{c}") for c in PLAN_RATE_COLUMNS}, F.col("limit_gb"))
     total = F.col("monthly_fee")
     for name in CHARGE_COLUMNS:

@@ -118,7 +118,8 @@ def bm25_scores(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: l
     tf = F.col("tf")
     norm = tf + k1 * (1.0 - b + b * F.col("dl") / F.lit(avgdl if avgdl > 0 else 1.0))
     part = idf * tf * (k1 + 1.0) / norm
-    return hits.groupBy(query_id, *doc_ids).agg(F.sum(part).alias("score"))
+    # Identical documents must tie exactly; summation order can differ in the last bits.
+    return hits.groupBy(query_id, *doc_ids).agg(F.round(F.sum(part), 9).alias("score"))
 
 
 def top_k_per(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:

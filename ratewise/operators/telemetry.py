@@ -108,7 +108,7 @@ def daily_platform_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """
     daily = usage.groupBy(*COST_KEYS).agg(F.sum("usage_quantity").alias("units"))
     days = daily.select("sku_name", "usage_date").distinct()
-    card = F.broadcast(
+    card = (
         prices.where(F.col("pricing.default").isNotNull()).select(
             F.col("sku_name").alias("_sku"), "price_start_time", "price_end_time",
             F.col("pricing.default").alias("price"),

@@ -26,7 +26,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratewise.functions import metering as m
 from ratewise.functions.money import LIMIT_TYPE
-from ratewise.functions.sizing import bounded_broadcast
 from ratewise.operators.rating import dedupe_customers
 
 EVENT_SCHEMA = (
@@ -53,12 +52,12 @@ def stream_customers(subscribers: DataFrame, plans: DataFrame) -> DataFrame:
         F.col("international_call_charge_per_min").alias("r_intl_call"),
     )
     kept = dedupe_customers(subscribers).select("customer_id", "device_id", "plan", "contract_start_dt")
-    return kept.join(bounded_broadcast(card, 100_000), kept["plan"] == card["plan_key"], "left").drop("plan", "plan_key")
+    return kept.join(card, kept["plan"] == card["plan_key"], "left").drop("plan", "plan_key")
 
 
 def enrich(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Events of held devices at or after contract start, with customer, month, rates and ingest time."""
-    holders = bounded_broadcast(customers.withColumn("_start", F.col("contract_start_dt").cast("timestamp")))
+    holders = customers.withColumn("_start", F.col("contract_start_dt").cast("timestamp"))
     joined = events.join(
         holders, (events["device_id"] == holders["device_id"]) & (events["event_ts"] >= holders["_start"]), "inner"
     )
