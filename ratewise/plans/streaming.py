@@ -51,13 +51,13 @@ def running_charge_stream(spark: SparkSession, data_dir: str, store: TableStore
     return store.read(RUNNING_TABLE).select(*rs.RUNNING_COLUMNS)
 
 
-def closed_month_usage(spark: SparkSession, data_dir: str, grace: str = "3 days", store: TableStore | None = None,
-                       source_path: str | None = None) -> DataFrame:
+def closed_month_usage(spark: SparkSession, data_dir: str, grace_seconds: int = 3 * 86400,
+                       store: TableStore | None = None, source_path: str | None = None) -> DataFrame:
     """Run the bounded-state monthly usage stream; returns the months closed so far."""
     store = store or TableStore(spark, fresh_store_path(spark, "streaming"))
     run_enrichment(spark, data_dir, store, source_path)
     query = rs.start_closed_months(
-        spark, store.path(ENRICHED_TABLE), store.path(CLOSED_TABLE), store.path("_checkpoints/closed"), grace
+        spark, store.path(ENRICHED_TABLE), store.path(CLOSED_TABLE), store.path("_checkpoints/closed"), grace_seconds
     )
     query.awaitTermination()
     return store.read_or_empty(CLOSED_TABLE, spark.createDataFrame([], rs.CLOSED_OUTPUT).schema)

@@ -11,18 +11,14 @@ Two stream shapes are offered:
 * :func:`start_closed_months` bounds state: a month closes a fixed grace
   period after it ends (by event time), is emitted once, and rows arriving
   later are ignored.
+
+Both are built-in stateful operators; no Python runs in the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import datetime, timezone
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratewise.functions import metering as m
 from ratewise.functions.money import LIMIT_TYPE
@@ -174,80 +170,57 @@ def start_running_estimate(spark: SparkSession, enriched_path: str, estimate_pat
 # ------------------------------------------------------------------ bounded state
 
 CLOSED_OUTPUT = (
-    "customer_id long, device_id long, event_month string, data_local_mb double, data_roaming_mb double, "
-    "call_mins_roaming long, call_mins_international long, texts_roaming long, texts_international long, "
-    "last_event_ts timestamp, record_count long"
-)
-CLOSED_STATE = (
-    "bytes_local double, bytes_roaming double, call_mins_roaming long, call_mins_international long, "
-    "texts_roaming long, texts_international long, last_event_ts timestamp, record_count long, closes_at_ms long"
+    "customer_id bigint, device_id bigint, event_month string, data_local_mb double, data_roaming_mb double, "
+    "call_mins_roaming bigint, call_mins_international bigint, texts_roaming bigint, texts_international bigint, "
+    "last_event_ts timestamp, record_count bigint, closes_at timestamp"
 )
 
 
-def _close_months_function():
-    """The per-key state function, built in a closure so that Python workers receive it by value."""
-
-    def month_end_ms(event_month: str) -> int:
-        year, month = (int(p) for p in event_month.split("-"))
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-        return int(datetime(year, month, 1, tzinfo=timezone.utc).timestamp() * 1000)
-
-    def close_months(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        customer_id, device_id, event_month = key
-        if state.hasTimedOut:
-            s = state.get
-            state.remove()
-            yield pd.DataFrame([{
-                "customer_id": customer_id, "device_id": device_id, "event_month": event_month,
-                "data_local_mb": s[0] / 1048576.0, "data_roaming_mb": s[1] / 1048576.0,
-                "call_mins_roaming": s[2], "call_mins_international": s[3], "texts_roaming": s[4],
-                "texts_international": s[5], "last_event_ts": s[6], "record_count": s[7],
-            }])
-            return
-        closes_at = month_end_ms(event_month)
-        if state.getCurrentWatermarkMs() > closes_at and not state.exists:
-            # The month already closed and was emitted: a row this late is ignored.
-            for _ in batches:
-                pass
-            return
-        acc = list(state.get) if state.exists else [0.0, 0.0, 0, 0, 0, 0, None, 0, closes_at]
-        for pdf in batches:
-            kind = pdf["event_type"]
-            size = pdf["bytes_transferred"].astype("float64").fillna(0.0)
-            mins = pd.to_numeric(pdf["minutes"], errors="coerce").astype("float64")
-            acc[0] += float(size[kind == "data_local"].sum())
-            acc[1] += float(size[kind == "data_roaming"].sum())
-            acc[2] += int(np.ceil(mins[kind == "call_mins_roaming"].dropna()).sum())
-            acc[3] += int(np.ceil(mins[kind == "call_mins_international"].dropna()).sum())
-            acc[4] += int((kind == "texts_roaming").sum())
-            acc[5] += int((kind == "texts_international").sum())
-            latest = pdf["event_ts"].max()
-            acc[6] = latest if acc[6] is None or latest > acc[6] else acc[6]
-            acc[7] += len(pdf)
-        state.update(tuple(acc))
-        state.setTimeoutTimestamp(closes_at)
-
-    return close_months
-
-
-def closed_month_usage(enriched: DataFrame, grace: str = "3 days") -> DataFrame:
+def seconds_to_month_close(grace_seconds: int) -> F.Column:
+    """Per event, the gap from its time to its month's end plus the grace period, as an interval text."""
+    month_end = F.add_months(F.date_trunc("month", "event_ts"), 1).cast("timestamp")
+    gap = F.unix_seconds(month_end) - F.unix_seconds(F.col("event_ts")) + F.lit(grace_seconds)
+    return F.concat(gap.cast("string"), F.lit(" seconds"))
+
+
+def closed_month_usage(enriched: DataFrame, grace_seconds: int = 3 * 86400) -> DataFrame:
     """Monthly usage per customer and device, emitted once when the month closes.
 
-    The watermark trails the newest event time by ``grace``; a month closes when
-    the watermark passes its end, its state is dropped, and later rows for it are
-    ignored.  Exact copies are removed within the watermark.
+    Each event opens a session window whose gap reaches exactly to its month's
+    end plus the grace period, so all events of a month merge into one window
+    ending at month end + grace.  With the watermark on event time, append mode
+    emits the month once the newest event time passes that end, drops its state,
+    and ignores rows arriving later.  Exact copies are removed within the
+    watermark.  All of it runs as built-in stateful operators.
     """
-    rows = enriched.withWatermark("event_ts", grace).dropDuplicatesWithinWatermark(m.EVENT_COLUMNS)
-    return rows.select("customer_id", "device_id", "event_month", "event_type", "minutes", "bytes_transferred",
-                       "event_ts").groupBy("customer_id", "device_id", "event_month").applyInPandasWithState(
-        _close_months_function(), CLOSED_OUTPUT, CLOSED_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    rows = enriched.withWatermark("event_ts", "0 seconds").dropDuplicatesWithinWatermark(m.EVENT_COLUMNS)
+    grouped = rows.groupBy(
+        "customer_id", "device_id", "event_month",
+        F.session_window("event_ts", seconds_to_month_close(grace_seconds)).alias("w"),
+    ).agg(
+        F.sum(m.bytes_of(m.DATA_LOCAL)).alias("bytes_local"),
+        F.sum(m.bytes_of(m.DATA_ROAMING)).alias("bytes_roaming"),
+        F.sum(m.call_minutes_of(m.CALL_ROAMING)).alias("call_mins_roaming"),
+        F.sum(m.call_minutes_of(m.CALL_INTERNATIONAL)).alias("call_mins_international"),
+        F.count_if(m.is_type(m.TEXT_ROAMING)).alias("texts_roaming"),
+        F.count_if(m.is_type(m.TEXT_INTERNATIONAL)).alias("texts_international"),
+        F.max("event_ts").alias("last_event_ts"),
+        F.count(F.lit(1)).alias("record_count"),
+    )
+    return grouped.select(
+        "customer_id", "device_id", "event_month",
+        m.mb_exact("bytes_local").alias("data_local_mb"), m.mb_exact("bytes_roaming").alias("data_roaming_mb"),
+        F.coalesce(F.col("call_mins_roaming"), F.lit(0)).cast("bigint").alias("call_mins_roaming"),
+        F.coalesce(F.col("call_mins_international"), F.lit(0)).cast("bigint").alias("call_mins_international"),
+        F.col("texts_roaming").cast("bigint"), F.col("texts_international").cast("bigint"),
+        "last_event_ts", F.col("record_count").cast("bigint"), F.col("w.end").alias("closes_at"),
     )
 
 
 def start_closed_months(spark: SparkSession, enriched_path: str, table_path: str, checkpoint_path: str,
-                        grace: str = "3 days", available_now: bool = True):
+                        grace_seconds: int = 3 * 86400, available_now: bool = True):
     enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
-    out = closed_month_usage(enriched, grace)
+    out = closed_month_usage(enriched, grace_seconds)
     writer = out.writeStream.format("parquet").outputMode("append").option("path", table_path).option(
         "checkpointLocation", checkpoint_path
     )

@@ -53,7 +53,7 @@ def test_stream_equals_batch_across_restart(spark, sf0001, scratch):
 
 
 def test_closed_months_are_final_and_late_rows_ignored(spark, sf0001, scratch):
-    out = streaming.closed_month_usage(spark, sf0001, grace="3 days",
+    out = streaming.closed_month_usage(spark, sf0001, grace_seconds=3 * 86400,
                                        store=TableStore(spark, os.path.join(scratch, "closed")))
     closed = {(r["customer_id"], r["device_id"], r["event_month"]): r for r in out.collect()}
     batch = {(r["customer_id"], r["device_id"], r["event_month"]): r
@@ -66,3 +66,38 @@ def test_closed_months_are_final_and_late_rows_ignored(spark, sf0001, scratch):
         assert row["record_count"] == batch[key]["record_count"]
         assert row["call_mins_roaming"] == batch[key]["call_mins_roaming"]
         assert row["data_local_mb"] == pytest.approx(batch[key]["data_local_mb"])
+
+
+def test_late_row_after_close_is_ignored(spark, scratch):
+    from datetime import date, datetime
+    from decimal import Decimal
+
+    subs = spark.createDataFrame([(1, "Made Up", 10, 5, None, 1, date(2020, 1, 1))],
+                                 "customer_id bigint, customer_name string, device_id bigint, phone_number bigint, "
+                                 "email string, plan int, contract_start_dt date")
+    plans = spark.createDataFrame([(1, "P", 5.0, "UNLIMITED", 0.0, 0.1, 0.5, 0.2, 0.3)],
+                                  "plan_key int, plan_name string, monthly_charges_dollars double, data_limit_gb string, "
+                                  "data_outside_allowance_per_mb double, roam_data_charges_per_mb double, "
+                                  "roam_call_charges_per_min double, roam_text_charges double, "
+                                  "international_call_charge_per_min double")
+    customers = rs.stream_customers(subs, plans)
+
+    def batch(name, rows):
+        df = spark.createDataFrame(
+            [(10, "texts_roaming", Decimal("0"), Decimal("0"), ts) for ts in rows], rs.EVENT_SCHEMA)
+        df.coalesce(1).write.parquet(os.path.join(scratch, "in", name))
+
+    def run():
+        out = rs.closed_month_usage(rs.enrich(spark.readStream.schema(rs.EVENT_SCHEMA)
+                                              .option("recursiveFileLookup", "true")
+                                              .option("maxFilesPerTrigger", 1)
+                                              .parquet(os.path.join(scratch, "in")), customers), 86400)
+        q = (out.writeStream.format("parquet").outputMode("append").option("path", os.path.join(scratch, "out"))
+             .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+        q.awaitTermination()
+        return {r["event_month"]: r["record_count"] for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+
+    batch("a", [datetime(2024, 1, 10), datetime(2024, 1, 20), datetime(2024, 2, 5)])
+    assert run() == {"2024-01": 2}
+    batch("b", [datetime(2024, 1, 25), datetime(2024, 3, 10)])
+    assert run() == {"2024-01": 2, "2024-02": 1}
