@@ -15,3 +15,16 @@ from pyspark.sql import DataFrame
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows; scans at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's default parallelism when its scan yields fewer tasks.
+
+    Text-heavy operators (tokenizing whole documents) are CPU bound; a corpus stored as a
+    few large row groups would otherwise be tokenized by a few tasks.  Inputs already split
+    into enough partitions are left as they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

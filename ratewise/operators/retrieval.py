@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions.sizing import spread
 from ratewise.functions.text import strip_space, tokens
 
 BM25_K1 = 1.2
@@ -106,14 +107,27 @@ def bm25_scores(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: l
     """BM25 score of every (query, document) pair sharing at least one term.
 
     idf(t) = ln(1 + (N - n(t) + 0.5) / (n(t) + 0.5)); each distinct query term counts once.
+    Postings are kept only for terms some query contains, so the shuffle carries
+    the query vocabulary's postings, not the whole corpus's.
     """
-    post, lengths = postings(corpus, doc_ids)
+    corpus = spread(corpus.select(*doc_ids, "text"))
     # Two corpus-wide scalars: document count and mean length.
-    stats = lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")).first()
+    stats = corpus.select(F.size(tokens("text")).alias("dl")).agg(
+        F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")
+    ).first()
     n_docs, avgdl = float(stats["n_docs"]), float(stats["avgdl"] or 0.0)
-    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
     q_terms = queries.select(query_id, F.explode(F.array_distinct(tokens("text"))).alias("term")).distinct()
-    hits = q_terms.join(post, "term").join(df, "term").join(lengths, doc_ids)
+    vocabulary = q_terms.select("term").distinct()
+    words = corpus.select(*doc_ids, tokens("text").alias("_t")).select(
+        *doc_ids, F.size("_t").alias("dl"), F.explode("_t").alias("term")
+    )
+    post = words.join(vocabulary, "term", "left_semi").groupBy(*doc_ids, "dl", "term").agg(
+        F.count(F.lit(1)).alias("tf")
+    )
+    # Document frequency as a window over the term partitioning that the join with the
+    # query terms needs anyway: the corpus is tokenized once.
+    with_df = post.withColumn("n_t", F.count(F.lit(1)).over(Window.partitionBy("term")))
+    hits = q_terms.join(with_df, "term")
     idf = F.log(1.0 + (F.lit(n_docs) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
     tf = F.col("tf")
     norm = tf + k1 * (1.0 - b + b * F.col("dl") / F.lit(avgdl if avgdl > 0 else 1.0))
