@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ratewise.functions.money import MONEY_TYPE
+from ratewise.functions.money import MONEY_TYPE, round_half_up
 from ratewise.operators.analytics import ranked_top
 from ratewise.operators.lookups import id_filter
 from ratewise.operators.rating import with_subtotals
@@ -58,11 +58,13 @@ ALERT_SCHEMA = StructType(
 
 
 def _fmt2(c: Column) -> Column:
-    return F.coalesce(F.format_number(c.cast("double"), 2), F.lit("n/a"))
+    """A decimal amount as text with two places, rounded half up."""
+    return F.coalesce(F.round(c.cast("decimal(38,6)"), 2).cast("string"), F.lit("n/a"))
 
 
 def _fmt1(c: Column) -> Column:
-    return F.coalesce(F.format_number(c.cast("double"), 1), F.lit("n/a"))
+    """A double score or ratio as text with one place, rounded half up on its decimal value."""
+    return F.coalesce(round_half_up(c, 1).cast("decimal(38,1)").cast("string"), F.lit("n/a"))
 
 
 def anomaly_id(customer: Column, month: Column, kind: Column) -> Column:
