@@ -10,8 +10,11 @@ TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
 def tokens(text: str | Column) -> Column:
-    """Lower-cased (Unicode) tokens of a text; every non letter/digit character separates."""
-    col = F.col(text) if isinstance(text, str) else text
+    """Lower-cased (Unicode) tokens of a text; every non letter/digit character separates.
+
+    A null text has no tokens (an empty list), so it still counts as a document of length 0.
+    """
+    col = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     return F.filter(F.split(F.lower(col), TOKEN_SPLIT), lambda t: t != F.lit(""))
 
 

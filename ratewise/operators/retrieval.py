@@ -220,9 +220,15 @@ def vector_search(vectors: DataFrame, k: int = 5, block_size: int = 512) -> Data
     n = live.count()
     n_blocks = max(1, -(-n // block_size))
     blocked = live.withColumn("_b", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-    blocks = blocked.groupBy("_b").agg(
-        F.collect_list("vec_id").alias("ids"), F.collect_list("label").alias("labels"),
-        F.collect_list(F.col("embedding").cast("array<double>")).alias("vecs"),
+    # One list of whole rows per block keeps ids, labels (possibly null) and vectors aligned.
+    items = blocked.groupBy("_b").agg(
+        F.collect_list(F.struct("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))).alias("it")
+    )
+    blocks = items.select(
+        "_b",
+        F.transform("it", lambda x: x["vec_id"]).alias("ids"),
+        F.transform("it", lambda x: x["label"]).alias("labels"),
+        F.transform("it", lambda x: x["v"]).alias("vecs"),
     )
     queries = blocks.select(F.col("_b").alias("qb"), F.col("ids").alias("q_ids"), F.col("vecs").alias("q_vecs"))
     cands = blocks.select(F.col("_b").alias("cb"), F.col("ids").alias("c_ids"), F.col("labels").alias("c_labels"),

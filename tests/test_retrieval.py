@@ -57,7 +57,7 @@ def test_vector_search_matches_brute_force(spark):
     vecs = rng.normal(size=(60, 8)).astype(np.float32)
     vecs[5] = 0.0
     vecs[9] = vecs[8]
-    rows = [(i, i % 3, [float(x) for x in v]) for i, v in enumerate(vecs)]
+    rows = [(i, None if i == 7 else i % 3, [float(x) for x in v]) for i, v in enumerate(vecs)]
     df = spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<float>")
     got = {}
     for r in rv.vector_search(df, k=5, block_size=16).collect():
