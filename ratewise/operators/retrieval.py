@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.sizing import spread
+from ratewise.session import checkpoint_root
 from ratewise.functions.text import strip_space, tokens
 
 BM25_K1 = 1.2
@@ -124,10 +125,14 @@ def bm25_scores(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: l
     post = words.join(vocabulary, "term", "left_semi").groupBy(*doc_ids, "dl", "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
-    # Document frequency as a window over the term partitioning that the join with the
-    # query terms needs anyway: the corpus is tokenized once.
-    with_df = post.withColumn("n_t", F.count(F.lit(1)).over(Window.partitionBy("term")))
-    hits = q_terms.join(with_df, "term")
+    # Document frequency is a partial-aggregated count per query term (one row per term,
+    # so a very common term never lands whole in one task), joined back as a small table.
+    # The postings are read twice (frequencies and scores): materialise them once in the
+    # shared checkpoint folder instead of tokenizing the corpus twice.
+    checkpoint_root(post.sparkSession)
+    post = post.checkpoint(eager=True)
+    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
+    hits = q_terms.join(df, "term").join(post, "term")
     idf = F.log(1.0 + (F.lit(n_docs) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
     tf = F.col("tf")
     norm = tf + k1 * (1.0 - b + b * F.col("dl") / F.lit(avgdl if avgdl > 0 else 1.0))
