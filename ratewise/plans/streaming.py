@@ -48,7 +48,7 @@ def running_charge_stream(spark: SparkSession, data_dir: str, store: TableStore
         spark, store.path(ENRICHED_TABLE), store.path(RUNNING_TABLE), store.path("_checkpoints/running")
     )
     query.awaitTermination()
-    return store.read(RUNNING_TABLE).select(*rs.RUNNING_COLUMNS)
+    return rs.current_estimates(store.read(RUNNING_TABLE))
 
 
 def closed_month_usage(spark: SparkSession, data_dir: str, grace_seconds: int = 3 * 86400,

@@ -151,22 +151,35 @@ def start_running_estimate(spark: SparkSession, enriched_path: str, estimate_pat
                            available_now: bool = True):
     """Keep the running estimate table current from the enriched event table.
 
-    Complete-mode output is written by ``foreachBatch`` as a whole new snapshot,
-    so replaying a batch after a failure rewrites the same result.
+    Update mode emits only the customer-months a micro-batch changed; each batch
+    is written as its own partition ``batch_id=N`` (overwritten if the batch is
+    replayed after a failure), so a batch costs what it changed, not the whole
+    table, and replays are idempotent.  :func:`current_estimates` reads the
+    newest row per key.
     """
     enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
     estimates = running_estimate(running_usage(enriched))
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(estimate_path)
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{estimate_path}/batch_id={batch_id}")
 
-    writer = estimates.writeStream.outputMode("complete").foreachBatch(write_snapshot).option(
+    writer = estimates.writeStream.outputMode("update").foreachBatch(write_changes).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+RUNNING_KEYS = ["customer_id", "device_id", "event_month"]
+
+
+def current_estimates(changes: DataFrame) -> DataFrame:
+    """The newest estimate per customer, device and month from the per-batch change partitions."""
+    values = [c for c in RUNNING_COLUMNS if c not in RUNNING_KEYS]
+    latest = changes.groupBy(*RUNNING_KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
+    return latest.select(*RUNNING_KEYS, "r.*").select(*RUNNING_COLUMNS)
+
+
 # ------------------------------------------------------------------ bounded state
 
 CLOSED_OUTPUT = (
