@@ -51,7 +51,7 @@ def running_charge_stream(spark: SparkSession, data_dir: str, store: TableStore
     return rs.current_estimates(store.read(RUNNING_TABLE))
 
 
-def closed_month_usage(spark: SparkSession, data_dir: str, grace_seconds: int = 3 * 86400,
+def closed_month_usage(spark: SparkSession, data_dir: str, grace_seconds: int = rs.DEFAULT_GRACE_SECONDS,
                        store: TableStore | None = None, source_path: str | None = None) -> DataFrame:
     """Run the bounded-state monthly usage stream; returns the months closed so far."""
     store = store or TableStore(spark, fresh_store_path(spark, "streaming"))

@@ -189,27 +189,34 @@ CLOSED_OUTPUT = (
 )
 
 
-def seconds_to_month_close(grace_seconds: int) -> F.Column:
-    """Per event, the gap from its time to its month's end plus the grace period, as an interval text."""
+def seconds_to_month_end() -> F.Column:
+    """Per event, the gap from its time to the end of its month, as an interval text."""
     month_end = F.add_months(F.date_trunc("month", "event_ts"), 1).cast("timestamp")
-    gap = F.unix_seconds(month_end) - F.unix_seconds(F.col("event_ts")) + F.lit(grace_seconds)
+    gap = F.unix_seconds(month_end) - F.unix_seconds(F.col("event_ts"))
     return F.concat(gap.cast("string"), F.lit(" seconds"))
 
 
-def closed_month_usage(enriched: DataFrame, grace_seconds: int = 3 * 86400) -> DataFrame:
+DEFAULT_GRACE_SECONDS = 45 * 86400
+
+
+def closed_month_usage(enriched: DataFrame, grace_seconds: int = DEFAULT_GRACE_SECONDS) -> DataFrame:
     """Monthly usage per customer and device, emitted once when the month closes.
 
-    Each event opens a session window whose gap reaches exactly to its month's
-    end plus the grace period, so all events of a month merge into one window
-    ending at month end + grace.  With the watermark on event time, append mode
-    emits the month once the newest event time passes that end, drops its state,
-    and ignores rows arriving later.  Exact copies are removed within the
-    watermark.  All of it runs as built-in stateful operators.
+    The watermark trails the newest event time by the grace period.  Each event
+    opens a session window whose gap reaches exactly to its month's end, so all
+    events of a month merge into one window ending at month end; append mode
+    emits it once the watermark passes that end (grace after the month ends),
+    then drops its state.  Rows further behind the newest event time than the
+    grace period are ignored, and exact copies are removed within the
+    watermark, so all state is bounded by the grace period.  Everything runs
+    as built-in stateful operators.
     """
-    rows = enriched.withWatermark("event_ts", "0 seconds").dropDuplicatesWithinWatermark(m.EVENT_COLUMNS)
+    rows = enriched.withWatermark("event_ts", f"{int(grace_seconds)} seconds").dropDuplicatesWithinWatermark(
+        m.EVENT_COLUMNS
+    )
     grouped = rows.groupBy(
         "customer_id", "device_id", "event_month",
-        F.session_window("event_ts", seconds_to_month_close(grace_seconds)).alias("w"),
+        F.session_window("event_ts", seconds_to_month_end()).alias("w"),
     ).agg(
         F.sum(m.bytes_of(m.DATA_LOCAL)).alias("bytes_local"),
         F.sum(m.bytes_of(m.DATA_ROAMING)).alias("bytes_roaming"),
@@ -231,7 +238,7 @@ def closed_month_usage(enriched: DataFrame, grace_seconds: int = 3 * 86400) -> D
 
 
 def start_closed_months(spark: SparkSession, enriched_path: str, table_path: str, checkpoint_path: str,
-                        grace_seconds: int = 3 * 86400, available_now: bool = True):
+                        grace_seconds: int = DEFAULT_GRACE_SECONDS, available_now: bool = True):
     enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
     out = closed_month_usage(enriched, grace_seconds)
     writer = out.writeStream.format("parquet").outputMode("append").option("path", table_path).option(
