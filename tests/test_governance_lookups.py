@@ -70,3 +70,20 @@ def test_governed_view_redacts_only_under_policy(spark):
     assert canonical.governed_view(profile).columns == ["customer_id", "product_identifier", "plan_key", "start_date"]
     assert canonical.governed_view(profile, "preferred", "high").columns == profile.columns
     assert profile.first()["account_identifier"] == "555"
+
+
+def test_every_domain_mapping_yields_one_summary_schema(spark):
+    from decimal import Decimal
+
+    shapes = set()
+    for mapping in canonical.DOMAINS.values():
+        cols = [mapping.customer_id, mapping.event_month, mapping.plan_name, mapping.base_charge,
+                *mapping.charge_categories, mapping.total_charges]
+        types = ["bigint", "string", "string"] + ["double"] * 8
+        row = (1, "2024-01", "Tier", 10.0, 1.0, None, 0.5, 0.0, 0.0, 0.0, 11.5)
+        df = spark.createDataFrame([row], ", ".join(f"{c} {t}" for c, t in zip(cols, types)))
+        out = canonical.canonical_billing_summary(df, mapping)
+        shapes.add(out.schema.simpleString())
+        first = out.first()
+        assert first["charge_category_2"] == Decimal("0.00") and first["total_charges"] == Decimal("11.50")
+    assert len(shapes) == 1
