@@ -64,13 +64,21 @@ def read_external(spark: SparkSession, url: str, spec: JdbcTable, properties: Ma
     return reader.load()
 
 
-def read_external_erp(spark: SparkSession, url: str, specs: Mapping[str, JdbcTable],
-                      properties: Mapping[str, str]) -> dict[str, DataFrame]:
-    """The four ERP tables read in place and registered as typed temporary views of the same names."""
+def conform_erp(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Typed views of the four ERP tables, hiding whether they come from files or a database.
+
+    Each table is projected to its documented columns and types and registered as a
+    temporary view of the same name.
+    """
     views = {}
     for name, columns in ERP_COLUMNS.items():
-        df = read_external(spark, url, specs[name], properties)
-        typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])
+        typed = tables[name].select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])
         typed.createOrReplaceTempView(name)
         views[name] = typed
     return views
+
+
+def read_external_erp(spark: SparkSession, url: str, specs: Mapping[str, JdbcTable],
+                      properties: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The four ERP tables read in place over JDBC and registered as typed temporary views."""
+    return conform_erp({name: read_external(spark, url, specs[name], properties) for name in ERP_COLUMNS})

@@ -132,3 +132,13 @@ def test_day_price_uses_period_holding_midnight(spark):
     assert rows[(date(2024, 1, 2), "SKU")]["estimated_cost_usd"] == 6.0
     assert rows[(date(2024, 1, 2), "FREE")]["estimated_cost_usd"] == 0.0
     assert rows[(date(2024, 1, 2), "FREE")]["list_price_per_unit"] is None
+
+
+def test_conform_erp_types_parquet_sources(spark, sf0001):
+    from ratewise.sources.external import ERP_COLUMNS, conform_erp
+    from ratewise.sources.tables import read_table
+
+    views = conform_erp({name: read_table(spark, sf0001, name) for name in ERP_COLUMNS})
+    for name, columns in ERP_COLUMNS.items():
+        assert views[name].columns == list(columns)
+        assert spark.table(name).count() == read_table(spark, sf0001, name).count()
