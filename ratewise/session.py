@@ -18,8 +18,34 @@ from pyspark.sql import SparkSession
 TABLES_DIR_CONF = "ratewise.tables.dir"
 
 
+# Settings for a large cluster: many initial shuffle partitions that adaptive execution
+# coalesces to about the advisory size, bigger scan splits, skew splitting on, and a
+# broadcast threshold that still keeps every broadcast side small.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_cluster_session(app_name: str = "ratewise") -> SparkSession:
+    """A session for a cluster; the master and ``spark.checkpoint.dir`` come from the submit config."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def build_session(master: str = "local[*]", app_name: str = "ratewise", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings every ratewise job assumes."""
+    """A local session with the settings every ratewise job assumes."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
