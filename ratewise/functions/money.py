@@ -37,11 +37,6 @@ def limit_gb(c: str | Column) -> Column:
     return F.trim(_col(c)).try_cast(LIMIT_TYPE)
 
 
-def safe_pct(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator * 100`` as a double, null unless the denominator is positive."""
-    return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double") * 100.0)
-
-
 def round_half_up(c: Column, places: int) -> Column:
     """Round a double half up at ``places`` decimals via its decimal text, avoiding binary ties."""
     return F.round(c.cast("string").cast("decimal(38,18)"), places).cast("double")

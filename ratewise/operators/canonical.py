@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.money import MONEY_TYPE
 
-PERSONAL_COLUMNS = ("customer_name", "phone_number", "email")
-
-
 @dataclass(frozen=True)
 class DomainMapping:
     """Source column names for the four canonical shapes of one billing domain."""
@@ -109,10 +106,6 @@ TELECOM = DomainMapping(
 )
 
 
-def _text(col: str):
-    return F.col(col).cast("decimal(38,0)").cast("string") if col else F.lit(None).cast("string")
-
-
 def canonical_billing_summary(invoice: DataFrame, mapping: DomainMapping = TELECOM) -> DataFrame:
     """Base charge, exactly six charge categories (null as 0) and total per invoice."""
     cats = [

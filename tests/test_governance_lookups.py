@@ -87,3 +87,40 @@ def test_every_domain_mapping_yields_one_summary_schema(spark):
         first = out.first()
         assert first["charge_category_2"] == Decimal("0.00") and first["total_charges"] == Decimal("11.50")
     assert len(shapes) == 1
+
+
+def test_rate_card_json_and_validation(spark, scratch):
+    import json
+    import os
+
+    import pytest
+
+    path = os.path.join(scratch, "plans.jsonl")
+    card = {"plan_key": 1, "plan_id": "P1", "plan_name": "One ", "contract_in_months": 12,
+            "monthly_charges_dollars": 9.995, "calls_text": "UNLIMITED", "internet_speed_mbps": None,
+            "data_limit_gb": "0.5", "data_outside_allowance_per_mb": 0.0125, "roam_data_charges_per_mb": 0.1,
+            "roam_call_charges_per_min": 0.9, "roam_text_charges": 0.3, "international_call_charge_per_min": 0.6,
+            "international_text_charge": 0.2}
+    with open(path, "w") as fh:
+        fh.write(json.dumps(card) + "\n")
+    served = lookups.rate_card(lookups.read_rate_card_json(spark, path)).first()
+    assert str(served["monthly_charges_dollars"]) == "10.00" and served["plan_name"] == "One "
+    broken = lookups.read_rate_card_json(spark, path).withColumn("plan_id", lookups.F.lit(None).cast("string"))
+    with pytest.raises(lookups.RateCardError):
+        lookups.rate_card(broken)
+    with pytest.raises(lookups.RateCardError):
+        lookups.rate_card(broken.drop("calls_text"))
+
+
+def test_read_window_and_ensure_columns(spark):
+    from ratewise.sources.store import ensure_columns
+    from ratewise.sources.tables import read_window
+
+    df = spark.createDataFrame([(1, datetime(2024, 1, 1, 0, 0)), (2, datetime(2024, 1, 31, 23, 59, 59)),
+                                (3, datetime(2024, 2, 1, 0, 0)), (4, datetime(2023, 12, 31, 23, 59, 59))],
+                               "workspace_id int, ts timestamp")
+    assert sorted(r[0] for r in read_window(df, "ts", "2024-01-01", "2024-01-31").collect()) == [1, 2]
+    assert [r[0] for r in read_window(df, "ts", "2024-01-01", "2024-01-31", "workspace_id", 2).collect()] == [2]
+    once = ensure_columns(df, {"note": "string", "ts": "timestamp"})
+    twice = ensure_columns(once, {"note": "string"})
+    assert once.columns == ["workspace_id", "ts", "note"] and twice.columns == once.columns
