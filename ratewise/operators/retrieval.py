@@ -15,11 +15,11 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.sizing import spread
-from ratewise.session import checkpoint_root
 from ratewise.functions.text import strip_space, tokens
 
 BM25_K1 = 1.2
@@ -127,10 +127,10 @@ def bm25_scores(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: l
     )
     # Document frequency is a partial-aggregated count per query term (one row per term,
     # so a very common term never lands whole in one task), joined back as a small table.
-    # The postings are read twice (frequencies and scores): materialise them once in the
-    # shared checkpoint folder instead of tokenizing the corpus twice.
-    checkpoint_root(post.sparkSession)
-    post = post.checkpoint(eager=True)
+    # The postings are read twice (frequencies and scores): keep them in executor memory
+    # (spilling to disk; a lost block is recomputed from lineage) instead of tokenizing the
+    # corpus twice.
+    post = post.persist(StorageLevel.MEMORY_AND_DISK)
     df = post.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
     hits = q_terms.join(df, "term").join(post, "term")
     idf = F.log(1.0 + (F.lit(n_docs) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
