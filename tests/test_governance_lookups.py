@@ -52,6 +52,7 @@ def test_whole_number_ids():
 
 
 def test_lookup_requests_match_only_whole_numbers(spark):
+    # Made-up subscribers for the test.
     subs = spark.createDataFrame(
         [(7, "Made Up Name", 70, 555, "x@example.com", 1, None), (8, "Other", 80, 556, None, 2, None)],
         "customer_id bigint, customer_name string, device_id bigint, phone_number bigint, email string, "
@@ -63,6 +64,7 @@ def test_lookup_requests_match_only_whole_numbers(spark):
 
 
 def test_governed_view_redacts_only_under_policy(spark):
+    # A made-up subscriber for the test.
     subs = spark.createDataFrame([(7, "Made Up Name", 70, 555, None, 1, None)],
                                  "customer_id bigint, customer_name string, device_id bigint, phone_number bigint, "
                                  "email string, plan int, contract_start_dt date")

@@ -43,6 +43,7 @@ def _dec(x):
 
 
 def test_documented_example_bill(spark, plans):
+    # Made-up subscriber for the test.
     # Plan 1 with 10,740 MB local, 4 roaming minutes (two calls of 1.1 min) and 2 international texts.
     subs = _subs(spark, [(1, "A", 100, 555, "a@example.com", 1, date(2024, 1, 1))])
     ev = _events(spark, [

@@ -69,6 +69,7 @@ def test_closed_months_are_final_and_late_rows_ignored(spark, sf0001, scratch):
 
 
 def test_late_row_after_close_is_ignored(spark, scratch):
+    # A made-up subscriber and plan for the test.
     from datetime import date, datetime
     from decimal import Decimal
 
