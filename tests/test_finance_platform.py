@@ -142,3 +142,33 @@ def test_conform_erp_types_parquet_sources(spark, sf0001):
     for name, columns in ERP_COLUMNS.items():
         assert views[name].columns == list(columns)
         assert spark.table(name).count() == read_table(spark, sf0001, name).count()
+
+
+def test_hourly_percentiles_within_rank_bound(spark, sf001):
+    import bisect
+    import math
+
+    from pyspark.sql import functions as F
+
+    statements = platform.statements(spark, sf001)
+    hourly = {(r["warehouse_id"], r["hour_bucket"]): r for r in
+              tel.warehouse_hourly_utilization(statements).collect()}
+    groups: dict = {}
+    for r in statements.select("warehouse_id", F.date_trunc("hour", "start_time").alias("h"),
+                               "total_duration_ms").collect():
+        groups.setdefault((r["warehouse_id"], r["h"]), []).append(r["total_duration_ms"])
+    assert set(groups) == set(hourly)
+    for key, values in groups.items():
+        durations = sorted(v for v in values if v is not None)
+        row = hourly[key]
+        assert row["query_count"] == len(values)
+        if not durations:
+            assert row["p50_duration_ms"] is None
+            continue
+        slack = max(1, math.ceil(0.001 * len(durations)))
+        for q, col in [(0.5, "p50_duration_ms"), (0.95, "p95_duration_ms"), (0.99, "p99_duration_ms")]:
+            value = row[col]
+            assert value in durations
+            exact = max(1, math.ceil(q * len(durations)))
+            lo, hi = bisect.bisect_left(durations, value) + 1, bisect.bisect_right(durations, value)
+            assert lo - slack <= exact <= hi + slack
