@@ -61,7 +61,7 @@ def agent_write_apply(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     acks = cmd.acknowledgements(decided, anomalies)
     base = anomalies.drop(*an.ACK_COLUMNS)
     acked = base.join(acks.drop("token"), "anomaly_id", "left").select(*base.columns, *an.ACK_COLUMNS)
-    store.write_snapshot(ANOMALY_TABLE, acked, reads_target=True)
+    store.write_snapshot(ANOMALY_TABLE, acked)
     return store.write_snapshot(DISPUTE_TABLE, cmd.apply_disputes(decided))
 
 
@@ -87,7 +87,7 @@ def dispute_aging_escalation(spark: SparkSession, data_dir: str, as_of: datetime
     checkpoint_root(spark)
     escalated = escalated.checkpoint(eager=True)
     audit = audit.checkpoint(eager=True)
-    store.write_snapshot(DISPUTE_TABLE, snapshot, reads_target=True)
+    store.write_snapshot(DISPUTE_TABLE, snapshot)
     store.append_rows(AUDIT_TABLE, audit)
     return escalated
 

@@ -46,7 +46,7 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str, as_of: datetime =
     previous_schema = StructType([StructField("anomaly_id", StringType()), *ACK_FIELDS])
     previous = store.read_or_empty(ANOMALY_TABLE, previous_schema)
     table = an.carry_acknowledgements(fresh, previous)
-    written = store.write_snapshot(ANOMALY_TABLE, table, reads_target=True)
+    written = store.write_snapshot(ANOMALY_TABLE, table)
     return written.select(*an.ANOMALY_COLUMNS)
 
 

@@ -27,7 +27,7 @@ def faq_index_sync(spark: SparkSession, data_dir: str, store: TableStore | None
     index, changes = rv.sync_index(previous, faq_entries(spark, data_dir))
     if changes.limit(1).count() == 0 and store.exists(INDEX_TABLE):
         return previous
-    return store.write_snapshot(INDEX_TABLE, index, reads_target=True)
+    return store.write_snapshot(INDEX_TABLE, index)
 
 
 def faq_vector_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

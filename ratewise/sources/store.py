@@ -1,16 +1,19 @@
-"""Writing tables: snapshots, append-only logs and insert-only merges.
+"""Writing tables: versioned snapshots, append-only logs and insert-only merges.
 
 Plain Parquet has no row updates, so mutable records are rebuilt as whole
-snapshots and logs only ever grow.  A snapshot that is derived from the table
-it replaces is checkpointed first (reliable checkpoint in the shared
-``spark.checkpoint.dir``), so the overwrite never deletes files its own plan
-still reads.
+snapshots and logs only ever grow.  Nothing is ever deleted: each snapshot is
+written to a new version folder and then recorded in the table's append-only
+version log, and readers take the newest recorded version.  A snapshot may
+therefore be derived from the table it replaces, a crashed write leaves the
+previous version current, and older versions stay readable for audit.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,8 @@ from pyspark.sql.types import DataType, StructType
 
 from ratewise.session import checkpoint_root
 
+VERSION_LOG = "_versions"
+
 
 def _missing(err: AnalysisException) -> bool:
     text = str(err)
@@ -26,7 +31,12 @@ def _missing(err: AnalysisException) -> bool:
 
 
 class TableStore:
-    """A folder of named Parquet tables, one sub-folder per table."""
+    """A folder of named Parquet tables, one sub-folder per table.
+
+    A snapshot table ``t`` keeps its versions in ``t/v=<version>`` and their order in
+    the log ``t/_versions``; a log table ``t`` is a plain Parquet folder that only
+    receives appends.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -35,7 +45,21 @@ class TableStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def _current_version(self, name: str) -> str | None:
+        try:
+            log = self.spark.read.parquet(os.path.join(self.path(name), VERSION_LOG))
+        except AnalysisException as err:
+            if _missing(err):
+                return None
+            raise
+        row = log.agg(F.max("version")).first()
+        return row[0] if row else None
+
     def read(self, name: str) -> DataFrame:
+        """The newest snapshot of a snapshot table, or the whole of a log table."""
+        version = self._current_version(name)
+        if version is not None:
+            return self.spark.read.parquet(os.path.join(self.path(name), f"v={version}"))
         return self.spark.read.parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
@@ -57,29 +81,36 @@ class TableStore:
             raise
         return True
 
-    def write_snapshot(self, name: str, df: DataFrame, reads_target: bool = False) -> DataFrame:
-        """Replace the table and its schema with ``df``; returns the written table."""
-        if reads_target:
-            checkpoint_root(df.sparkSession)
-            df = df.checkpoint(eager=True)
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+    def write_snapshot(self, name: str, df: DataFrame) -> DataFrame:
+        """Make ``df`` the table's new current version and return it as written.
+
+        The new version goes to its own folder, so ``df`` may read the current
+        version; the version log is appended only after the data is fully written.
+        """
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(os.path.join(self.path(name), f"v={version}"))
+        entry = self.spark.createDataFrame(
+            [(version, datetime.now(timezone.utc))], "version string, written_at timestamp"
+        )
+        entry.write.mode("append").parquet(os.path.join(self.path(name), VERSION_LOG))
+        return self.spark.read.parquet(os.path.join(self.path(name), f"v={version}"))
 
     def append_rows(self, name: str, df: DataFrame) -> None:
-        """Append under the existing table's column order and types."""
+        """Append to a log table under its existing column order and types."""
         if self.exists(name):
             df = df.to(self.read(name).schema)
         df.write.mode("append").parquet(self.path(name))
 
     def insert_new(self, name: str, source: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert-only merge: append source rows whose key the table lacks; existing rows stay.
+        """Insert-only merge into a log table: append source rows whose key the table lacks.
 
-        The source must already hold one row per key.  Returns the rows appended.
+        The source must already hold one row per key.  Returns the rows appended,
+        materialised before the append so that they do not change once it lands.
         """
         if self.exists(name):
-            target_keys = self.read(name).select(*key)
-            fresh = source.join(target_keys, list(key), "left_anti")
-            fresh = fresh.to(self.read(name).schema)
+            target = self.read(name)
+            fresh = source.join(target.select(*key), list(key), "left_anti").to(target.schema)
         else:
             fresh = source
         checkpoint_root(source.sparkSession)

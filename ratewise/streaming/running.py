@@ -152,16 +152,18 @@ def start_running_estimate(spark: SparkSession, enriched_path: str, estimate_pat
     """Keep the running estimate table current from the enriched event table.
 
     Update mode emits only the customer-months a micro-batch changed; each batch
-    is written as its own partition ``batch_id=N`` (overwritten if the batch is
-    replayed after a failure), so a batch costs what it changed, not the whole
-    table, and replays are idempotent.  :func:`current_estimates` reads the
-    newest row per key.
+    is appended under its own partition ``batch_id=N``, so a batch costs what it
+    changed, not the whole table.  A batch replayed after a failure appends the
+    same rows again under the same id, which :func:`current_estimates` (newest
+    row per key) reads as one; nothing is ever deleted.
     """
     enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
     estimates = running_estimate(running_usage(enriched))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{estimate_path}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
+            estimate_path
+        )
 
     writer = estimates.writeStream.outputMode("update").foreachBatch(write_changes).option(
         "checkpointLocation", checkpoint_path
