@@ -108,3 +108,15 @@ def test_replaying_the_log_changes_nothing(spark, sf0001, scratch):
     assert store.read(agent.AUDIT_TABLE).count() == audit_rows
     ops = store.read(agent.AUDIT_TABLE).groupBy("operation_id").count()
     assert ops.where("count != 2").count() == 0
+
+
+def test_escalation_job_rerun_changes_nothing(spark, sf0001, scratch):
+    store = TableStore(spark, scratch)
+    as_of = datetime(2027, 1, 1)
+    first = agent.dispute_aging_escalation(spark, sf0001, as_of, store=store).count()
+    audit_rows = store.read(agent.AUDIT_TABLE).count()
+    assert audit_rows == first
+    assert agent.dispute_aging_escalation(spark, sf0001, as_of, store=store).count() == 0
+    assert store.read(agent.AUDIT_TABLE).count() == audit_rows
+    statuses = {r["status"] for r in store.read(agent.DISPUTE_TABLE).collect()}
+    assert "OPEN" not in statuses or first == 0

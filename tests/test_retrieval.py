@@ -115,3 +115,16 @@ def test_faq_answers_join_in_rank_order(spark, k):
     assert rows[2]["answer"] is None and rows[2]["matches"] == 0
     assert rows[1]["matches"] == k
     assert rows[1]["answer"].split("\n")[0] == "Abroad costs."
+
+
+def test_index_sync_job_writes_nothing_without_changes(spark, sf0001, scratch):
+    from ratewise.plans import retrieval
+    from ratewise.sources.store import VERSION_LOG, TableStore
+
+    store = TableStore(spark, scratch)
+    first = retrieval.faq_index_sync(spark, sf0001, store=store)
+    n = first.count()
+    again = retrieval.faq_index_sync(spark, sf0001, store=store)
+    assert again.count() == n
+    versions = spark.read.parquet(f"{store.path(retrieval.INDEX_TABLE)}/{VERSION_LOG}").count()
+    assert versions == 1
