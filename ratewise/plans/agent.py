@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import anomalies as an
 from ratewise.operators import commands as cmd
 from ratewise.operators import quality
+from ratewise.plans.memo import per_application
 from ratewise.plans.monitoring import (
     ANOMALY_TABLE,
     DEFAULT_AS_OF,
@@ -29,6 +30,7 @@ CONFIRMED_COLUMNS = [
 ]
 
 
+@per_application
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return cmd.confirmed_commands(read_table(spark, data_dir, "agent_actions"))
@@ -39,6 +41,7 @@ def confirmed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions(spark, data_dir).select(*CONFIRMED_COLUMNS)
 
 
+@per_application
 def disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispute table folded from the command log (not written)."""
     return cmd.apply_disputes(decisions(spark, data_dir))

@@ -1,0 +1,28 @@
+"""Reuse of built query plans within one Spark application.
+
+Raw inputs are immutable, so a DataFrame built from them (a plan, not data) can be
+reused by every job of the same application instead of being rebuilt; building a
+plan is itself a few thousand calls into the JVM.  Nothing is cached in memory or
+on disk: each action still reads and computes from the sources.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def per_application(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Memoise ``fn(spark, data_dir, *args)`` per application, data folder and arguments."""
+    built: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        key = (spark.sparkContext.applicationId, data_dir, args, tuple(sorted(kwargs.items())))
+        if key not in built:
+            built[key] = fn(spark, data_dir, *args, **kwargs)
+        return built[key]
+
+    return wrapper

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.analytics import ranked_top
 from ratewise.plans.billing import raw_invoices
+from ratewise.plans.memo import per_application
 from ratewise.session import fresh_store_path, prepare
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
@@ -63,6 +64,7 @@ def closed_month_usage(spark: SparkSession, data_dir: str, grace_seconds: int =
     return store.read_or_empty(CLOSED_TABLE, spark.createDataFrame([], rs.CLOSED_OUTPUT).schema)
 
 
+@per_application
 def running_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch form of the running estimate (equal to the stream's final result)."""
     prepare(spark)
