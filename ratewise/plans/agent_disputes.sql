@@ -18,9 +18,9 @@ WITH decisions AS (
         FROM events c JOIN stages s USING (token) LEFT JOIN cancels x USING (token)
         WHERE c.phase = 'CONFIRM'
     ), firsts AS (
-        SELECT token, arg_min(ts, ts) FILTER (WHERE valid) AS confirm_ts,
-               arg_min(user_email, ts) FILTER (WHERE valid) AS confirmed_by,
-               arg_min(request_id, ts) FILTER (WHERE valid) AS confirm_request_id,
+        SELECT token, arg_min_null(ts, ts) FILTER (WHERE valid) AS confirm_ts,
+               arg_min_null(user_email, ts) FILTER (WHERE valid) AS confirmed_by,
+               arg_min_null(request_id, ts) FILTER (WHERE valid) AS confirm_request_id,
                count(*) FILTER (WHERE late) AS n_late,
                count(*) FILTER (WHERE user_email IS NULL) AS n_nouser
         FROM confirms GROUP BY token
