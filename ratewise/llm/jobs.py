@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import licenses, mixing, near_duplicates, packing, quality, secret_scan, token_files
+from ratewise.llm import (
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    search,
+    secret_scan,
+    token_files,
+)
 from ratewise.llm.storage import new_shared_folder
 
 
@@ -67,3 +77,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document, or its pieces, in training sequences of 2,048 words."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def similar_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most similar to every twentieth document, by BM25 over its most telling words."""
+    return search.similar_documents(_table(spark, data_dir, "documents"), "doc_id % 20 = 0")
+
+
+def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors nearest to every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
