@@ -47,6 +47,10 @@ NOTICES = [
 RARE_WORDS = 4
 
 
+def _constant_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS t({columns})")
+
+
 def notice_postings(spark: SparkSession) -> DataFrame:
     """``notice, label, word, at, in_phrase``: every word of every notice with its position."""
     rows = []
@@ -54,7 +58,7 @@ def notice_postings(spark: SparkSession) -> DataFrame:
         words, key = notice.split(), phrase.split()
         first = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
         rows += [(number, label, word, at, first <= at < first + len(key)) for at, word in enumerate(words)]
-    return spark.createDataFrame(rows, "notice int, label string, word string, at int, in_phrase boolean")
+    return _constant_table(spark, rows, "notice, label, word, at, in_phrase")
 
 
 def rarest_words(texts: DataFrame, postings: DataFrame) -> dict[int, list[str]]:
@@ -101,7 +105,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         split_words(F.lower(F.col(text_col)), NOT_IN_WORDS).alias("words"))
     postings = notice_postings(spark)
     rare = rarest_words(texts, postings)
-    keys = spark.createDataFrame([(n, w) for n, words in rare.items() for w in words], "notice int, word string")
+    keys = _constant_table(spark, [(n, w) for n, words in rare.items() for w in words], "notice, word")
     index = (postings.join(keys.withColumn("rare", F.lit(True)), ["notice", "word"], "left")
              .withColumn("rare", F.coalesce("rare", F.lit(False))))
     needed = index.groupBy("notice").agg(F.count_if("rare").alias("n_rare"), F.count_if("in_phrase").alias("n_phrase"))
