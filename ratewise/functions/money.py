@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RATE_TYPE = "decimal(10,6)"
+RATE_TYPE = "decimal(18,10)"
 MONEY_TYPE = "decimal(18,2)"
 MB_TYPE = "decimal(18,3)"
 LIMIT_TYPE = "decimal(12,4)"
@@ -32,6 +32,11 @@ def cents(c: str | Column) -> Column:
     return F.round(_col(c), 2).cast(MONEY_TYPE)
 
 
+def mean(c: str | Column) -> Column:
+    """The mean of exact amounts as a double: their exact sum over their number."""
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+
+
 def limit_gb(c: str | Column) -> Column:
     """A data allowance in GB as a decimal; null for ``UNLIMITED`` or any non-number."""
     return F.trim(_col(c)).try_cast(LIMIT_TYPE)

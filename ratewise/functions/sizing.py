@@ -1,22 +1,10 @@
-"""Size checks before a dimension is brought to the driver.
-
-Joins carry no broadcast hints: Spark broadcasts a side only when its
-estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
-execution re-checks the measured size of each finished stage.  The one place
-a small table is read on the driver (the rate card, to price usage on every
-plan) first proves its row count with a bounded count.
-"""
+"""Spreading small but costly inputs over all tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; scans at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's default parallelism when its scan yields fewer tasks.
 

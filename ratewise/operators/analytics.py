@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.money import MONEY_TYPE, RATE_TYPE, limit_gb, printed_decimal
-from ratewise.functions.sizing import has_at_most
+from ratewise.functions.money import MONEY_TYPE, RATE_TYPE, limit_gb, mean, printed_decimal
 from ratewise.operators.rating import (
     CHARGE_COLUMNS,
     INTERNATIONAL_CHARGES,
@@ -57,10 +56,10 @@ def plan_summary(invoice: DataFrame) -> DataFrame:
         F.grouping_id().alias("_gid"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.count(F.lit(1)).alias("invoice_count"),
-        F.avg("total_charges").cast("double").alias("avg_total_charges"),
-        F.avg("data_charges_outside_allowance").cast("double").alias("avg_overage"),
-        F.avg(_sum_cols(ROAMING_CHARGES)).cast("double").alias("avg_roaming"),
-        F.avg(_sum_cols(INTERNATIONAL_CHARGES)).cast("double").alias("avg_international"),
+        mean("total_charges").alias("avg_total_charges"),
+        mean("data_charges_outside_allowance").alias("avg_overage"),
+        mean(_sum_cols(ROAMING_CHARGES)).alias("avg_roaming"),
+        mean(_sum_cols(INTERNATIONAL_CHARGES)).alias("avg_international"),
     )
     return agg.where(F.col("_gid").isin(0, 3)).drop("_gid")
 
@@ -138,8 +137,8 @@ def contract_length_comparison(invoice: DataFrame, plans: DataFrame) -> DataFram
         .agg(
             F.count_distinct("customer_id").alias("customer_count"),
             F.count(F.lit(1)).alias("invoice_count"),
-            F.avg("total_charges").cast("double").alias("avg_total_charges"),
-            F.avg("monthly_charges").cast("double").alias("avg_monthly_charges"),
+            mean("total_charges").alias("avg_total_charges"),
+            mean("monthly_charges").alias("avg_monthly_charges"),
         )
     )
 
@@ -163,54 +162,40 @@ def overage_incidence(invoice: DataFrame, category: str = "data_charges_outside_
     )
 
 
-MAX_PLANS = 1000
-
-
 def plan_recommendation(invoice: DataFrame, plans: DataFrame, as_of_month: str, months: int = 6) -> DataFrame:
     """Re-price each customer's recent months on every plan and name the cheapest.
 
-    The rate card is a small, size-checked dimension: each plan becomes one set of
-    priced columns on the usage row, so the whole comparison is one projection and
-    one aggregate per customer, with no join that multiplies usage rows.
+    Every recent month meets every plan, as the question asks; costs are summed per customer and
+    plan before any shuffle, and the cheapest plan is one more aggregate.
     """
-    if not has_at_most(plans, MAX_PLANS):
-        raise ValueError(f"rate card larger than {MAX_PLANS} plans")
     card = plans.select(
-        "plan_key",
-        printed_decimal("monthly_charges_dollars", MONEY_TYPE).alias("fee"),
-        limit_gb("data_limit_gb").alias("limit_gb"),
-        *[printed_decimal(c, RATE_TYPE).alias(c) for c in PLAN_RATE_COLUMNS],
-    ).orderBy("plan_key").collect()
-
+        F.col("plan_key").alias("_plan_key"),
+        printed_decimal("monthly_charges_dollars", MONEY_TYPE).alias("_fee"),
+        limit_gb("data_limit_gb").alias("_limit_gb"),
+        *[printed_decimal(c, RATE_TYPE).alias(f"_{c}") for c in PLAN_RATE_COLUMNS],
+    )
     start = F.date_format(F.add_months(F.to_date(F.lit(as_of_month), "yyyy-MM"), -months), "yyyy-MM")
     recent = invoice.where((F.col("event_month") >= start) & (F.col("event_month") < F.lit(as_of_month)))
-
-    cost_cols = []
-    for plan in card:
-        rates = {c: F.lit(plan[c]).cast(RATE_TYPE) for c in PLAN_RATE_COLUMNS}
-        limit = F.lit(plan["limit_gb"]).cast("decimal(12,4)")
-        charges = charges_for(rates, limit)
-        month_cost = F.lit(plan["fee"]).cast(MONEY_TYPE) + _sum_exprs([charges[c] for c in CHARGE_COLUMNS])
-        cost_cols.append(F.sum(month_cost).cast(MONEY_TYPE).alias(f"_cost_{plan['plan_key']}"))
-
-    per_customer = recent.groupBy("customer_id").agg(
+    charges = charges_for({c: F.col(f"_{c}") for c in PLAN_RATE_COLUMNS}, F.col("_limit_gb"))
+    month_cost = F.col("_fee") + _sum_exprs([charges[c] for c in CHARGE_COLUMNS])
+    per_plan = recent.crossJoin(card).groupBy("customer_id", "_plan_key").agg(
         F.count(F.lit(1)).cast("int").alias("months_used"),
         F.max("plan_key").alias("current_plan_key"),
         F.sum("total_charges").cast(MONEY_TYPE).alias("current_cost"),
-        *cost_cols,
+        F.sum(month_cost).cast(MONEY_TYPE).alias("_cost"),
     )
-    options = F.array(
-        *[F.struct(F.col(f"_cost_{p['plan_key']}").alias("cost"), F.lit(p["plan_key"]).alias("plan_key")) for p in card]
+    best = F.struct(F.col("_cost").alias("cost"), F.col("_plan_key").alias("plan_key"))
+    per_customer = per_plan.groupBy("customer_id").agg(
+        F.first("months_used").alias("months_used"),
+        F.first("current_plan_key").alias("current_plan_key"),
+        F.first("current_cost").alias("current_cost"),
+        F.min(best).alias("best"),
     )
-    best = F.array_min(options)
     return per_customer.select(
-        "customer_id",
-        "months_used",
-        "current_plan_key",
-        "current_cost",
-        best["plan_key"].cast("int").alias("best_plan_key"),
-        best["cost"].cast(MONEY_TYPE).alias("best_cost"),
-        (F.col("current_cost") - best["cost"]).cast(MONEY_TYPE).alias("saving"),
+        "customer_id", "months_used", "current_plan_key", "current_cost",
+        F.col("best.plan_key").cast("int").alias("best_plan_key"),
+        F.col("best.cost").alias("best_cost"),
+        (F.col("current_cost") - F.col("best.cost")).cast(MONEY_TYPE).alias("saving"),
     )
 
 

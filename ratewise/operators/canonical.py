@@ -195,91 +195,3 @@ def governed_view(profile: DataFrame, identity_mode: str = "required", pii_level
     if identity_mode == "required" and pii_level == "high":
         return profile.drop(*personal)
     return profile
-
-
-# Source column names of the SaaS subscription and utility metering domains.
-SAAS = DomainMapping(
-    name="saas",
-    customer_id="account_id",
-    event_month="billing_month",
-    plan_name="plan_tier",
-    base_charge="subscription_fee",
-    total_charges="total_charges",
-    charge_categories=(
-        "api_call_overage_charges",
-        "storage_overage_charges",
-        "seat_overage_charges",
-        "marketplace_charges",
-        "professional_services_charges",
-        "support_tier_charges",
-    ),
-    charge_labels=("API overage", "Storage overage", "Seat overage", "Marketplace", "Services", "Support"),
-    profile_customer_id="account_id",
-    customer_name="company_name",
-    account_identifier="license_key",
-    product_identifier="subscription_id",
-    plan_key="plan_id",
-    start_date="activation_date",
-    catalog_plan_key="plan_id",
-    catalog_plan_id="plan_code",
-    catalog_plan_name="plan_tier_name",
-    monthly_fee="monthly_price_usd",
-    feature_1_label="included_api_calls",
-    feature_1_col="included_api_calls",
-    feature_2_label="included_storage_gb",
-    feature_2_col="included_storage_gb",
-    overage_rate="api_overage_per_1000_calls",
-    premium_rate_1="marketplace_transaction_fee_pct",
-    premium_rate_2="ps_hourly_rate",
-    event_product_identifier="subscription_id",
-    event_category="event_type",
-    quantity_1="api_calls",
-    quantity_2="storage_bytes",
-    event_ts="event_timestamp",
-    event_start_date="activation_date",
-    confidential=("company_name", "contact_email"),
-)
-
-UTILITY = DomainMapping(
-    name="utility",
-    customer_id="account_number",
-    event_month="billing_period",
-    plan_name="rate_plan_name",
-    base_charge="fixed_service_charge",
-    total_charges="total_bill_amount",
-    charge_categories=(
-        "tiered_energy_charges",
-        "demand_charges",
-        "fuel_adjustment_charges",
-        "distribution_charges",
-        "regulatory_surcharges",
-        "late_payment_charges",
-    ),
-    charge_labels=("Energy", "Demand", "Fuel adjustment", "Distribution", "Regulatory", "Late payment"),
-    profile_customer_id="account_number",
-    customer_name="customer_name",
-    account_identifier="service_address",
-    product_identifier="meter_id",
-    plan_key="rate_plan_key",
-    start_date="service_start_date",
-    catalog_plan_key="rate_plan_key",
-    catalog_plan_id="rate_plan_code",
-    catalog_plan_name="rate_plan_name",
-    monthly_fee="fixed_monthly_charge",
-    feature_1_label="included_kwh",
-    feature_1_col="included_kwh",
-    feature_2_label="demand_limit_kw",
-    feature_2_col="demand_limit_kw",
-    overage_rate="energy_per_kwh_rate",
-    premium_rate_1="demand_per_kw_rate",
-    premium_rate_2="fuel_adjustment_factor",
-    event_product_identifier="meter_id",
-    event_category="read_type",
-    quantity_1="kwh_consumed",
-    quantity_2="peak_demand_kw",
-    event_ts="read_timestamp",
-    event_start_date="service_start_date",
-    confidential=("customer_name", "service_address"),
-)
-
-DOMAINS = {m.name: m for m in (TELECOM, SAAS, UTILITY)}

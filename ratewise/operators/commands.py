@@ -95,7 +95,7 @@ def confirmed_commands(log: DataFrame) -> DataFrame:
         }
     )
     deadline = F.col("stage_ts") + F.make_dt_interval(secs=F.lit(CONFIRM_WINDOW_SECONDS))
-    in_time = (F.col("ts") >= F.col("stage_ts")) & (F.col("ts") <= deadline)
+    in_time = (F.col("ts") > F.col("stage_ts")) & (F.col("ts") <= deadline)
     not_cancelled = F.col("first_cancel_ts").isNull() | (F.col("first_cancel_ts") > F.col("ts"))
     has_user = F.col("user_email").isNotNull()
     valid = is_confirm & has_user & in_time & not_cancelled
@@ -257,6 +257,18 @@ def audit_trail(decisions: DataFrame, anomalies: DataFrame) -> DataFrame:
     ).to(AUDIT_SCHEMA)
 
 
+def with_escalations(folded: DataFrame, current: DataFrame) -> DataFrame:
+    """Disputes folded from the command log, with the escalations of the ``current`` table that no later
+    command has changed."""
+    escalated = current.where(F.col("status") == "ESCALATED").select(
+        "dispute_id", F.col("status").alias("_status"), F.col("updated_at").alias("_updated_at"))
+    kept = F.col("_updated_at") > F.col("updated_at")
+    return folded.join(escalated, "dispute_id", "left").withColumns({
+        "status": F.when(kept, F.col("_status")).otherwise(F.col("status")),
+        "updated_at": F.when(kept, F.col("_updated_at")).otherwise(F.col("updated_at")),
+    }).drop("_status", "_updated_at").to(DISPUTE_SCHEMA)
+
+
 def overdue_disputes(disputes: DataFrame, as_of: datetime, days: int = 5) -> DataFrame:
     """OPEN or UNDER_REVIEW disputes created strictly before ``as_of`` minus ``days`` x 24 h."""
     now = F.lit(as_of).cast("timestamp")

@@ -99,7 +99,7 @@ CHECK_SCHEMA = StructType(
 
 def table_contract_checks(spark: SparkSession, tables: Mapping[str, DataFrame | None],
                           required: Mapping[str, Sequence[str]],
-                          governed: Mapping[str, DataFrame],
+                          governed: Mapping[str, DataFrame | None],
                           personal: Sequence[str] = ("customer_name", "phone_number", "email")) -> DataFrame:
     """Pass or fail rows: each table exists, has rows and its documented columns; each governed
     output exposes no personal column.  ``None`` stands for a table that could not be read."""
@@ -123,6 +123,9 @@ def table_contract_checks(spark: SparkSession, tables: Mapping[str, DataFrame |
             F.concat(F.lit("rows: "), F.col("n").cast("string")).alias("detail"),
         ))
     for name, df in governed.items():
+        if df is None:
+            static.append((f"{name}:no_pii", False, "its tables were not found"))
+            continue
         leaked = [c for c in df.columns if c.lower() in {p.lower() for p in personal}]
         static.append((f"{name}:no_pii", not leaked,
                        "leaked: " + ", ".join(leaked) if leaked else "no personal columns"))

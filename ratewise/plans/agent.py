@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ratewise.operators import anomalies as an
 from ratewise.operators import commands as cmd
 from ratewise.operators import quality
-from ratewise.plans.memo import per_application
 from ratewise.plans.monitoring import (
     ANOMALY_TABLE,
     DEFAULT_AS_OF,
@@ -30,7 +29,6 @@ CONFIRMED_COLUMNS = [
 ]
 
 
-@per_application
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return cmd.confirmed_commands(read_table(spark, data_dir, "agent_actions"))
@@ -41,7 +39,6 @@ def confirmed_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions(spark, data_dir).select(*CONFIRMED_COLUMNS)
 
 
-@per_application
 def disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispute table folded from the command log (not written)."""
     return cmd.apply_disputes(decisions(spark, data_dir))
@@ -65,7 +62,10 @@ def agent_write_apply(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     base = anomalies.drop(*an.ACK_COLUMNS)
     acked = base.join(acks.drop("token"), "anomaly_id", "left").select(*base.columns, *an.ACK_COLUMNS)
     store.write_snapshot(ANOMALY_TABLE, acked)
-    return store.write_snapshot(DISPUTE_TABLE, cmd.apply_disputes(decided))
+    folded = cmd.apply_disputes(decided)
+    if store.exists(DISPUTE_TABLE):
+        folded = cmd.with_escalations(folded, store.read(DISPUTE_TABLE))
+    return store.write_snapshot(DISPUTE_TABLE, folded)
 
 
 def anomaly_acknowledgements(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import analytics, canonical, lookups, rating
-from ratewise.plans.memo import per_application
 from ratewise.session import fresh_store_path, prepare
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
@@ -19,7 +18,6 @@ from ratewise.sources.tables import read_table
 INVOICE_TABLE = "invoice"
 
 
-@per_application
 def raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices computed from the raw rate card, subscribers and usage events (not written)."""
     prepare(spark)
@@ -30,7 +28,6 @@ def raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@per_application
 def billable(spark: SparkSession, data_dir: str, keep_unknown_plans: bool = False) -> DataFrame:
     """Billable usage events with their customer, exact copies once."""
     prepare(spark)

@@ -11,7 +11,6 @@ from ratewise.operators import finance as fin
 from ratewise.operators import quality
 from ratewise.operators.lookups import id_filter
 from ratewise.plans.billing import raw_invoices
-from ratewise.plans.memo import per_application
 from ratewise.session import fresh_store_path, prepare
 from ratewise.sources.store import TableStore, table_changes
 from ratewise.sources.tables import read_table
@@ -20,13 +19,11 @@ DEFAULT_AS_OF = datetime(2027, 1, 1)
 MAX_FANOUT = 1.05
 
 
-@per_application
 def customer_account_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return fin.account_dims(read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "erp_accounts"))
 
 
-@per_application
 def procurement_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return fin.procurement_monthly(read_table(spark, data_dir, "procurement_costs"))
 
@@ -35,7 +32,6 @@ def fx_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fin.fx_daily(read_table(spark, data_dir, "fx_rates"))
 
 
-@per_application
 def attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue attribution of the current invoices (not written)."""
     return fin.revenue_attribution(
@@ -45,7 +41,6 @@ def attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@per_application
 def finance_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fin.finance_summary(attribution(spark, data_dir), procurement_monthly(spark, data_dir))
 

@@ -70,16 +70,17 @@ def domain_validation(spark: SparkSession, data_dir: str,
                                                "erp_orders"),
                       required: Mapping[str, Sequence[str]] = DOCUMENTED_COLUMNS) -> DataFrame:
     """Pass/fail rows: each table exists, has rows and its documented columns; no governed output
-    exposes a personal column."""
+    exposes a personal column.  An output whose tables are absent has a failed row."""
     prepare(spark)
     found = {name: _read_or_none(spark, data_dir, name) for name in tables}
-    subscribers = found.get("subscribers") or read_table(spark, data_dir, "subscribers")
-    no_requests = spark.createDataFrame([], "request string")
-    governed = {
-        "invoice_analytics_view": canonical.invoice_analytics_view(
-            raw_invoices(spark, data_dir), subscribers, read_table(spark, data_dir, "rate_plans")
-        ),
-        "customer_lookup": lookups.customer_lookup(no_requests, subscribers),
-        "governed_customer_view": canonical.governed_view(canonical.canonical_customer_profile(subscribers)),
-    }
+    governed: dict[str, DataFrame | None] = dict.fromkeys(
+        ("invoice_analytics_view", "customer_lookup", "canonical_customer_profile"))
+    subscribers, plans = _read_or_none(spark, data_dir, "subscribers"), _read_or_none(spark, data_dir, "rate_plans")
+    if subscribers is not None:
+        no_requests = spark.createDataFrame([], "request string")
+        governed["customer_lookup"] = lookups.customer_lookup(no_requests, subscribers)
+        governed["canonical_customer_profile"] = canonical.governed_view(canonical.canonical_customer_profile(subscribers))
+        if plans is not None and found.get("usage_events") is not None:
+            governed["invoice_analytics_view"] = canonical.invoice_analytics_view(
+                raw_invoices(spark, data_dir), subscribers, plans)
     return quality.table_contract_checks(spark, found, required, governed)

@@ -14,7 +14,6 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ratewise.operators import anomalies as an
 from ratewise.plans.billing import raw_invoices
-from ratewise.plans.memo import per_application
 from ratewise.session import fresh_store_path
 from ratewise.sources.store import TableStore
 
@@ -34,7 +33,6 @@ def _store(spark: SparkSession, store: TableStore | None, label: str = "monitori
     return store or TableStore(spark, fresh_store_path(spark, label))
 
 
-@per_application
 def detected_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Anomalies of the current invoices (not written)."""
     return an.detect_anomalies(raw_invoices(spark, data_dir), as_of)

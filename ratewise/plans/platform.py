@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import telemetry as tel
-from ratewise.plans.memo import per_application
 from ratewise.session import fresh_store_path, prepare
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_optional, table_path
@@ -83,17 +82,14 @@ def query_history_ingest(spark: SparkSession, data_dir: str, warehouse_id: str,
     return _load(spark, store, "telemetry_queries", fresh.select(*tel.STATEMENT_COLUMNS), ["statement_id"])
 
 
-@per_application
 def usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return tel.flatten_usage(raw(spark, data_dir, "platform_usage"), as_of)
 
 
-@per_application
 def runs(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return tel.flatten_runs(raw(spark, data_dir, "job_runs"), as_of)
 
 
-@per_application
 def statements(spark: SparkSession, data_dir: str, start_date: date | None = None, end_date: date | None = None,
                as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return tel.flatten_statements(raw(spark, data_dir, "query_history"), as_of, None, start_date, end_date)

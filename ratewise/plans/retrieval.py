@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import retrieval as rv
-from ratewise.plans.memo import per_application
 from ratewise.session import checkpoint_root, fresh_store_path, prepare
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
@@ -14,7 +13,6 @@ INDEX_TABLE = "faq_index"
 INDEX_SCHEMA = "conv_id bigint, turn bigint, terms array<string>, term_count bigint, content_hash string"
 
 
-@per_application
 def faq_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return rv.faq_entries(read_table(spark, data_dir, "conversations"))

@@ -17,7 +17,7 @@ from ratewise.operators import canonical, lookups
 from ratewise.plans import agent, billing, finance, monitoring
 from ratewise.sources.tables import read_table
 
-WHOLE_ID = "CASE WHEN trim({0}) RLIKE '^[+-]?[0-9]{{1,18}}$' THEN try_cast(trim({0}) AS BIGINT) END"
+WHOLE_ID = "CASE WHEN trim({0}) RLIKE '^[+-]?[0-9]+$' THEN try_cast(trim({0}) AS BIGINT) END"
 
 FUNCTIONS = {
     "lookup_customer": f"""

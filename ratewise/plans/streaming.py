@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.analytics import ranked_top
 from ratewise.plans.billing import raw_invoices
-from ratewise.plans.memo import per_application
 from ratewise.session import fresh_store_path, prepare
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
@@ -30,11 +29,12 @@ def run_enrichment(spark: SparkSession, data_dir: str, store: TableStore, source
     data folder's usage event file.
     """
     prepare(spark)
-    folder, glob = (source_path, None) if source_path else (data_dir, "usage_events.parquet")
+    # The pattern makes Spark take the table as one file or as a folder of part files.
+    folder = source_path or f"{data_dir}/usage_events.parque[t]"
     query = rs.start_enrichment(
         spark, folder, _customers(spark, data_dir),
         store.path(ENRICHED_TABLE), store.path("_checkpoints/enrichment"),
-        max_files_per_trigger=max_files_per_trigger, file_glob=glob,
+        max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
 
@@ -64,7 +64,6 @@ def closed_month_usage(spark: SparkSession, data_dir: str, grace_seconds: int =
     return store.read_or_empty(CLOSED_TABLE, spark.createDataFrame([], rs.CLOSED_OUTPUT).schema)
 
 
-@per_application
 def running_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch form of the running estimate (equal to the stream's final result)."""
     prepare(spark)
@@ -89,17 +88,18 @@ def top_running_spend(spark: SparkSession, data_dir: str, month: str = "2026-12"
 
 def estimate_vs_billed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: live estimate against the final invoice total, and who is on each side."""
-    est = running_estimates(spark, data_dir).where(F.col("estimated_total_charge").isNotNull()).select(
-        "event_month", "customer_id", F.col("estimated_total_charge").alias("est"), F.lit(None).cast("double").alias("bill")
+    est = running_estimates(spark, data_dir).select(
+        "event_month", "customer_id", F.col("estimated_total_charge").alias("est"),
+        F.lit(None).cast("double").alias("bill"), F.lit(1).alias("estimated"),
     )
     bill = raw_invoices(spark, data_dir).select(
         "event_month", "customer_id", F.lit(None).cast("double").alias("est"),
-        F.col("total_charges").cast("double").alias("bill"),
+        F.col("total_charges").cast("double").alias("bill"), F.lit(None).cast("int").alias("estimated"),
     )
     both = est.unionByName(bill)
     per_customer = both.groupBy("event_month", "customer_id").agg(
         F.sum("est").alias("est"), F.sum("bill").alias("bill"),
-        F.count(F.col("est")).alias("n_est"), F.count(F.col("bill")).alias("n_bill"),
+        F.count("estimated").alias("n_est"), F.count(F.col("bill")).alias("n_bill"),
     )
     agg = per_customer.groupBy("event_month").agg(
         F.coalesce(F.sum("est"), F.lit(0.0)).alias("estimated_total"),

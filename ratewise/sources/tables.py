@@ -20,20 +20,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-_RAW_READS: dict[tuple[str, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table of the data folder.
-
-    Raw inputs are immutable, so the DataFrame (its file listing and schema, not
-    its rows) is reused within an application instead of listing files again.
-    """
-    path = table_path(data_dir, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _RAW_READS:
-        _RAW_READS[key] = spark.read.parquet(path)
-    return _RAW_READS[key]
+    """One raw table of the data folder, with the files it has now."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -72,10 +72,12 @@ PLAN_KEYS = ["plan_name", "fee", "limit_gb", "unlimited", "r_overage", "r_roam_d
 def running_usage(enriched: DataFrame) -> DataFrame:
     """Per customer, device and month: unrounded MB, rounded-up call minutes, texts, last event, count.
 
-    Exact copies count once (a streaming deduplication keyed on every event column).
+    Exact copies count once (a streaming deduplication keyed on every event column).  The
+    plan and rates are those of the newest events, so a changed rate re-prices the whole month.
     """
     unique = enriched.dropDuplicates(m.EVENT_COLUMNS)
-    return unique.groupBy("customer_id", "device_id", "event_month", *PLAN_KEYS).agg(
+    usage = unique.groupBy("customer_id", "device_id", "event_month").agg(
+        F.max_by(F.struct(*PLAN_KEYS), "ingested_at").alias("plan"),
         F.sum(m.bytes_of(m.DATA_LOCAL)).alias("bytes_local"),
         F.sum(m.bytes_of(m.DATA_ROAMING)).alias("bytes_roaming"),
         F.sum(m.call_minutes_of(m.CALL_ROAMING)).alias("call_mins_roaming"),
@@ -85,6 +87,7 @@ def running_usage(enriched: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_event_ts"),
         F.count(F.lit(1)).alias("record_count"),
     )
+    return usage.select("*", "plan.*").drop("plan")
 
 
 def running_estimate(usage: DataFrame) -> DataFrame:
@@ -191,35 +194,24 @@ CLOSED_OUTPUT = (
 )
 
 
-def seconds_to_month_end() -> F.Column:
-    """Per event, the gap from its time to the end of its month, as an interval text."""
-    month_end = F.add_months(F.date_trunc("month", "event_ts"), 1).cast("timestamp")
-    gap = F.unix_seconds(month_end) - F.unix_seconds(F.col("event_ts"))
-    return F.concat(gap.cast("string"), F.lit(" seconds"))
-
-
 DEFAULT_GRACE_SECONDS = 45 * 86400
+LONGEST_MONTH_SECONDS = 31 * 86400
 
 
 def closed_month_usage(enriched: DataFrame, grace_seconds: int = DEFAULT_GRACE_SECONDS) -> DataFrame:
     """Monthly usage per customer and device, emitted once when the month closes.
 
-    The watermark trails the newest event time by the grace period.  Each event
-    opens a session window whose gap reaches exactly to its month's end, so all
-    events of a month merge into one window ending at month end; append mode
-    emits it once the watermark passes that end (grace after the month ends),
-    then drops its state.  Rows further behind the newest event time than the
-    grace period are ignored, and exact copies are removed within the
-    watermark, so all state is bounded by the grace period.  Everything runs
-    as built-in stateful operators.
+    Every event counts at the end of its month, and the watermark trails the newest
+    month end by the grace period and one month more.  So a row is ignored only if its month
+    ended at least the grace period before the newest event, however old the row is.  Append
+    mode emits a month once and then drops its state; exact copies are removed while their
+    month is open.
     """
-    rows = enriched.withWatermark("event_ts", f"{int(grace_seconds)} seconds").dropDuplicatesWithinWatermark(
-        m.EVENT_COLUMNS
-    )
-    grouped = rows.groupBy(
-        "customer_id", "device_id", "event_month",
-        F.session_window("event_ts", seconds_to_month_end()).alias("w"),
-    ).agg(
+    month_end = F.add_months(F.date_trunc("month", "event_ts"), 1).cast("timestamp")
+    delay = int(grace_seconds) + LONGEST_MONTH_SECONDS
+    rows = (enriched.withColumn("closes_at", month_end).withWatermark("closes_at", f"{delay} seconds")
+            .dropDuplicatesWithinWatermark(m.EVENT_COLUMNS))
+    grouped = rows.groupBy("customer_id", "device_id", "event_month", "closes_at").agg(
         F.sum(m.bytes_of(m.DATA_LOCAL)).alias("bytes_local"),
         F.sum(m.bytes_of(m.DATA_ROAMING)).alias("bytes_roaming"),
         F.sum(m.call_minutes_of(m.CALL_ROAMING)).alias("call_mins_roaming"),
@@ -235,7 +227,7 @@ def closed_month_usage(enriched: DataFrame, grace_seconds: int = DEFAULT_GRACE_S
         F.coalesce(F.col("call_mins_roaming"), F.lit(0)).cast("bigint").alias("call_mins_roaming"),
         F.coalesce(F.col("call_mins_international"), F.lit(0)).cast("bigint").alias("call_mins_international"),
         F.col("texts_roaming").cast("bigint"), F.col("texts_international").cast("bigint"),
-        "last_event_ts", F.col("record_count").cast("bigint"), F.col("w.end").alias("closes_at"),
+        "last_event_ts", F.col("record_count").cast("bigint"), "closes_at",
     )
 
 

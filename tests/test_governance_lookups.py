@@ -77,8 +77,14 @@ def test_governed_view_redacts_only_under_policy(spark):
 def test_every_domain_mapping_yields_one_summary_schema(spark):
     from decimal import Decimal
 
+    from dataclasses import replace
+
+    # A made-up domain that names every column its own way.
+    parking = replace(canonical.TELECOM, name="parking", customer_id="driver", event_month="month", plan_name="permit",
+                      base_charge="permit_fee", total_charges="due",
+                      charge_categories=("day", "night", "event", "fine", "towing", "card"))
     shapes = set()
-    for mapping in canonical.DOMAINS.values():
+    for mapping in (canonical.TELECOM, parking):
         cols = [mapping.customer_id, mapping.event_month, mapping.plan_name, mapping.base_charge,
                 *mapping.charge_categories, mapping.total_charges]
         types = ["bigint", "string", "string"] + ["double"] * 8

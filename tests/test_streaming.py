@@ -98,7 +98,7 @@ def test_late_row_after_close_is_ignored(spark, scratch):
         q.awaitTermination()
         return {r["event_month"]: r["record_count"] for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
 
-    batch("a", [datetime(2024, 1, 10), datetime(2024, 1, 20), datetime(2024, 2, 5)])
+    batch("a", [datetime(2024, 1, 10), datetime(2024, 1, 20), datetime(2024, 2, 5), datetime(2024, 3, 5)])
     assert run() == {"2024-01": 2}
-    batch("b", [datetime(2024, 1, 25), datetime(2024, 3, 10)])
+    batch("b", [datetime(2024, 1, 25), datetime(2024, 4, 10)])
     assert run() == {"2024-01": 2, "2024-02": 1}
