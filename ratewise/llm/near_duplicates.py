@@ -38,11 +38,14 @@ BANDS = 2 * PERMUTATIONS // BAND_VALUES
 # can't be links.
 SKETCH_WORDS = 2 * PERMUTATIONS * 4 // 64
 MOST_DIFFERENT_BITS = 190
+# An odd sketch flips one of 1,024 bits for each shingle.  Two of them differ in no more bits than the
+# sets differ in shingles, which rules out pairs for certain.
+PARITY_WORDS = 16
 
 _ODD = (np.random.default_rng(7).integers(0, 2**32, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
 _BAND_FACTORS = np.random.default_rng(8).integers(0, 2**63, (BANDS, BAND_VALUES), dtype=np.uint64) | np.uint64(1)
 
-SIGNED = "id long, n_shingles long, fingerprint binary, bands array<long>, sketch array<long>"
+SIGNED = "id long, n_shingles long, fingerprint binary, bands array<long>, sketch array<long>, parity array<long>"
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -69,6 +72,12 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(bits[:, ::2] << 4 | bits[:, 1::2]).view(np.int64)
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Which of the bits an odd number of shingles falls on."""
+    counts = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     rows, width = values.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * width), pa.array(values.ravel()))
@@ -79,15 +88,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
             counts, prints, rows = [], [], np.zeros((part.num_rows, 2 * PERMUTATIONS), np.uint32)
+            parity = np.zeros((part.num_rows, PARITY_WORDS), np.int64)
             for i, text in enumerate(part.column(1)):
                 shingles = shingle_set(text.as_py())
                 counts.append(len(shingles))
                 prints.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 rows[i] = signature(shingles)
+                parity[i] = odd_sketch(shingles)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts, pa.int64()), pa.array(prints, pa.binary()),
-                 _lists(band_keys(rows)), _lists(sketches(rows))],
-                ["id", "n_shingles", "fingerprint", "bands", "sketch"])
+                 _lists(band_keys(rows)), _lists(sketches(rows)), _lists(parity)],
+                ["id", "n_shingles", "fingerprint", "bands", "sketch", "parity"])
 
 
 @lru_cache(maxsize=256)
@@ -101,8 +112,15 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b)], dtype=bool)
 
 
-def _different_bits(a: str, b: str) -> Column:
-    return F.expr(" + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_WORDS)))
+def _different_bits(column: str, words: int) -> Column:
+    return F.expr(" + ".join(f"bit_count(l.{column}[{i}] ^ r.{column}[{i}])" for i in range(words)))
+
+
+def _may_link() -> Column:
+    """Whether the sketches of documents ``l`` and ``r`` leave room for a link."""
+    different = (100 - SIMILAR_PERCENT) * (F.col("l.n_shingles") + F.col("r.n_shingles"))
+    return (((100 + SIMILAR_PERCENT) * _different_bits("parity", PARITY_WORDS) <= different)
+            & (_different_bits("sketch", SKETCH_WORDS) <= MOST_DIFFERENT_BITS))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -135,10 +153,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     centres = placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("size")).where("size > 1")
     shared = checkpointed(placed.join(centres.drop("size"), "bucket"))
 
-    drawn = distinct.select("id", "sketch")
+    drawn = distinct.select("id", "n_shingles", "sketch", "parity")
     spokes = (shared.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-              .join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
-              .where(_different_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b"))
+              .join(drawn.alias("l"), F.col("a") == F.col("l.id")).join(drawn.alias("r"), F.col("b") == F.col("r.id"))
+              .where(_may_link()).select("a", "b"))
     links = _confirmed(spokes, texts)
     components = connected_components(links)
 
@@ -149,12 +167,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     mixed = labelled.where("component <> core").select("bucket").distinct()
     open_members = checkpointed(
         labelled.join(mixed, "bucket", "left_semi")
-        .join(distinct.select("id", "bands", "sketch"), "id")
-        .select("bucket", "id", "component", (F.col("component") != F.col("core")).alias("outside"), "bands", "sketch"))
+        .join(distinct.drop("fingerprint"), "id")
+        .select("bucket", "id", "component", (F.col("component") != F.col("core")).alias("outside"),
+                "n_shingles", "bands", "sketch", "parity"))
     left, right = open_members.where("outside").alias("l"), open_members.alias("r")
     rest = (left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component"))
                       & (~F.col("r.outside") | (F.col("l.id") < F.col("r.id")))
-                      & (_different_bits("l.sketch", "r.sketch") <= MOST_DIFFERENT_BITS)
+                      & _may_link()
                       & (F.array_min(F.array_intersect("l.bands", "r.bands")) == F.col("l.bucket")))
             .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")))
     more = _confirmed(rest, texts)
