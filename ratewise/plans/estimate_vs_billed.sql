@@ -102,8 +102,7 @@ WITH by_device AS (
            CAST(fee + c_over + c_rdata + c_rcall + c_rtext + c_icall + c_itext AS DECIMAL(18,2)) AS total_charges
     FROM charged
 ), est AS (
-    SELECT event_month, customer_id, sum(estimated_total_charge) AS est FROM running
-    WHERE estimated_total_charge IS NOT NULL GROUP BY ALL
+    SELECT event_month, customer_id, sum(estimated_total_charge) AS est FROM running GROUP BY ALL
 ), bill AS (
     SELECT event_month, customer_id, CAST(sum(total_charges) AS DOUBLE) AS bill FROM inv GROUP BY ALL
 ), both_sides AS (
