@@ -204,3 +204,33 @@ def _sum_exprs(cols: Sequence[Column]) -> Column:
     for c in cols[1:]:
         total = total + c
     return total
+
+
+def bill_change_drivers(invoice: DataFrame) -> DataFrame:
+    """How far each invoice moved from the customer's previous one, and the charge that moved it most.
+
+    Equal changes go to the charge that an invoice lists first.
+    """
+    previous = Window.partitionBy("customer_id").orderBy("event_month")
+    before = F.lag(F.struct("event_month", "total_charges", *CHARGE_COLUMNS)).over(previous)
+    rows = invoice.select("customer_id", "event_month", "total_charges", *CHARGE_COLUMNS, before.alias("p")).where(
+        F.col("p").isNotNull())
+    change = F.col("total_charges") - F.col("p.total_charges")
+    moves = {c: F.col(c) - F.col(f"p.{c}") for c in CHARGE_COLUMNS}
+    furthest = F.when(change > 0, F.greatest(*moves.values())).when(change < 0, F.least(*moves.values()))
+    driver = F.coalesce(*[F.when(move == F.col("_furthest"), F.lit(c)) for c, move in moves.items()])
+    return rows.withColumn("_furthest", furthest).select(
+        "customer_id", "event_month", F.col("p.event_month").alias("previous_month"), "total_charges",
+        change.cast(MONEY_TYPE).alias("change_usd"), driver.alias("top_driver"),
+        F.col("_furthest").cast(MONEY_TYPE).alias("driver_change_usd"))
+
+
+def plan_summary_by_domain(summary: DataFrame) -> DataFrame:
+    """Customers, bills and mean amounts per domain and plan, and per domain over all plans (null plan)."""
+    amounts = ["base_charge", "total_charges", *[f"charge_category_{i}" for i in range(1, 7)]]
+    grouped = summary.groupingSets(
+        [[F.col("domain"), F.col("plan_name")], [F.col("domain")]], F.col("domain"), F.col("plan_name")
+    ).agg(
+        F.count_distinct("customer_id").alias("customer_count"), F.count(F.lit(1)).alias("invoice_count"),
+        *[mean(a).alias(f"avg_{a}") for a in amounts], F.grouping("plan_name").alias("_all_plans"))
+    return grouped.where(F.col("plan_name").isNotNull() | (F.col("_all_plans") == 1)).drop("_all_plans")

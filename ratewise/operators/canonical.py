@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewise.functions.money import MONEY_TYPE
 
+CHARGE_CATEGORIES = 6
+
+
 @dataclass(frozen=True)
 class DomainMapping:
     """Source column names for the four canonical shapes of one billing domain."""
@@ -195,3 +199,31 @@ def governed_view(profile: DataFrame, identity_mode: str = "required", pii_level
     if identity_mode == "required" and pii_level == "high":
         return profile.drop(*personal)
     return profile
+
+
+def partner_billing_summary(bills: DataFrame) -> DataFrame:
+    """Partner bills of every domain in the columns of :func:`canonical_billing_summary`, after ``domain``.
+
+    A domain's charges are the fields, in order, of the struct column named after it; every such
+    struct must have exactly six.  Exact copies of a bill count once and null amounts are 0.  A bill
+    of a domain without a struct fails the job.
+    """
+    charges = {f.name: f.dataType.fieldNames() for f in bills.schema if isinstance(f.dataType, StructType)}
+    for domain, names in charges.items():
+        if len(names) != CHARGE_CATEGORIES:
+            raise ValueError(f"domain {domain} maps {len(names)} charge categories, not {CHARGE_CATEGORIES}")
+
+    def amount(c: Column) -> Column:
+        return F.coalesce(c.cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE))
+
+    unmapped = F.raise_error(F.concat(F.lit("no charge categories for domain "), F.coalesce("domain", F.lit("null"))))
+    categories = F.coalesce(
+        *[F.when(F.col("domain") == domain, F.array(*[amount(F.col(domain)[n]) for n in names]))
+          for domain, names in charges.items()],
+        unmapped.cast(f"array<{MONEY_TYPE}>"))
+    return bills.distinct().withColumn("_c", categories).select(
+        "domain", F.col("account_id").cast("bigint").alias("customer_id"),
+        F.date_format("period_start", "yyyy-MM").alias("event_month"), "plan_name",
+        amount(F.col("base_amount")).alias("base_charge"),
+        *[F.col("_c")[i].alias(f"charge_category_{i + 1}") for i in range(CHARGE_CATEGORIES)],
+        amount(F.col("total_amount")).alias("total_charges"))

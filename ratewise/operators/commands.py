@@ -78,8 +78,8 @@ def confirmed_commands(log: DataFrame) -> DataFrame:
     by_token = log.repartition("token")
     events = by_token.groupBy("token", "phase", "ts").agg(
         F.min_by(
-            F.struct("action", "target_id", "customer_id", "new_status", "reason", "user_email", "persona",
-                     "request_id", "disputed_amount_usd"),
+            F.struct("action", "target_id", "customer_id", "event_month", "new_status", "reason", "user_email",
+                     "persona", "request_id", "disputed_amount_usd"),
             "action_id",
         ).alias("e")
     ).select("token", "phase", "ts", "e.*")
@@ -101,7 +101,8 @@ def confirmed_commands(log: DataFrame) -> DataFrame:
     valid = is_confirm & has_user & in_time & not_cancelled
     late = is_confirm & has_user & (F.col("ts") > deadline)
 
-    stage = F.struct("action", "target_id", "customer_id", "new_status", "reason", "persona", "disputed_amount_usd")
+    stage = F.struct("action", "target_id", "customer_id", "event_month", "new_status", "reason", "persona",
+                     "disputed_amount_usd")
     confirm = F.struct(F.col("ts").alias("confirm_ts"), F.col("user_email").alias("confirmed_by"),
                        F.col("request_id").alias("confirm_request_id"), F.col("persona").alias("confirm_persona"))
     per_token = rows.groupBy("token").agg(
@@ -140,6 +141,7 @@ def confirmed_commands(log: DataFrame) -> DataFrame:
         F.col("s.persona").alias("persona"),
         F.col("c.confirm_persona").alias("confirm_persona"),
         F.col("s.disputed_amount_usd").alias("disputed_amount_usd"),
+        F.col("s.event_month").alias("event_month"),
     )
 
 
@@ -257,6 +259,47 @@ def audit_trail(decisions: DataFrame, anomalies: DataFrame) -> DataFrame:
     ).to(AUDIT_SCHEMA)
 
 
+def dispute_resolution_metrics(decisions: DataFrame) -> DataFrame:
+    """Hours from a dispute's creation to its first resolved status, by type and month of creation.
+
+    The median is the smallest time that at least half of the resolved disputes don't exceed.
+    """
+    applied = _applied(decisions)
+    creations = _creations(applied)
+    resolved = _status_updates(applied, creations).where(F.col("applied") & F.col("new_status").isin(*RESOLVED))
+    first = resolved.groupBy(F.col("target_id").alias("dispute_id")).agg(F.min("confirm_ts").alias("resolved_at"))
+    hours = (F.unix_micros("resolved_at") - F.unix_micros("created_at")) / F.lit(3_600_000_000)
+    return creations.join(first, "dispute_id", "left").withColumn("hours", hours).groupBy(
+        "dispute_type", F.date_format("created_at", "yyyy-MM").alias("created_month")
+    ).agg(
+        F.count(F.lit(1)).alias("dispute_count"),
+        F.count("resolved_at").alias("resolved_count"),
+        F.avg("hours").alias("avg_hours"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+
+
+def dispute_evidence(decisions: DataFrame, invoice: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Every unresolved dispute with the invoice and the anomaly types of the disputed month.
+
+    A dispute without a month, or of a month without an invoice, keeps its row with a null total.
+    """
+    months = _applied(decisions).where(F.col("action") == CREATE).select(
+        dispute_id_of(F.col("token")).alias("dispute_id"), "event_month")
+    open_disputes = apply_disputes(decisions).where(~F.col("status").isin(*RESOLVED)).join(months, "dispute_id")
+    month = ["customer_id", "event_month"]
+    flagged = anomalies.groupBy(*month).agg(F.array_sort(F.collect_set("anomaly_type")).alias("anomaly_types"))
+    share = F.try_divide(F.col("disputed_amount_usd"), F.col("invoice_total").cast("double")) * 100
+    return (
+        open_disputes.join(invoice.select(*month, F.col("total_charges").alias("invoice_total")), month, "left")
+        .join(flagged, month, "left")
+        .select("dispute_id", "customer_id", "status", "event_month", "disputed_amount_usd", "invoice_total",
+                share.alias("disputed_share_pct"),
+                F.coalesce("anomaly_types", F.array().cast("array<string>")).alias("anomaly_types"))
+    )
+
+
 def with_escalations(folded: DataFrame, current: DataFrame) -> DataFrame:
     """Disputes folded from the command log, with the escalations of the ``current`` table that no later
     command has changed."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TAG_PREFIX = "gov."
+ALL_TABLES = "*"
 REQUIRED_TAGS = ("gov.identity.mode", "gov.pii.level", "gov.audit.required")
 
 # The seven policy fields and their defaults when no tag sets them.
@@ -54,6 +55,25 @@ def apply_tags(current: DataFrame, assets: DataFrame, tags: Mapping[str, str], t
                          F.col("t.tagged_at").alias("tagged_at"))
 
 
+def current_tags(assets: DataFrame, log: DataFrame) -> DataFrame:
+    """The tags in force from a log of assignments, where the latest value of a tag wins.
+
+    A ``table_name`` of ``*`` sets the tag on every registered table of the schema.  Of assignments made
+    at the same time the one with the highest ``assignment_id`` wins.  Tags of tables that are no longer
+    registered are left out; those of schemas and catalogs stay.
+    """
+    registered = assets.select(*ASSET_KEYS).distinct()
+    columns = [*ASSET_KEYS, "tag_name", "tag_value", "tagged_at", "assignment_id"]
+    named = log.where(F.col("table_name") != ALL_TABLES).join(registered, ASSET_KEYS, "left_semi")
+    spread = log.where(F.col("table_name") == ALL_TABLES).drop("table_name").join(
+        registered, ["catalog_name", "schema_name"])
+    above = log.where(F.col("table_name").isNull())
+    every = named.select(*columns).unionByName(spread.select(*columns)).unionByName(above.select(*columns))
+    latest = every.groupBy(*ASSET_KEYS, "tag_name").agg(
+        F.max_by(F.struct("tag_value", "tagged_at"), F.struct("tagged_at", "assignment_id")).alias("t"))
+    return latest.select(*ASSET_KEYS, "tag_name", "t.tag_value", "t.tagged_at")
+
+
 def tag_coverage(assets: DataFrame, tags: DataFrame, required: Sequence[str] = REQUIRED_TAGS) -> DataFrame:
     """Assets lacking any required tag, with the missing and present tag names."""
     present = tags.where(F.col("tag_name").startswith(TAG_PREFIX)).groupBy(*ASSET_KEYS).agg(
@@ -79,9 +99,9 @@ def effective_policy(assets: DataFrame, tags: DataFrame) -> DataFrame:
     """Seven policy fields per asset from the first of object, schema or catalog that has any tag.
 
     Tags are read from exactly one level: the most specific level holding any
-    ``gov.`` tag for the asset; fields it leaves unset take their defaults.
+    ``gov.`` tag with a value for the asset; fields it leaves unset take their defaults.
     """
-    gov = tags.where(F.col("tag_name").startswith(TAG_PREFIX))
+    gov = tags.where(F.col("tag_name").startswith(TAG_PREFIX) & (F.trim("tag_value") != ""))
     as_map = F.map_from_entries(F.collect_list(F.struct("tag_name", "tag_value")))
     obj = gov.where(F.coalesce(F.col("table_name"), F.lit("")) != "").groupBy(*ASSET_KEYS).agg(as_map.alias("obj"))
     sch = gov.where((F.coalesce(F.col("table_name"), F.lit("")) == "")
@@ -108,7 +128,7 @@ def effective_policy(assets: DataFrame, tags: DataFrame) -> DataFrame:
         *ASSET_KEYS,
         fields["identity_mode"].alias("identity_mode"),
         fields["pii_level"].alias("pii_level"),
-        (F.lower(fields["audit_required"]) == "true").alias("audit_required"),
+        (F.lower(F.trim(fields["audit_required"])) == "true").alias("audit_required"),
         F.filter(F.transform(F.split(fields["allowed_personas"], ","), lambda p: F.trim(p)),
                  lambda p: p != "").alias("allowed_personas"),
         fields["projection_policy"].alias("projection_policy"),

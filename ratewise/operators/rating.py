@@ -193,6 +193,61 @@ def device_monthly_usage(subscribers: DataFrame, plans: DataFrame, events: DataF
     return usage.select("device_id", "event_month", "customer_id", *USAGE_COLUMNS)
 
 
+def device_holders(subscribers: DataFrame, plans: DataFrame) -> DataFrame:
+    """The first holder of every device, with why its usage can't be billed (null when it can)."""
+    first = subscribers.groupBy("device_id").agg(
+        F.min_by(F.struct("customer_id", "phone_number", "plan", "contract_start_dt"), "customer_id").alias("s")
+    ).select("device_id", "s.*")
+    numbered = first.withColumn("_first", F.min("customer_id").over(Window.partitionBy("phone_number")))
+    known = plans.select(F.col("plan_key").alias("plan"), F.lit(True).alias("_known"))
+    reason = F.when(F.col("customer_id") > F.col("_first"), F.lit("SHARED_PHONE")).when(
+        F.col("_known").isNull(), F.lit("NO_PLAN"))
+    return numbered.join(known, "plan", "left").select(
+        "device_id", F.col("contract_start_dt").cast("timestamp").alias("contract_start"), reason.alias("unbilled_reason"),
+        F.lit(True).alias("held"))
+
+
+def usage_outcomes(events: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every usage row, counted once as billed or under the first cause that keeps it off an invoice.
+
+    Identical rows are folded to one with its number of copies before the join; the copies beyond the
+    first are counted as duplicates after the totals are formed.
+    """
+    distinct = events.groupBy(*m.EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    outcome = (
+        F.when(F.col("held").isNull(), F.lit("UNKNOWN_DEVICE"))
+        .when(F.col("unbilled_reason").isNotNull(), F.col("unbilled_reason"))
+        .when(F.col("event_ts") < F.col("contract_start"), F.lit("BEFORE_CONTRACT"))
+        .otherwise(F.lit("BILLED"))
+    )
+    copies = F.col("_rows") - 1
+
+    def total(measure: str, times: F.Column, dtype: str) -> F.Column:
+        amount = F.coalesce(F.col(measure), F.lit(0)).cast(dtype)
+        return F.sum(amount * times.cast("decimal(12,0)"))
+
+    totals = distinct.join(device_holders(subscribers, plans), "device_id", "left").groupBy(
+        m.event_month().alias("event_month"), "event_type", outcome.alias("_outcome")
+    ).agg(
+        F.count(F.lit(1)).alias("n"), total("minutes", F.lit(1), "decimal(12,2)").alias("minutes"),
+        total("bytes_transferred", F.lit(1), "decimal(16,0)").alias("bytes"),
+        F.sum(copies).alias("n_copies"), total("minutes", copies, "decimal(12,2)").alias("copied_minutes"),
+        total("bytes_transferred", copies, "decimal(16,0)").alias("copied_bytes"),
+    )
+    parts = F.array(
+        F.struct(F.col("_outcome").alias("outcome"), "n", "minutes", "bytes"),
+        F.struct(F.lit("DUPLICATE").alias("outcome"), F.col("n_copies").alias("n"),
+                 F.col("copied_minutes").alias("minutes"), F.col("copied_bytes").alias("bytes")),
+    )
+    return totals.select("event_month", "event_type", F.inline(parts)).where(F.col("n") > 0).groupBy(
+        "event_month", "event_type", "outcome"
+    ).agg(
+        F.sum("n").cast("bigint").alias("event_count"),
+        F.sum("minutes").cast("decimal(18,2)").alias("minutes"),
+        F.sum("bytes").cast("decimal(28,0)").alias("bytes_transferred"),
+    )
+
+
 def with_subtotals(invoice: DataFrame) -> DataFrame:
     """Adds roaming_total, international_total and overage subtotals of an invoice."""
     roaming = sum((F.col(c) for c in ROAMING_CHARGES[1:]), F.col(ROAMING_CHARGES[0]))
@@ -214,10 +269,12 @@ __all__ = [
     "charges_for",
     "customer_pricing",
     "dedupe_customers",
+    "device_holders",
     "device_monthly_usage",
     "invoices",
     "monthly_usage",
     "price_usage",
     "priced_plans",
+    "usage_outcomes",
     "with_subtotals",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import anomalies as an
 from ratewise.operators import commands as cmd
 from ratewise.operators import quality
+from ratewise.plans.billing import invoice_run
 from ratewise.plans.monitoring import (
     ANOMALY_TABLE,
     DEFAULT_AS_OF,
@@ -121,6 +122,17 @@ def anomaly_exposure(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return an.anomaly_exposure(anomalies, cmd.acknowledgements(decisions(spark, data_dir), anomalies))
 
 
+def dispute_resolution_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cmd.dispute_resolution_metrics(decisions(spark, data_dir))
+
+
+def dispute_evidence(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                     store: TableStore | None = None) -> DataFrame:
+    """Unresolved disputes with the disputed month's invoice and anomalies; usage is rated once for both."""
+    invoices = invoice_run(spark, data_dir, store)
+    return cmd.dispute_evidence(decisions(spark, data_dir), invoices, an.detect_anomalies(invoices, as_of))
+
+
 def tool_access_audit(spark: SparkSession, data_dir: str, personas: list[str],
                       allowed: list[tuple[str, str]]) -> DataFrame:
     """Allowed or denied, per logged request, under a persona list and (persona, tool) grants."""

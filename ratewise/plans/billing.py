@@ -9,13 +9,18 @@ Jobs that maintain a table (the invoice run) write it into a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratewise.functions.metering import EVENT_COLUMNS, event_month
 from ratewise.operators import analytics, canonical, lookups, rating
-from ratewise.session import fresh_store_path, prepare
+from ratewise.session import checkpoint_root, fresh_store_path, prepare
 from ratewise.sources.store import TableStore
 from ratewise.sources.tables import read_table
 
 INVOICE_TABLE = "invoice"
+BILLABLE_TABLE = "billable_events"
+SUMMARY_TABLE = "billing_summary"
+CUSTOMER_MONTH = ["customer_id", "event_month"]
 
 
 def raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +50,77 @@ def invoice_run(spark: SparkSession, data_dir: str, store: TableStore | None = N
     return store.write_snapshot(INVOICE_TABLE, raw_invoices(spark, data_dir))
 
 
+def _rate(events: DataFrame, plans: DataFrame) -> DataFrame:
+    return rating.price_usage(rating.monthly_usage(events, ["customer_id", "plan_key"]), plans)
+
+
+def _add_billable(store: TableStore, events: DataFrame) -> None:
+    """Append to the billable events, in folders by month and files by ranges of customers."""
+    dated = events.withColumn("month_number", F.date_format("event_ts", "yyyyMM").cast("int"))
+    store.append_rows(BILLABLE_TABLE, dated.repartitionByRange("month_number", "customer_id", "event_ts"),
+                      ["month_number"])
+
+
+def invoice_incremental_run(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                            arrivals: DataFrame | None = None) -> DataFrame:
+    """Re-rate the customer-months that newly arrived usage files add to, and update the invoice table.
+
+    New billable events join the stored ones, and only months with arrivals are read again.  An invoice
+    changes when its stored events outnumber those it was rated on, so a run repeated after a failure
+    completes the update, and one repeated after success changes nothing.  Returns the changed invoices
+    with their previous total and number of new events.  A store without events starts from
+    ``usage_events``; ``arrivals`` are all of ``usage_arrivals`` unless given.
+    """
+    store = store or TableStore(spark, fresh_store_path(spark, "billing"))
+    prepare(spark)
+    plans = read_table(spark, data_dir, "rate_plans")
+    if not store.exists(BILLABLE_TABLE):
+        _add_billable(store, billable(spark, data_dir))
+        store.write_snapshot(INVOICE_TABLE, _rate(store.read(BILLABLE_TABLE), plans))
+    invoices = store.read(INVOICE_TABLE)
+
+    arrived = arrivals if arrivals is not None else read_table(spark, data_dir, "usage_arrivals")
+    pricing = rating.customer_pricing(rating.dedupe_customers(read_table(spark, data_dir, "subscribers")), plans)
+    checkpoint_root(spark)
+    arrived = rating.billable_events(arrived.select(*EVENT_COLUMNS), pricing).checkpoint()
+    # One number for each calendar month with arrivals: it limits the folders that are read.
+    months = [r[0] for r in arrived.select(F.date_format("event_ts", "yyyyMM").cast("int")).distinct().collect()]
+
+    def stored() -> DataFrame:
+        return store.read(BILLABLE_TABLE).where(F.col("month_number").isin(months)).select(*arrived.columns)
+
+    _add_billable(store, arrived.subtract(stored()).checkpoint())
+    touched = arrived.select("customer_id", event_month().alias("event_month")).distinct()
+    again = stored().withColumn("event_month", event_month()).join(touched, CUSTOMER_MONTH, "left_semi")
+    before = invoices.select(*CUSTOMER_MONTH, F.col("total_charges").alias("previous_total_charges"),
+                             F.col("event_count").alias("_events"))
+    added = F.col("event_count") - F.coalesce("_events", F.lit(0))
+    changed = _rate(again.drop("event_month"), plans).join(before, CUSTOMER_MONTH, "left").withColumn(
+        "new_event_count", added).where(F.col("new_event_count") > 0).drop("_events").checkpoint()
+    if not changed.isEmpty():
+        kept = invoices.join(changed, CUSTOMER_MONTH, "left_anti")
+        store.write_snapshot(INVOICE_TABLE, kept.unionByName(changed.select(*invoices.columns)))
+    return changed.select(*rating.INVOICE_COLUMNS, "previous_total_charges", "new_event_count")
+
+
+def unbilled_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage rows by month, type and outcome: billed, or the first cause that keeps them off an invoice."""
+    prepare(spark)
+    return rating.usage_outcomes(*(read_table(spark, data_dir, t) for t in ("usage_events", "subscribers", "rate_plans")))
+
+
+def bill_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.bill_change_drivers(raw_invoices(spark, data_dir))
+
+
+def plan_summary_by_domain(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the bills of all domains in one summary table, and summarise them by plan."""
+    store = store or TableStore(spark, fresh_store_path(spark, "billing"))
+    telco = canonical_billing_summary(spark, data_dir).withColumn("domain", F.lit("telco"))
+    partners = canonical.partner_billing_summary(read_table(spark, data_dir, "partner_bills"))
+    return analytics.plan_summary_by_domain(store.write_snapshot(SUMMARY_TABLE, telco.unionByName(partners)))
+
+
 def monthly_device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered monthly usage per device, before pricing."""
     prepare(spark)

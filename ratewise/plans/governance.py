@@ -84,3 +84,31 @@ def domain_validation(spark: SparkSession, data_dir: str,
             governed["invoice_analytics_view"] = canonical.invoice_analytics_view(
                 raw_invoices(spark, data_dir), subscribers, plans)
     return quality.table_contract_checks(spark, found, required, governed)
+
+
+def _tags(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The registered assets, each once, and the tags in force."""
+    prepare(spark)
+    assets = read_table(spark, data_dir, "data_assets").select(*governance.ASSET_KEYS).distinct()
+    return assets, governance.current_tags(assets, read_table(spark, data_dir, "governance_tags"))
+
+
+def governance_tag_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Apply the log of tag assignments and replace the table of current tags."""
+    store = store or TableStore(spark, fresh_store_path(spark, "governance"))
+    return store.write_snapshot("current_tags", _tags(spark, data_dir)[1])
+
+
+def tag_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered assets that lack a required governance tag."""
+    return governance.tag_coverage(*_tags(spark, data_dir))
+
+
+def tag_snapshot_export(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """All governance tags in force, stamped with the time of the export."""
+    return governance.export_tags(_tags(spark, data_dir)[1], as_of)
+
+
+def effective_asset_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access policy that each registered asset's tags resolve to."""
+    return governance.effective_policy(*_tags(spark, data_dir))

@@ -96,11 +96,11 @@ class TableStore:
         entry.write.mode("append").parquet(os.path.join(self.path(name), VERSION_LOG))
         return self.spark.read.parquet(os.path.join(self.path(name), f"v={version}"))
 
-    def append_rows(self, name: str, df: DataFrame) -> None:
+    def append_rows(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append to a log table under its existing column order and types."""
         if self.exists(name):
             df = df.to(self.read(name).schema)
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
     def insert_new(self, name: str, source: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert-only merge into a log table: append source rows whose key the table lacks.
