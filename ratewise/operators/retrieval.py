@@ -1,30 +1,27 @@
 """Billing FAQ retrieval: entries, term index, BM25 keyword search, exact vector search and fusion.
 
-Keyword scoring is a join of query terms with a postings table (term,
-document, frequency), so its work spreads by term and no document is ever
-compared with a query it shares no term with.  Per-query top-k uses
-``row_number() <= k``, which Spark plans with a partial per-partition group
-limit before the shuffle.  Exact vector search compares blocks of vectors
-with numpy inside Arrow batches: all similarities are computed, but only the
-k best per query and block leave a task.
+Keyword search deals documents over tasks by id, joins their words with the
+terms of the queries, and scores each document where it lies.  Per-query top-k
+uses ``row_number() <= k``, which Spark plans with a partial per-partition group
+limit before the shuffle, so only the best k per query and task travel.  Exact
+vector search compares blocks of vectors with numpy: all similarities are
+computed, but only the k best per query and pair of blocks leave a task.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.sizing import spread
 from ratewise.functions.text import strip_space, tokens
+from ratewise.session import checkpoint_root
 
 BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
+BROADCAST_TERMS = 1_000_000
 
 
 def faq_entries(conversations: DataFrame) -> DataFrame:
@@ -93,52 +90,53 @@ def sync_index(previous: DataFrame, entries: DataFrame) -> tuple[DataFrame, Data
     return kept.unionByName(fresh), changes
 
 
-def postings(corpus: DataFrame, id_cols: list[str], text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Term postings (ids, term, tf) and document lengths (ids, dl) of a corpus."""
-    toks = corpus.select(*id_cols, tokens(text_col).alias("_t"))
-    lengths = toks.select(*id_cols, F.size("_t").alias("dl"))
-    post = toks.select(*id_cols, F.explode("_t").alias("term")).groupBy(*id_cols, "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
-    return post, lengths
-
-
-def bm25_scores(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: list[str],
-                k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
-    """BM25 score of every (query, document) pair sharing at least one term.
+def _matches(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: list[str]) -> DataFrame:
+    """One row for every term that a query and a document share, with its BM25 ``part`` of the score
+    and its counts in both (``query_tf``, ``tf``).
 
     idf(t) = ln(1 + (N - n(t) + 0.5) / (n(t) + 0.5)); each distinct query term counts once.
-    Postings are kept only for terms some query contains, so the shuffle carries
-    the query vocabulary's postings, not the whole corpus's.
+    Documents are dealt by id and tokenized once, so that their counts and scores form without another
+    shuffle.  Only words of the queries are kept one by one; all others of a document share one row.
+    Up to ``BROADCAST_TERMS`` terms of queries are broadcast; more meet the documents by a shuffle.
     """
-    corpus = spread(corpus.select(*doc_ids, "text"))
-    # Two corpus-wide scalars: document count and mean length.
-    stats = corpus.select(F.size(tokens("text")).alias("dl")).agg(
-        F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl")
-    ).first()
-    n_docs, avgdl = float(stats["n_docs"]), float(stats["avgdl"] or 0.0)
-    q_terms = queries.select(query_id, F.explode(F.array_distinct(tokens("text"))).alias("term")).distinct()
-    vocabulary = q_terms.select("term").distinct()
-    words = corpus.select(*doc_ids, tokens("text").alias("_t")).select(
-        *doc_ids, F.size("_t").alias("dl"), F.explode("_t").alias("term")
-    )
-    post = words.join(vocabulary, "term", "left_semi").groupBy(*doc_ids, "dl", "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
-    # Document frequency is a partial-aggregated count per query term (one row per term,
-    # so a very common term never lands whole in one task), joined back as a small table.
-    # The postings are read twice (frequencies and scores): keep them in executor memory
-    # (spilling to disk; a lost block is recomputed from lineage) instead of tokenizing the
-    # corpus twice.
-    post = post.persist(StorageLevel.MEMORY_AND_DISK)
-    df = post.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
-    hits = q_terms.join(df, "term").join(post, "term")
-    idf = F.log(1.0 + (F.lit(n_docs) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
-    tf = F.col("tf")
-    norm = tf + k1 * (1.0 - b + b * F.col("dl") / F.lit(avgdl if avgdl > 0 else 1.0))
-    part = idf * tf * (k1 + 1.0) / norm
-    # Identical documents must tie exactly; summation order can differ in the last bits.
-    return hits.groupBy(query_id, *doc_ids).agg(F.round(F.sum(part), 9).alias("score"))
+    asked = queries.select(query_id, F.explode(tokens("text")).alias("term")).groupBy(query_id, "term").agg(
+        F.count(F.lit(1)).alias("query_tf"))
+    checkpoint_root(corpus.sparkSession)
+    asked = asked.checkpoint()
+    few = asked.count() <= BROADCAST_TERMS
+
+    def sent(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if few else df
+
+    vocabulary = asked.select(F.col("term").alias("word"), "term").distinct()
+    words = corpus.select(*doc_ids, "text").repartition(*doc_ids).select(*doc_ids, tokens("text").alias("_t")).select(
+        *doc_ids, F.size("_t").alias("dl"), F.posexplode_outer("_t").alias("pos", "word"))
+    counted = words.join(sent(vocabulary), "word", "left").groupBy(*doc_ids, "dl", "term").agg(
+        F.count("word").alias("tf"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first_words")).checkpoint()
+    # Two corpus-wide numbers: every document has one first word, or one row without words.
+    n_docs, n_words = counted.agg(F.sum("first_words"), F.sum("tf")).first()
+    mean_length = (n_words or 0) / max(1, n_docs or 0) or 1.0
+    found = counted.where(F.col("term").isNotNull())
+    holding = found.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
+    idf = F.log(1.0 + (F.lit(float(n_docs or 0)) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
+    norm = F.col("tf") + BM25_K1 * (1.0 - BM25_B + BM25_B * F.col("dl") / F.lit(mean_length))
+    return found.repartition(*doc_ids).join(sent(asked.join(holding, "term")), "term").select(
+        query_id, *doc_ids, "query_tf", "tf", (idf * F.col("tf") * (BM25_K1 + 1.0) / norm).alias("part"))
+
+
+def _exact_sum(part: str) -> F.Column:
+    """A sum of positive doubles in whole numbers, the same in any order, so that equal documents tie.
+
+    Whole 2^-20ths and the rest in 2^-64ths are summed apart, which leaves room for half a million terms.
+    """
+    scaled = F.col(part) * float(1 << 20)
+    rest = ((scaled - F.floor(scaled)) * float(1 << 44)).cast("long")
+    return (F.sum(F.floor(scaled)) + F.sum(rest) / float(1 << 44)) / float(1 << 20)
+
+
+def bm25_scores(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: list[str]) -> DataFrame:
+    """BM25 score of every (query, document) pair sharing at least one term."""
+    return _matches(queries, corpus, query_id, doc_ids).groupBy(query_id, *doc_ids).agg(_exact_sum("part").alias("score"))
 
 
 def top_k_per(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
@@ -186,111 +184,113 @@ def _norm_sq(col: str) -> F.Column:
                        lambda acc, x: acc + x)
 
 
-def _block_top_k(k: int):
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                q_ids = np.asarray(row.q_ids, dtype=np.int64)
-                q_mat = np.asarray(list(row.q_vecs), dtype=np.float64)
-                c_ids = np.asarray(row.c_ids, dtype=np.int64)
-                c_lab = np.asarray(row.c_labels, dtype=object)
-                c_mat = np.asarray(list(row.c_vecs), dtype=np.float64)
-                q_unit = q_mat / np.linalg.norm(q_mat, axis=1, keepdims=True)
-                c_unit = c_mat / np.linalg.norm(c_mat, axis=1, keepdims=True)
-                sims = q_unit @ c_unit.T
-                same = q_ids[:, None] == c_ids[None, :]
-                sims = np.where(same, -np.inf, sims)
-                for i in range(len(q_ids)):
-                    order = np.lexsort((c_ids, -sims[i]))
-                    picked = [j for j in order[: k + 1] if np.isfinite(sims[i, j])][:k]
-                    for j in picked:
-                        label = c_lab[j]
-                        out.append((int(q_ids[i]), int(c_ids[j]), float(sims[i, j]),
-                                    None if label is None or (isinstance(label, float) and math.isnan(label))
-                                    else int(label)))
-            yield pd.DataFrame(out, columns=["query_vec_id", "vec_id", "similarity", "label"])
-    return run
-
-
-def vector_search(vectors: DataFrame, k: int = 5, block_size: int = 512) -> DataFrame:
+def _nearest_in(ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, query_id: int, query: np.ndarray,
+                query_norm: float, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and similarities of the ``k`` vectors nearest to a query, given ``rough`` similarities.
+
+    The last bits of a matrix product depend on a vector's place in the matrix.  All that may be among the
+    nearest are therefore scored again, each in the same order of additions, so that equal vectors tie.
+    """
+    rough = np.where(ids == query_id, -np.inf, rough)
+    least = np.partition(rough, len(rough) - k)[len(rough) - k] if len(rough) > k else -np.inf
+    near = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
+    exact = (vectors[near] * query).sum(axis=1) / (norms[near] * query_norm)
+    best = np.lexsort((ids[near], -exact))[:k]
+    return near[best], exact[best]
+
+
+def vector_search(vectors: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame:
     """Exact k nearest other vectors by cosine similarity, for every vector of norm > 0.
 
-    Vectors are hashed into blocks of about ``block_size``; every (query block,
-    candidate block) pair is one row holding both blocks, scored with one matrix
-    product in a task, keeping the k best per query; a final per-query top-k over
-    those survivors gives the exact answer (ties by smaller vec_id).
+    Vectors are hashed into blocks of about ``block_size``.  Every two blocks meet in one task, where one
+    matrix product serves the queries of both; the k best per query and pair of blocks leave the task, and
+    the k best of those are the exact answer (ties by smaller vec_id).
     """
     live = vectors.where(_norm_sq("embedding") > 0).select("vec_id", "label", "embedding")
-    n = live.count()
-    n_blocks = max(1, -(-n // block_size))
-    blocked = live.withColumn("_b", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-    # One list of whole rows per block keeps ids, labels (possibly null) and vectors aligned.
-    items = blocked.groupBy("_b").agg(
-        F.collect_list(F.struct("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))).alias("it")
-    )
-    blocks = items.select(
-        "_b",
-        F.transform("it", lambda x: x["vec_id"]).alias("ids"),
-        F.transform("it", lambda x: x["label"]).alias("labels"),
-        F.transform("it", lambda x: x["v"]).alias("vecs"),
-    )
-    queries = blocks.select(F.col("_b").alias("qb"), F.col("ids").alias("q_ids"), F.col("vecs").alias("q_vecs"))
-    cands = blocks.select(F.col("_b").alias("cb"), F.col("ids").alias("c_ids"), F.col("labels").alias("c_labels"),
-                          F.col("vecs").alias("c_vecs"))
-    pairs = queries.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(cands, "cb")
-    pairs = pairs.repartition(max(1, min(n_blocks * n_blocks, 4096)), "qb", "cb")
-    survivors = pairs.mapInPandas(
-        _block_top_k(k), "query_vec_id long, vec_id long, similarity double, label int"
-    )
+    n_blocks = max(1, -(-live.count() // block_size))
+    blocks = live.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block")).agg(
+        F.collect_list(F.struct("vec_id", "label", "embedding")).alias("rows"))
+    met = blocks.select("block", F.col("rows.vec_id").alias("ids"), F.col("rows.label").alias("labels"),
+                        F.flatten("rows.embedding").alias("values"),
+                        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        sides = []
+        for row in pair.itertuples(index=False):
+            ids = np.asarray(row.ids, np.int64)
+            values = np.asarray(row.values, np.float64).reshape(len(ids), -1)
+            sides.append((ids, np.asarray(row.labels, np.float64), values, np.sqrt((values * values).sum(axis=1))))
+        first, last = sides[0], sides[-1]
+        rough = (first[2] / first[3][:, None]) @ (last[2] / last[3][:, None]).T
+        ways = [(first, last, rough)] + ([(last, first, rough.T)] if len(sides) > 1 else [])
+        found = []
+        for (query_ids, _, queries, query_norms), (ids, labels, values, norms), rows in ways:
+            for query_id, query, norm, row in zip(query_ids, queries, query_norms, rows):
+                at, score = _nearest_in(ids, values, norms, query_id, query, norm, row, k)
+                found.append(pd.DataFrame({"query_vec_id": query_id, "vec_id": ids[at], "similarity": score,
+                                           "label": labels[at]}))
+        return pd.concat(found).astype({"label": "Int32"})
+
+    survivors = met.groupBy("low", "high").applyInPandas(
+        compare, "query_vec_id long, vec_id long, similarity double, label int")
     top = top_k_per(survivors, "query_vec_id", [F.col("similarity").desc(), F.col("vec_id").asc()], k)
     return top.select("query_vec_id", "rank", "vec_id", "similarity", "label")
 
 
 # ---------------------------------------------------------------- hybrid search
 
-HASH_DIMENSIONS = 1 << 18
+ENTRY = ["conv_id", "turn"]
 
 
-def hashed_term_vectors(docs: DataFrame, ids: list[str], dims: int = HASH_DIMENSIONS) -> DataFrame:
-    """Sparse hashed term-frequency vectors as (ids, bucket, weight) rows and their norms."""
-    post = docs.select(*ids, F.explode(tokens("text")).alias("term")).groupBy(
-        *ids, F.pmod(F.xxhash64("term"), F.lit(dims)).alias("bucket")
-    ).agg(F.count(F.lit(1)).cast("double").alias("w"))
-    return post
+def _norms(docs: DataFrame, ids: list[str], name: str) -> DataFrame:
+    """The length of each document's vector of term counts."""
+    counts = docs.select(*ids, F.explode(tokens("text")).alias("term")).groupBy(*ids, "term").agg(
+        F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*ids).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias(name))
 
 
-def vector_ranks(questions: DataFrame, corpus: DataFrame, depth: int) -> DataFrame:
-    """Cosine ranking of entries for each question over hashed term vectors (sparse dot products)."""
-    qv = hashed_term_vectors(questions, ["item_id"]).withColumnRenamed("w", "qw")
-    dv = hashed_term_vectors(corpus, ["conv_id", "turn"]).withColumnRenamed("w", "dw")
-    qn = qv.groupBy("item_id").agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qn"))
-    dn = dv.groupBy("conv_id", "turn").agg(F.sqrt(F.sum(F.col("dw") * F.col("dw"))).alias("dn"))
-    dots = qv.join(dv, "bucket").groupBy("item_id", "conv_id", "turn").agg(
-        F.sum(F.col("qw") * F.col("dw")).alias("dot")
-    )
-    cos = dots.join(qn, "item_id").join(dn, ["conv_id", "turn"]).select(
-        "item_id", "conv_id", "turn", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("cosine")
-    )
-    return top_k_per(cos, "item_id", [F.col("cosine").desc(), F.col("conv_id"), F.col("turn")], depth,
-                     "vector_rank")
+def _ranks(scored: DataFrame, chosen: DataFrame, score: str, name: str) -> DataFrame:
+    """The place of each ``chosen`` entry among all entries ``scored`` for its question, from 1.
 
-
-def hybrid_search(questions: DataFrame, entries: DataFrame, k: int = 5, depth: int = 50) -> DataFrame:
-    """Reciprocal rank fusion of BM25 and vector rankings of FAQ entries per question:
-    score = sum over the rankings that list the entry of 1 / (60 + rank)."""
+    Every scored entry is counted under the first chosen one that it doesn't come after, so that only
+    as many counts as chosen entries meet for a question, however many entries match it.
+    """
+    key = F.struct((-F.col(score)).alias("order"), *ENTRY)
+    keys = chosen.groupBy("item_id").agg(F.array_sort(F.collect_set(key)).alias("keys"))
+    before = F.size(F.filter("keys", lambda other: other < F.col("key")))
+    counts = scored.select("item_id", key.alias("key")).join(keys, "item_id").groupBy(
+        "item_id", before.alias("place")).agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(Window.partitionBy("item_id").orderBy("place"))
+    listed = keys.select("item_id", F.posexplode("keys").alias("place", "key"))
+    return listed.join(counts.withColumn(name, running.cast("int")), ["item_id", "place"]).select(
+        "item_id", "key.conv_id", "key.turn", name)
+
+
+def hybrid_search(questions: DataFrame, entries: DataFrame, k: int = 5) -> DataFrame:
+    """Reciprocal rank fusion of two rankings of the FAQ entries that share a term with a question: by BM25
+    and by the cosine of term counts.  score = sum over both rankings of 1 / (60 + rank).
+
+    An entry that neither ranking has among its first 60 + 2k scores less than the first k of either, so
+    the best k are found among those; their ranks count all entries.
+    """
     corpus = entry_corpus(entries)
-    kw = top_k_per(
-        bm25_scores(questions, corpus, "item_id", ["conv_id", "turn"]).where(F.col("score") > 0),
-        "item_id", [F.col("score").desc(), F.col("conv_id"), F.col("turn")], depth, "keyword_rank",
-    ).select("item_id", "conv_id", "turn", "keyword_rank")
-    vec = vector_ranks(questions, corpus, depth).select("item_id", "conv_id", "turn", "vector_rank")
-    fused = kw.join(vec, ["item_id", "conv_id", "turn"], "full_outer")
-    rrf = F.coalesce(1.0 / (RRF_K + F.col("keyword_rank")), F.lit(0.0)) + F.coalesce(
-        1.0 / (RRF_K + F.col("vector_rank")), F.lit(0.0)
-    )
-    scored = fused.withColumn("rrf_score", rrf)
-    top = top_k_per(scored, "item_id", [F.col("rrf_score").desc(), F.col("conv_id"), F.col("turn")], k)
-    return top.join(corpus.select("conv_id", "turn", "answer"), ["conv_id", "turn"]).select(
-        "item_id", "rank", "conv_id", "turn", "rrf_score", "keyword_rank", "vector_rank", "answer"
-    )
+    pairs = _matches(questions, corpus, "item_id", ENTRY).groupBy("item_id", *ENTRY).agg(
+        _exact_sum("part").alias("keyword"), F.sum(F.col("query_tf") * F.col("tf")).alias("dot"))
+    scored = pairs.join(_norms(questions, ["item_id"], "qn"), "item_id").join(_norms(corpus, ENTRY, "dn"), ENTRY).select(
+        "item_id", *ENTRY, "keyword", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("cosine")).checkpoint()
+    depth = RRF_K + 2 * k
+    first = [top_k_per(scored, "item_id", [F.col(c).desc(), *ENTRY], depth, f"{c}_rank")
+             .select("item_id", *ENTRY, "keyword", "cosine", F.lit(1.0) / (RRF_K + F.col(f"{c}_rank")))
+             .toDF("item_id", *ENTRY, "keyword", "cosine", "known") for c in ("keyword", "cosine")]
+    # An entry that one list lacks gets less from that ranking than the first place after the list gives.
+    listed = first[0].union(first[1]).groupBy("item_id", *ENTRY, "keyword", "cosine").agg(
+        F.sum("known").alias("least"), ((2 - F.count("known")) / F.lit(float(RRF_K + depth))).alias("more"))
+    bar = F.get(F.sort_array(F.collect_list("least").over(Window.partitionBy("item_id")), False), F.lit(k - 1))
+    chosen = listed.withColumn("bar", F.coalesce(bar, F.lit(0.0))).where(F.col("least") + F.col("more") >= F.col("bar"))
+    rrf = 1.0 / (RRF_K + F.col("keyword_rank")) + 1.0 / (RRF_K + F.col("vector_rank"))
+    fused = _ranks(scored, chosen, "keyword", "keyword_rank").join(
+        _ranks(scored, chosen, "cosine", "vector_rank"), ["item_id", *ENTRY]).withColumn("rrf_score", rrf)
+    top = top_k_per(fused, "item_id", [F.col("rrf_score").desc(), *ENTRY], k)
+    return top.join(corpus.select(*ENTRY, "answer"), ENTRY).select(
+        "item_id", "rank", *ENTRY, "rrf_score", "keyword_rank", "vector_rank", "answer")

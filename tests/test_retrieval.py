@@ -128,3 +128,43 @@ def test_index_sync_job_writes_nothing_without_changes(spark, sf0001, scratch):
     assert again.count() == n
     versions = spark.read.parquet(f"{store.path(retrieval.INDEX_TABLE)}/{VERSION_LOG}").count()
     assert versions == 1
+
+
+def test_equal_vectors_rank_by_id_across_blocks(spark):
+    rng = np.random.default_rng(9)
+    vecs = rng.normal(size=(90, 24)).astype(np.float32)
+    vecs[30:60] = vecs[3]
+    rows = [(i, None, v.tolist()) for i, v in enumerate(vecs)]
+    df = spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<float>")
+    got = rv.vector_search(df, k=5, block_size=8).where("query_vec_id in (3, 31, 59)").orderBy("query_vec_id", "rank")
+    assert [r["vec_id"] for r in got.collect()] == [30, 31, 32, 33, 34, 3, 30, 32, 33, 34, 3, 30, 31, 32, 33]
+
+
+def test_hybrid_search_fuses_whole_rankings(spark):
+    rng = np.random.default_rng(11)
+    words = [f"w{i}" for i in range(30)]
+    entries = [(i, 0, " ".join(rng.choice(words, rng.integers(1, 25))), f"answer {i}") for i in range(300)]
+    questions = {i: " ".join(rng.choice(words, 6)) for i in range(4)}
+    found = {}
+    for r in rv.hybrid_search(spark.createDataFrame(list(questions.items()), "item_id bigint, text string"),
+                              spark.createDataFrame(entries, "conv_id bigint, turn bigint, question string, answer string"),
+                              k=3).orderBy("item_id", "rank").collect():
+        found.setdefault(r["item_id"], []).append((r["conv_id"], r["keyword_rank"], r["vector_rank"]))
+
+    docs = [_tokens(f"{q} {a}") for _, _, q, a in entries]
+    mean = sum(map(len, docs)) / len(docs)
+    holding = {w: sum(w in d for d in docs) for w in words}
+    for item, text in questions.items():
+        asked = _tokens(text)
+        keyword, cosine = {}, {}
+        for i, doc in enumerate(docs):
+            common = set(asked) & set(doc)
+            if common:
+                idf = {w: math.log(1 + (len(docs) - holding[w] + 0.5) / (holding[w] + 0.5)) for w in common}
+                keyword[i] = sum(idf[w] * doc.count(w) * 2.2 / (doc.count(w) + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+                                 for w in common)
+                cosine[i] = sum(asked.count(w) * doc.count(w) for w in common) / math.sqrt(
+                    sum(asked.count(w) ** 2 for w in set(asked)) * sum(doc.count(w) ** 2 for w in set(doc)))
+        places = [{i: at for at, i in enumerate(sorted(s, key=lambda i: (-round(s[i], 12), i)), 1)} for s in (keyword, cosine)]
+        best = sorted(keyword, key=lambda i: (-sum(1 / (60 + p[i]) for p in places), i))[:3]
+        assert found[item] == [(i, places[0][i], places[1][i]) for i in best]
