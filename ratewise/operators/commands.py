@@ -201,11 +201,15 @@ def apply_disputes(decisions: DataFrame) -> DataFrame:
     ).to(DISPUTE_SCHEMA)
 
 
-def acknowledgements(decisions: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """One acknowledgement per current anomaly id: the latest confirmed command wins."""
-    acks = _applied(decisions).where(F.col("action") == ACK)
-    current = anomalies.select(F.col("anomaly_id").alias("target_id")).distinct()
-    matched = acks.join(current, "target_id", "left_semi")
+def acknowledgements(decisions: DataFrame, anomalies: DataFrame | None = None) -> DataFrame:
+    """One acknowledgement per anomaly id: the latest confirmed command wins.
+
+    With ``anomalies``, only ids that this table holds are returned.
+    """
+    matched = _applied(decisions).where(F.col("action") == ACK)
+    if anomalies is not None:
+        current = anomalies.select(F.col("anomaly_id").alias("target_id")).distinct()
+        matched = matched.join(current, "target_id", "left_semi")
     latest = matched.groupBy("target_id").agg(
         F.max_by(F.struct("confirmed_by", "confirm_ts", "reason", "token"), F.struct("confirm_ts", "token")).alias("a")
     )
@@ -383,14 +387,27 @@ def dispute_history(disputes: DataFrame, customer: str) -> DataFrame:
     ).orderBy(F.col("created_at").desc(), F.col("dispute_id"))
 
 
+def _writes(audit: DataFrame, until: datetime, hours: int) -> DataFrame:
+    """One row per write of the ``hours`` up to ``until``, both ends included, with its final status.
+
+    Both audit rows of a write carry the same time.
+    """
+    end = F.lit(until).cast("timestamp")
+    start = end - F.make_dt_interval(hours=F.lit(int(hours)))
+    pending, final = F.col("phase_seq") == 1, F.col("phase_seq") == 2
+    begun = [F.min(F.when(pending, F.col(c))).alias(c)
+             for c in ("action_type", "target_record_id", "initiating_user", "executed_at")]
+    return (
+        audit.where((F.col("executed_at") >= start) & (F.col("executed_at") <= end))
+        .groupBy("operation_id")
+        .agg(*begun, F.min(F.when(final, F.col("result_status"))).alias("final_status"))
+    )
+
+
 def write_audit_recent(audit: DataFrame, hours: int, as_of: datetime, k: int = 100) -> DataFrame:
     """The newest ``k`` writes of the last ``hours`` with their final status."""
-    end = F.lit(as_of).cast("timestamp")
-    start = end - F.make_dt_interval(hours=F.lit(int(hours)))
-    pending = audit.where((F.col("phase_seq") == 1) & (F.col("executed_at") >= start) & (F.col("executed_at") <= end))
-    final = audit.where(F.col("phase_seq") == 2).select("operation_id", F.col("result_status").alias("final_status"))
     return (
-        pending.join(final, "operation_id", "left")
+        _writes(audit, as_of, hours)
         .select("operation_id", "action_type", "target_record_id", "initiating_user", "executed_at", "final_status")
         .orderBy(F.col("executed_at").desc(), F.col("operation_id"))
         .limit(k)
@@ -411,11 +428,7 @@ def dispute_backlog(disputes: DataFrame, as_of: datetime) -> DataFrame:
 
 def agent_activity(audit: DataFrame, as_of: datetime) -> DataFrame:
     """Writes of the 24 hours up to ``as_of`` per action type, with final outcomes."""
-    end = F.lit(as_of).cast("timestamp")
-    start = end - F.make_dt_interval(hours=F.lit(24))
-    pending = audit.where((F.col("phase_seq") == 1) & (F.col("executed_at") >= start) & (F.col("executed_at") <= end))
-    final = audit.where(F.col("phase_seq") == 2).select("operation_id", F.col("result_status").alias("final_status"))
-    return pending.join(final, "operation_id", "left").groupBy("action_type").agg(
+    return _writes(audit, as_of, 24).groupBy("action_type").agg(
         F.count(F.lit(1)).alias("operations"),
         F.count_if(F.col("final_status") == "SUCCESS").alias("succeeded"),
         F.count_if(F.col("final_status") == "FAILED").alias("failed"),
@@ -431,12 +444,12 @@ def tool_access_audit(log: DataFrame, personas: DataFrame, allowed: DataFrame) -
     """Label each logged request ALLOWED or DENIED by identity, persona and tool list.
 
     ``personas`` has one column ``persona``; ``allowed`` has (persona, tool) pairs.
-    Unknown or missing personas are denied.  Both are small policy tables.
+    Unknown or missing personas are denied.
     """
     tool = F.when(F.col("phase") == "STAGE", F.lit(REQUEST_TOOL)).otherwise(F.lit(CONFIRM_TOOL))
     reqs = log.select("action_id", "user_email", "persona", tool.alias("tool"))
-    known = F.broadcast(personas.select("persona", F.lit(True).alias("_known")).distinct())
-    pairs = F.broadcast(allowed.select("persona", "tool", F.lit(True).alias("_allowed")).distinct())
+    known = personas.select("persona", F.lit(True).alias("_known")).distinct()
+    pairs = allowed.select("persona", "tool", F.lit(True).alias("_allowed")).distinct()
     joined = reqs.join(known, "persona", "left").join(pairs, ["persona", "tool"], "left")
     reason = (
         F.when(F.col("user_email").isNull(), F.lit("no_identity"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.money import round_half_up
+from ratewise.session import checkpoint_root
 from ratewise.sources.tables import utc_day_window
 
 BILLING_JOB_NAMES = ("billing_anomaly_scan", "billing_assistant_agent")
@@ -171,8 +172,16 @@ def job_reliability_ranking(reliability: DataFrame, billing_only: bool = False)
     """Billing jobs first, then least reliable first, ranked from 1 (one row per job)."""
     rows = reliability.where(F.col("is_billing_job")) if billing_only else reliability
     order = [F.col("is_billing_job").desc(), F.col("success_rate_pct").asc(), F.col("job_id").asc()]
-    return rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
-        "rank", "job_id", "job_name", "is_billing_job", "success_rate_pct", "failure_count", "run_count"
+    # Partitions of sorted rows are numbered side by side; only one count of each meets in a single window.
+    checkpoint_root(rows.sparkSession)
+    numbered = rows.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")).checkpoint()
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")).select(
+        "_part", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return numbered.join(parts, "_part").select(
+        (F.col("_row") + F.col("_shift")).cast("int").alias("rank"),
+        "job_id", "job_name", "is_billing_job", "success_rate_pct", "failure_count", "run_count",
     ).orderBy("rank")
 
 
@@ -263,10 +272,11 @@ def daily_cost_spikes(spark, daily_cost: DataFrame, start: date, end: date) -> D
     )
 
 
-def operational_kpis(spark, spikes: DataFrame, job_status: DataFrame, health: DataFrame,
-                     billing_success_rate: float | None) -> DataFrame:
+def operational_kpis(spikes: DataFrame, job_status: DataFrame, health: DataFrame, reliability: DataFrame) -> DataFrame:
     """One row per day of the spike list joined to job status and query health; gaps stay null
-    except the two flags, which default to false."""
+    except the two flags, which default to false.  Every day carries the mean success rate of
+    the billing jobs in ``reliability``."""
+    billing_success_rate = reliability.where(F.col("is_billing_job")).agg(F.avg("success_rate_pct")).scalar()
     days = spikes.join(
         job_status.select(F.col("run_date").alias("kpi_date"), F.col("ran").alias("anomaly_detection_ran"),
                           F.col("last_state").alias("anomaly_detection_state")),
@@ -274,7 +284,7 @@ def operational_kpis(spark, spikes: DataFrame, job_status: DataFrame, health: Da
     ).join(health, "kpi_date", "left")
     return days.select(
         "kpi_date", "total_units", "total_cost_usd",
-        F.lit(billing_success_rate).cast("double").alias("billing_job_success_rate"),
+        billing_success_rate.alias("billing_job_success_rate"),
         F.coalesce(F.col("anomaly_detection_ran"), F.lit(False)).alias("anomaly_detection_ran"),
         "anomaly_detection_state", "avg_assistant_latency_ms", "assistant_query_count", "warehouse_queuing_pct",
         "units_vs_prior_7d_pct", "cost_anomaly_flag",

@@ -17,8 +17,8 @@ from ratewise.plans.monitoring import (
     anomaly_detection_run,
     detected_anomalies,
 )
-from ratewise.session import checkpoint_root, fresh_store_path, prepare
-from ratewise.sources.store import TableStore
+from ratewise.session import checkpoint_root, prepare
+from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 
 DISPUTE_TABLE = "billing_disputes"
@@ -49,7 +49,7 @@ def agent_write_apply(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
                       store: TableStore | None = None) -> DataFrame:
     """Apply confirmed commands: new dispute snapshot, acknowledgements on the anomaly table,
     and two audit rows per command appended once (replays append nothing)."""
-    store = store or TableStore(spark, fresh_store_path(spark, "agent"))
+    store = store or default_store(spark, "agent")
     decided = decisions(spark, data_dir)
     checkpoint_root(spark)
     decided = decided.checkpoint(eager=True)
@@ -74,7 +74,9 @@ def anomaly_acknowledgements(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def write_audit_trail(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return cmd.audit_trail(decisions(spark, data_dir), detected_anomalies(spark, data_dir, as_of))
+    """Two audit rows per applied command; the log is read once, and its decisions are used three times."""
+    checkpoint_root(spark)
+    return cmd.audit_trail(decisions(spark, data_dir).checkpoint(), detected_anomalies(spark, data_dir, as_of))
 
 
 def overdue_disputes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 5) -> DataFrame:
@@ -84,7 +86,7 @@ def overdue_disputes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 def dispute_aging_escalation(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 5,
                              store: TableStore | None = None) -> DataFrame:
     """Escalate overdue disputes, write the new snapshot and audit each change."""
-    store = store or TableStore(spark, fresh_store_path(spark, "agent"))
+    store = store or default_store(spark, "agent")
     if not store.exists(DISPUTE_TABLE):
         store.write_snapshot(DISPUTE_TABLE, disputes(spark, data_dir))
     snapshot, escalated, audit = cmd.escalate(store.read(DISPUTE_TABLE), as_of, days)
@@ -119,7 +121,7 @@ def agent_activity(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
 
 def anomaly_exposure(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     anomalies = detected_anomalies(spark, data_dir, as_of)
-    return an.anomaly_exposure(anomalies, cmd.acknowledgements(decisions(spark, data_dir), anomalies))
+    return an.anomaly_exposure(anomalies, cmd.acknowledgements(decisions(spark, data_dir)))
 
 
 def dispute_resolution_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,7 @@ def command_rules() -> list[quality.RequiredRule]:
 def not_null_quarantine(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Split the command log into clean rows and quarantined rows with reasons; returns the quarantine."""
     prepare(spark)
-    store = store or TableStore(spark, fresh_store_path(spark, "quality"))
+    store = store or default_store(spark, "quality")
     log = read_table(spark, data_dir, "agent_actions")
     flagged = quality.flag_missing(log, "phase", command_rules())
     checkpoint_root(spark)

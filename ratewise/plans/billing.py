@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.metering import EVENT_COLUMNS, event_month
 from ratewise.operators import analytics, canonical, lookups, rating
-from ratewise.session import checkpoint_root, fresh_store_path, prepare
-from ratewise.sources.store import TableStore
+from ratewise.session import checkpoint_root, prepare
+from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 
 INVOICE_TABLE = "invoice"
@@ -46,7 +46,7 @@ def billable(spark: SparkSession, data_dir: str, keep_unknown_plans: bool = Fals
 
 def invoice_run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rate every billable event into monthly invoices and replace the invoice table."""
-    store = store or TableStore(spark, fresh_store_path(spark, "billing"))
+    store = store or default_store(spark, "billing")
     return store.write_snapshot(INVOICE_TABLE, raw_invoices(spark, data_dir))
 
 
@@ -71,7 +71,7 @@ def invoice_incremental_run(spark: SparkSession, data_dir: str, store: TableStor
     with their previous total and number of new events.  A store without events starts from
     ``usage_events``; ``arrivals`` are all of ``usage_arrivals`` unless given.
     """
-    store = store or TableStore(spark, fresh_store_path(spark, "billing"))
+    store = store or default_store(spark, "billing")
     prepare(spark)
     plans = read_table(spark, data_dir, "rate_plans")
     if not store.exists(BILLABLE_TABLE):
@@ -115,7 +115,7 @@ def bill_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_summary_by_domain(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish the bills of all domains in one summary table, and summarise them by plan."""
-    store = store or TableStore(spark, fresh_store_path(spark, "billing"))
+    store = store or default_store(spark, "billing")
     telco = canonical_billing_summary(spark, data_dir).withColumn("domain", F.lit("telco"))
     partners = canonical.partner_billing_summary(read_table(spark, data_dir, "partner_bills"))
     return analytics.plan_summary_by_domain(store.write_snapshot(SUMMARY_TABLE, telco.unionByName(partners)))

@@ -11,8 +11,8 @@ from ratewise.operators import finance as fin
 from ratewise.operators import quality
 from ratewise.operators.lookups import id_filter
 from ratewise.plans.billing import raw_invoices
-from ratewise.session import fresh_store_path, prepare
-from ratewise.sources.store import TableStore, table_changes
+from ratewise.session import checkpoint_root, prepare
+from ratewise.sources.store import TableStore, default_store, table_changes
 from ratewise.sources.tables import read_table
 
 DEFAULT_AS_OF = datetime(2027, 1, 1)
@@ -46,17 +46,16 @@ def finance_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erp_revenue_reconciliation(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Write account dimensions, revenue attribution and the finance summary; fail when
-    attribution has more than 1.05 x the invoice rows.  Returns the attribution table."""
-    store = store or TableStore(spark, fresh_store_path(spark, "finance"))
+    """Write account dimensions, revenue attribution and the finance summary; fail before the
+    attribution is published when it has more than 1.05 x the invoice rows.  Returns the attribution table."""
+    store = store or default_store(spark, "finance")
     invoices = store.write_snapshot("invoice", raw_invoices(spark, data_dir))
     dims = store.write_snapshot("customer_account_dims", customer_account_dims(spark, data_dir))
-    attr = store.write_snapshot(
-        "gold_revenue_attribution",
-        fin.revenue_attribution(invoices, dims, fin.erp_monthly(read_table(spark, data_dir, "erp_orders"))),
-    )
-    checks = quality.fanout_rows({"attribution_vs_invoice": (attr, invoices)}, MAX_FANOUT)
-    quality.raise_on_failed(checks)
+    checkpoint_root(spark)
+    orders = fin.erp_monthly(read_table(spark, data_dir, "erp_orders"))
+    attr = fin.revenue_attribution(invoices, dims, orders).checkpoint()
+    quality.raise_on_failed(quality.fanout_rows({"attribution_vs_invoice": (attr, invoices)}, MAX_FANOUT))
+    attr = store.write_snapshot("gold_revenue_attribution", attr)
     store.write_snapshot("gold_finance_operations_summary", fin.finance_summary(attr, procurement_monthly(spark, data_dir)))
     return attr.select(*fin.ATTRIBUTION_COLUMNS)
 
@@ -116,7 +115,7 @@ def join_fanout_check(spark: SparkSession, data_dir: str, max_ratio: float = MAX
                       store: TableStore | None = None) -> DataFrame:
     """Fan-out of attribution against invoices, and of invoices joined to every ERP account row
     of their customer; writes the check rows, then raises naming any failed check."""
-    store = store or TableStore(spark, fresh_store_path(spark, "quality"))
+    store = store or default_store(spark, "quality")
     invoices = raw_invoices(spark, data_dir)
     raw_join = invoices.join(read_table(spark, data_dir, "erp_accounts").select("customer_id"), "customer_id", "inner")
     checks = quality.fanout_rows(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import canonical, governance, lookups, quality
 from ratewise.plans.billing import raw_invoices
-from ratewise.session import fresh_store_path, prepare
-from ratewise.sources.store import TableStore
+from ratewise.session import prepare
+from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 
 TAG_TABLE = "governance_tags"
@@ -46,7 +46,7 @@ def governed_customer_view(spark: SparkSession, data_dir: str, identity_mode: st
     """The canonical customer profile, redacted when the policy demands it, written with its
     projection-policy tag."""
     prepare(spark)
-    store = store or TableStore(spark, fresh_store_path(spark, "governance"))
+    store = store or default_store(spark, "governance")
     profile = canonical.canonical_customer_profile(read_table(spark, data_dir, "subscribers"))
     view = canonical.governed_view(profile, identity_mode, pii_level)
     policy = "redacted" if len(view.columns) < len(profile.columns) else "full"
@@ -95,7 +95,7 @@ def _tags(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def governance_tag_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Apply the log of tag assignments and replace the table of current tags."""
-    store = store or TableStore(spark, fresh_store_path(spark, "governance"))
+    store = store or default_store(spark, "governance")
     return store.write_snapshot("current_tags", _tags(spark, data_dir)[1])
 
 

@@ -1,8 +1,7 @@
 """Anomaly detection, alert dispatch and monitoring jobs.
 
 The anomaly table and the alert log live in a :class:`TableStore`, so daily
-runs see the previous run's acknowledgements and delivered alerts.  Without a
-store, a job starts from an empty one of its own.
+runs see the previous run's acknowledgements and delivered alerts.
 """
 
 from __future__ import annotations
@@ -14,8 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ratewise.operators import anomalies as an
 from ratewise.plans.billing import raw_invoices
-from ratewise.session import fresh_store_path
-from ratewise.sources.store import TableStore
+from ratewise.sources.store import TableStore, default_store
 
 ANOMALY_TABLE = "billing_anomalies"
 ALERT_TABLE = "billing_monitoring_state"
@@ -30,7 +28,7 @@ ACK_FIELDS = [
 
 
 def _store(spark: SparkSession, store: TableStore | None, label: str = "monitoring") -> TableStore:
-    return store or TableStore(spark, fresh_store_path(spark, label))
+    return store or default_store(spark, label)
 
 
 def detected_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import telemetry as tel
-from ratewise.session import fresh_store_path, prepare
-from ratewise.sources.store import TableStore
+from ratewise.session import prepare
+from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_optional, table_path
 
 DEFAULT_AS_OF = datetime(2027, 1, 1)
@@ -54,7 +54,7 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, store: TableStore | None, table: str, fresh: DataFrame, key: list[str]) -> DataFrame:
-    store = store or TableStore(spark, fresh_store_path(spark, "telemetry"))
+    store = store or default_store(spark, "telemetry")
     store.insert_new(table, fresh, key)
     return store.read(table)
 
@@ -134,21 +134,21 @@ def daily_query_health(spark: SparkSession, data_dir: str, start_date: date = SP
 
 def daily_cost_spikes(spark: SparkSession, data_dir: str, start_date: date = SPAN_START,
                       end_date: date = SPAN_END) -> DataFrame:
-    return tel.daily_cost_spikes(spark, daily_platform_cost(spark, data_dir), start_date, end_date)
+    records = tel.flatten_usage(raw(spark, data_dir, "platform_usage"), DEFAULT_AS_OF, start_date, end_date)
+    cost = tel.daily_platform_cost(records, raw(spark, data_dir, "list_prices"))
+    return tel.daily_cost_spikes(spark, cost, start_date, end_date)
 
 
 def operational_kpis(spark: SparkSession, data_dir: str, start_date: date = SPAN_START, end_date: date = SPAN_END,
                      as_of: datetime = DEFAULT_AS_OF,
                      billing_jobs: Sequence[str] = tel.BILLING_JOB_NAMES) -> DataFrame:
     """The operational KPI days (not written)."""
-    reliability = job_reliability(spark, data_dir, as_of, billing_jobs)
-    rate = reliability.where(F.col("is_billing_job")).agg(F.avg("success_rate_pct")).first()[0]
+    started = F.to_date("start_time").between(F.lit(start_date), F.lit(end_date))
     return tel.operational_kpis(
-        spark,
         daily_cost_spikes(spark, data_dir, start_date, end_date),
-        daily_job_status(spark, data_dir, "anomaly"),
-        daily_query_health(spark, data_dir),
-        rate,
+        tel.daily_job_status(runs(spark, data_dir).where(started), "anomaly"),
+        daily_query_health(spark, data_dir, start_date, end_date),
+        job_reliability(spark, data_dir, as_of, billing_jobs),
     )
 
 
@@ -157,14 +157,16 @@ def operational_kpi_build(spark: SparkSession, data_dir: str, start_date: date =
                           billing_jobs: Sequence[str] = tel.BILLING_JOB_NAMES,
                           store: TableStore | None = None) -> DataFrame:
     """Replace the operational KPI table for a day range."""
-    store = store or TableStore(spark, fresh_store_path(spark, "telemetry"))
+    store = store or default_store(spark, "telemetry")
     kpis = operational_kpis(spark, data_dir, start_date, end_date, as_of, billing_jobs)
     return store.write_snapshot("telemetry_operational_kpis", kpis)
 
 
 def recent_operational_kpis(spark: SparkSession, data_dir: str, days: int = 30,
                             as_of: date = SPAN_END) -> DataFrame:
-    return tel.recent_operational_kpis(operational_kpis(spark, data_dir), days, as_of)
+    """The last days of the operational KPIs; reads these and the week before, which their cost is measured against."""
+    start = max(SPAN_START, as_of - timedelta(days=days + 7))
+    return tel.recent_operational_kpis(operational_kpis(spark, data_dir, start), days, as_of)
 
 
 def platform_week_summary(spark: SparkSession, data_dir: str, as_of: date = SPAN_END) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import retrieval as rv
-from ratewise.session import checkpoint_root, fresh_store_path, prepare
-from ratewise.sources.store import TableStore
+from ratewise.session import checkpoint_root, prepare
+from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 
 INDEX_TABLE = "faq_index"
@@ -21,7 +21,7 @@ def faq_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def faq_index_sync(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bring the stored term index in line with the FAQ entries, re-encoding only added or
     changed entries; a sync that finds no change writes nothing.  Returns the index."""
-    store = store or TableStore(spark, fresh_store_path(spark, "faq"))
+    store = store or default_store(spark, "faq")
     schema = spark.createDataFrame([], INDEX_SCHEMA).schema
     previous = store.read_or_empty(INDEX_TABLE, schema)
     index, changes = rv.sync_index(previous, faq_entries(spark, data_dir))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.analytics import ranked_top
 from ratewise.plans.billing import raw_invoices
-from ratewise.session import fresh_store_path, prepare
-from ratewise.sources.store import TableStore
+from ratewise.session import prepare
+from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 from ratewise.streaming import running as rs
 
@@ -43,7 +43,7 @@ def running_charge_stream(spark: SparkSession, data_dir: str, store: TableStore
                           source_path: str | None = None) -> DataFrame:
     """Run the enrichment and running-estimate streams to the end of the available input
     (resuming from their checkpoints) and return the current estimate table."""
-    store = store or TableStore(spark, fresh_store_path(spark, "streaming"))
+    store = store or default_store(spark, "streaming")
     run_enrichment(spark, data_dir, store, source_path)
     query = rs.start_running_estimate(
         spark, store.path(ENRICHED_TABLE), store.path(RUNNING_TABLE), store.path("_checkpoints/running")
@@ -55,7 +55,7 @@ def running_charge_stream(spark: SparkSession, data_dir: str, store: TableStore
 def closed_month_usage(spark: SparkSession, data_dir: str, grace_seconds: int = rs.DEFAULT_GRACE_SECONDS,
                        store: TableStore | None = None, source_path: str | None = None) -> DataFrame:
     """Run the bounded-state monthly usage stream; returns the months closed so far."""
-    store = store or TableStore(spark, fresh_store_path(spark, "streaming"))
+    store = store or default_store(spark, "streaming")
     run_enrichment(spark, data_dir, store, source_path)
     query = rs.start_closed_months(
         spark, store.path(ENRICHED_TABLE), store.path(CLOSED_TABLE), store.path("_checkpoints/closed"), grace_seconds

@@ -87,14 +87,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def tables_root(spark: SparkSession) -> str:
-    """Where jobs write their tables: ``ratewise.tables.dir`` or a folder beside the checkpoints."""
-    configured = spark.conf.get(TABLES_DIR_CONF, None)
-    if configured:
-        return configured
-    return os.path.join(checkpoint_root(spark), "ratewise-tables")
-
-
 def fresh_store_path(spark: SparkSession, label: str) -> str:
-    """A new, empty table folder for one run of a job."""
-    return os.path.join(tables_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, empty table folder for one run of a job, beside the checkpoints."""
+    return os.path.join(checkpoint_root(spark), "ratewise-tables", f"{label}-{uuid.uuid4().hex[:12]}")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from ratewise.session import checkpoint_root
+from ratewise.session import TABLES_DIR_CONF, checkpoint_root, fresh_store_path
 
 VERSION_LOG = "_versions"
 
@@ -119,6 +119,14 @@ class TableStore:
         return fresh
 
 
+def default_store(spark: SparkSession, label: str) -> TableStore:
+    """The lasting store in the folder that ``ratewise.tables.dir`` names, which all jobs share.
+
+    Without that setting, a trial run gets an empty store of its own.
+    """
+    return TableStore(spark, spark.conf.get(TABLES_DIR_CONF, None) or fresh_store_path(spark, label))
+
+
 def ensure_columns(df: DataFrame, columns: Mapping[str, DataType | str]) -> DataFrame:
     """Add each missing column as a typed null; present columns are left as they are.
 
