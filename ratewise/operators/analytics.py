@@ -80,26 +80,20 @@ def top_spenders(invoice: DataFrame, measure: str = "total", from_month: str | N
     return top.select("rank", "customer_id", "amount", "invoice_count")
 
 
-def month_spine(months: DataFrame, month_col: str = "event_month") -> DataFrame:
-    """Every calendar month (``yyyy-MM``) from the first to the last month present."""
-    bounds = months.agg(
-        F.to_date(F.min(month_col), "yyyy-MM").alias("lo"), F.to_date(F.max(month_col), "yyyy-MM").alias("hi")
-    )
-    return bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("_m")
-    ).select(F.date_format("_m", "yyyy-MM").alias(month_col))
-
-
 def charge_trend(invoice: DataFrame, measure: str = "total") -> DataFrame:
     """Month-over-month change of a measure across all customers, gap months as 0."""
     monthly = invoice.groupBy("event_month").agg(
         F.sum(measure_column(measure)).alias("_amount"), F.count(F.lit(1)).alias("_count")
     )
-    spine = month_spine(monthly)
-    full = spine.join(monthly, "event_month", "left").select(
-        "event_month",
-        F.coalesce("_amount", F.lit(0)).cast(MONEY_TYPE).alias("amount"),
-        F.coalesce("_count", F.lit(0)).cast("bigint").alias("invoice_count"),
+    # Every month also stands for the gap up to the next one, so that invoices are rated once.
+    month = F.to_date("event_month", "yyyy-MM")
+    last = F.coalesce(F.add_months(F.lead(month).over(Window.orderBy("event_month")), -1), month)
+    filled = monthly.withColumn("_last", last).select(
+        "_amount", "_count", F.posexplode(F.sequence(month, "_last", F.expr("INTERVAL 1 MONTH"))).alias("_gap", "_month"))
+    full = filled.select(
+        F.date_format("_month", "yyyy-MM").alias("event_month"),
+        F.when(F.col("_gap") == 0, F.coalesce("_amount", F.lit(0))).otherwise(F.lit(0)).cast(MONEY_TYPE).alias("amount"),
+        F.when(F.col("_gap") == 0, F.col("_count")).otherwise(F.lit(0)).cast("bigint").alias("invoice_count"),
     )
     # One row per calendar month: the un-partitioned window sees a few dozen rows.
     prior = F.lag("amount").over(Window.orderBy("event_month"))

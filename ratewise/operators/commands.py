@@ -387,27 +387,24 @@ def dispute_history(disputes: DataFrame, customer: str) -> DataFrame:
     ).orderBy(F.col("created_at").desc(), F.col("dispute_id"))
 
 
-def _writes(audit: DataFrame, until: datetime, hours: int) -> DataFrame:
-    """One row per write of the ``hours`` up to ``until``, both ends included, with its final status.
-
-    Both audit rows of a write carry the same time.
-    """
-    end = F.lit(until).cast("timestamp")
-    start = end - F.make_dt_interval(hours=F.lit(int(hours)))
+def writes(audit: DataFrame) -> DataFrame:
+    """One row per write with its final status, null if it has none.  Both audit rows of a write carry the same time."""
     pending, final = F.col("phase_seq") == 1, F.col("phase_seq") == 2
-    begun = [F.min(F.when(pending, F.col(c))).alias(c)
-             for c in ("action_type", "target_record_id", "initiating_user", "executed_at")]
-    return (
-        audit.where((F.col("executed_at") >= start) & (F.col("executed_at") <= end))
-        .groupBy("operation_id")
-        .agg(*begun, F.min(F.when(final, F.col("result_status"))).alias("final_status"))
-    )
+    begun = [F.min(F.when(pending, F.col(c))).alias(c) for c in ("action_type", "target_record_id", "initiating_user")]
+    return audit.groupBy("operation_id", "executed_at").agg(
+        *begun, F.min(F.when(final, F.col("result_status"))).alias("final_status"))
+
+
+def _recent_writes(audit: DataFrame, hours: int, as_of: datetime) -> DataFrame:
+    """The writes of the ``hours`` up to ``as_of``, both ends included."""
+    end = F.lit(as_of).cast("timestamp")
+    return writes(audit).where(F.col("executed_at").between(end - F.make_dt_interval(hours=F.lit(int(hours))), end))
 
 
 def write_audit_recent(audit: DataFrame, hours: int, as_of: datetime, k: int = 100) -> DataFrame:
     """The newest ``k`` writes of the last ``hours`` with their final status."""
     return (
-        _writes(audit, as_of, hours)
+        _recent_writes(audit, hours, as_of)
         .select("operation_id", "action_type", "target_record_id", "initiating_user", "executed_at", "final_status")
         .orderBy(F.col("executed_at").desc(), F.col("operation_id"))
         .limit(k)
@@ -428,7 +425,7 @@ def dispute_backlog(disputes: DataFrame, as_of: datetime) -> DataFrame:
 
 def agent_activity(audit: DataFrame, as_of: datetime) -> DataFrame:
     """Writes of the 24 hours up to ``as_of`` per action type, with final outcomes."""
-    return _writes(audit, as_of, 24).groupBy("action_type").agg(
+    return _recent_writes(audit, 24, as_of).groupBy("action_type").agg(
         F.count(F.lit(1)).alias("operations"),
         F.count_if(F.col("final_status") == "SUCCESS").alias("succeeded"),
         F.count_if(F.col("final_status") == "FAILED").alias("failed"),

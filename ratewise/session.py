@@ -20,7 +20,8 @@ TABLES_DIR_CONF = "ratewise.tables.dir"
 
 # Settings for a large cluster: many initial shuffle partitions that adaptive execution
 # coalesces to about the advisory size, bigger scan splits, skew splitting on, and a
-# broadcast threshold that still keeps every broadcast side small.
+# broadcast threshold that still keeps every broadcast side small.  Stream state lives in
+# RocksDB, so that it may outgrow the memory of executors.
 CLUSTER_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.shuffle.partitions": "4000",
@@ -32,6 +33,9 @@ CLUSTER_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
