@@ -80,7 +80,7 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten documents most similar to every twentieth document, by BM25 over its most telling words."""
+    """The ten documents most similar to every twentieth document, by BM25 over all its words."""
     return search.similar_documents(_table(spark, data_dir, "documents"), "doc_id % 20 = 0")
 
 

@@ -179,6 +179,27 @@ def test_search_equals_full_scoring(spark, texts):
         assert found.get(row["query_id"], []) == [(i, -s) for s, i in sorted(scores)[:5]]
 
 
+def test_similar_documents_match_all_words(spark):
+    # Ten rare words lead to the first document; many more common ones make the second the best match.
+    rare, common = [f"rare{i}" for i in range(10)], [f"common{i}" for i in range(60)]
+    texts = [" ".join(rare + common), " ".join(rare), " ".join(common), *(" ".join(common[i:i + 12]) for i in range(0, 60, 12)),
+             *["other words"] * 40]
+    best = search.similar_documents(table(spark, texts), "doc_id = 0").orderBy("rank").collect()
+    assert [r["doc_id"] for r in best] == [2, 1, 3, 4, 5, 6, 7]
+
+
+def test_light_words_are_passed_over_without_loss():
+    rng = np.random.default_rng(9)
+    scores = np.where(rng.random((40, 500)) < np.linspace(0.01, 0.9, 40)[:, None], rng.random((40, 500)), 0.0)
+    scores *= np.linspace(9, 0.1, 40)[:, None]
+    terms, docs = np.nonzero(scores)
+    shard = search.Shard(np.arange(500), terms, docs, scores[terms, docs], 40)
+    full = scores.sum(axis=0)
+    order = [d for d in np.argsort(-full) if d != 7][:10]
+    for least in (0.0, full[order[-1]]):
+        assert [d for _, d in shard.best_documents(np.arange(40), 10, 7, least)] == order
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((1500, 32)).astype("float32")
