@@ -7,9 +7,10 @@ strings.  Beyond those, every unbroken run of 20 or more key characters is teste
 * A battery checks whether the run looks drawn at random from that alphabet: chi-squared
   uniformity of the characters, number of runs above and below the middle of the
   alphabet, and correlation between neighbours.  A run that fails is structured, not a key.
-* What passes is tested against ordinary writing, where letters repeat much more often.
-  Longer runs can show this more clearly, so the Benjamini-Hochberg procedure that limits
-  false discoveries within a text weighs each run by its length.
+* What passes is tested against a model of ordinary writing, paths and names: which letter follows
+  which, and how often case changes or digits stand among letters.  Longer runs can show a
+  difference more clearly, so the Benjamini-Hochberg procedure that limits false discoveries
+  among these runs of a text weighs each by its length.
 """
 
 from __future__ import annotations
@@ -45,8 +46,22 @@ ALPHABETS = (
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 )
 
-# The chance that two letters of European writing are equal, and that three are.
-PROSE_PAIR, PROSE_TRIPLE = 0.075, 0.0075
+# How rarely a letter (a to z) starts a word, then how rarely it follows each of a to z: a digit d stands for
+# a chance of about exp(-(d + 1) / 2).  Counted in English, French, German and Spanish words.
+LETTER_COSTS = (
+    "46554676498665468543777899", "77567978598452779443588889", "59782999659299589779599949",
+    "59894992395589399784799999", "47861997399797399656698989", "48646788599473778245788688",
+    "48875588299598289466599989", "47891985499585589636588998", "37891986598796499665887999",
+    "78574579899662379744979898", "19791999898999489989499999", "69870989599596779758795999",
+    "49872499499499589956699939", "36981999499869449968699999", "47633846698786489753788999",
+    "87658489698762869355387999", "29883598699499459474689969", "99999999999998999899999999",
+    "47781967598775489555788979", "68582984598788669852698979", "58883991399898589566698977",
+    "67782788699453659354989499", "29991999399989599999999999", "39985991399896599579999999",
+    "48384899499679647682979789", "67883896599665539633996999", "67792977588779788877189998",
+)
+# The chance that a lower-case letter, capital, digit or sign comes first, then after each of these.
+KIND_CHANCES = ((0.60, 0.20, 0.15, 0.05), (0.90, 0.03, 0.02, 0.05), (0.24, 0.70, 0.03, 0.03), (0.06, 0.03, 0.75, 0.16),
+                (0.65, 0.13, 0.17, 0.05))
 STRUCTURED_BELOW = 0.001
 FALSE_DISCOVERY_RATE = 0.01
 
@@ -88,26 +103,50 @@ def randomness(run: str) -> float:
     return min(1.0, 3 * min(uniform, alternating, correlated))
 
 
-def prose_p_value(run: str) -> float:
-    """The chance that ordinary writing of this length repeats its characters as seldom as ``run``."""
-    folded, n = run.lower(), len(run)
-    equal = sum(c * (c - 1) // 2 for c in map(folded.count, set(folded)))
-    pairs, triples = n * (n - 1) / 2, n * (n - 1) * (n - 2) / 6
-    variance = pairs * PROSE_PAIR * (1 - PROSE_PAIR) + 6 * triples * (PROSE_TRIPLE - PROSE_PAIR**2)
-    return _upper_tail((pairs * PROSE_PAIR - equal) / math.sqrt(variance))
+def _writing_costs() -> dict[str, float]:
+    """The negative log chance of every key character after each other one, and of a first one."""
+    letters, signs = string.ascii_lowercase, "+/_-"
+    chances = [[math.exp(-(int(d) + 1) / 2) for d in row] for row in LETTER_COSTS]
+    follows = {before: dict(zip(letters, (c / sum(row) for c in row))) for before, row in zip(" " + letters, chances)}
+    kinds = (letters, letters.upper(), string.digits, signs)
+    costs = {}
+    for before, row in zip(("", *kinds), KIND_CHANCES):
+        for a in before or [""]:
+            for kind, chance in zip(kinds, row):
+                for b in kind:
+                    within = follows[a.lower() if a.isalpha() else " "][b.lower()] if b.isalpha() else 1 / len(kind)
+                    costs[a + b] = -math.log(chance * within)
+    return costs
+
+
+WRITING_COSTS = _writing_costs()
+
+
+def writing_p_value(run: str) -> float:
+    """A bound on the chance that ordinary writing looks as much like random draws as ``run``.
+
+    It is the likelihood of ``run`` as writing over that as random draws from its encoding.  By Markov's
+    inequality, writing gets a ratio of at most p with a chance of at most p.  Digits alone are a number.
+    """
+    alphabet = next((a for a in ALPHABETS if not set(run) - set(a)), None)
+    if alphabet is None or run.isdigit():
+        return 1.0
+    cost = WRITING_COSTS[run[0]] + sum(WRITING_COSTS[a + b] for a, b in zip(run, run[1:]))
+    return math.exp(min(0.0, len(run) * math.log(len(alphabet)) - cost))
 
 
 def random_runs(runs: list[str]) -> list[bool]:
     """Which of a text's key-like runs are random strings, at a false discovery rate of 1%."""
-    if not runs:
-        return []
-    mean = sum(map(len, runs)) / len(runs)
-    weighed = [prose_p_value(r) * mean / len(r) if randomness(r) >= STRUCTURED_BELOW else 1.0 for r in runs]
-    limit = 0.0
-    for rank, p in enumerate(sorted(weighed), 1):
-        if p <= FALSE_DISCOVERY_RATE * rank / len(runs):
+    tested = [r for r in runs if randomness(r) >= STRUCTURED_BELOW]
+    if not tested:
+        return [False] * len(runs)
+    mean = sum(map(len, tested)) / len(tested)
+    weighed = {r: writing_p_value(r) * mean / len(r) for r in tested}
+    limit = -1.0
+    for rank, p in enumerate(sorted(weighed[r] for r in tested), 1):
+        if p <= FALSE_DISCOVERY_RATE * rank / len(tested):
             limit = p
-    return [0 < p <= limit for p in weighed]
+    return [weighed.get(r, 1.0) <= limit for r in runs]
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:

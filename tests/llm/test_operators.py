@@ -112,6 +112,22 @@ def test_known_secrets_and_random_strings():
         assert not secret_scan.random_runs([ordinary])[0]
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, string.digits + string.ascii_lowercase])
+@pytest.mark.parametrize("size", [20, 24, 32, 40])
+def test_random_keys_are_found_among_many_other_runs(alphabet, size):
+    rng = random.Random(size)
+    parts = ["documents", "Reports", "2026", "customerAccount", "billing_history", "index", "Library", "summary-table", "v2"]
+    found = 0
+    for _ in range(100):
+        # Keys and paths are made up for the test.
+        key = "".join(rng.choices(alphabet, k=size))
+        paths = ["/".join(rng.sample(parts, 4)) for _ in range(20)]
+        flags = secret_scan.random_runs([*paths, key])
+        assert not any(flags[:-1])
+        found += flags[-1]
+    assert found >= 95
+
+
 def test_token_files_round_trip(spark, texts, scratch):
     name = token_files.default_tokenizer_file("word_bpe_49k.json")
     odd = ["It's, U.S. <|endoftext|> a.b,, 12.5 naïve—yes.", "DON'T\x0bstop. Now,", "é, x̂. ́a", "a<b A<B."]
