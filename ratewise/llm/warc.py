@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 VERSION = "WARC/1.1"
 DERIVED = "record_id string, refers_to string, type string, target_uri string, date string, digest string, record binary"
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)", re.IGNORECASE | re.DOTALL)
+# A head needs no end tag, so what it may hold is hidden one by one; other text belongs to the body.
+HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|$)", re.IGNORECASE | re.DOTALL)
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.IGNORECASE | re.DOTALL)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|main|pre|blockquote)\b[^>]*>",
                    re.IGNORECASE)

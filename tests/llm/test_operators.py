@@ -287,3 +287,9 @@ def test_warc_derivatives(spark):
         assert headers["warc-source-payload-digest"] == warc.digest(page)
     assert warc.read_record(bytes(rows["conversion"]["record"]))[1].decode() == "One\ntwo\n3 < 4"
     assert b"title: A & B\r\n" in bytes(rows["metadata"]["record"])
+
+
+def test_pages_with_an_unclosed_head_keep_their_text():
+    assert warc.plain_text("<html><head><title>A</title><body><p>Hello there</p>") == "Hello there"
+    assert warc.plain_text("<head><meta charset=utf-8><title>A</title><style>p {}</style><p>Hello<p>there") == "Hello\nthere"
+    assert warc.plain_text("<head><title>A</title><script>1</script></head><h1>Hello</h1>") == "Hello"
