@@ -4,6 +4,11 @@ Each HTTP response record leads to two new ones.  The metadata record tells wher
 from and what it is; the conversion record holds its plain text.  Both refer to the response
 by its record id, keep its target address and date, and carry digests of their own content, so the
 chain from text to archived bytes can be followed and checked.
+
+Bodies are archived as they were sent.  Their text is read after undoing the transfer and content
+encodings that the HTTP headers name: chunked, gzip, deflate, br and zstd.  Of a damaged body the part before
+the damage counts.  A body that was stored decoded under its old headers is taken as it is.  One that can't
+be read, or has another encoding, leads to metadata only.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +38,10 @@ LANGUAGE = re.compile(r"<html[^>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", re.IGNORECAS
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9_-]+)", re.IGNORECASE)
 
 
+CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+BINARY = re.compile(rb"[\x00-\x08\x0E-\x1A\x1C-\x1F]")
+
+
 def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -59,6 +69,71 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes] | None:
     return headers, rest[:int(length)]
 
 
+def _without_chunks(body: bytes) -> bytes | None:
+    """The joined chunks of ``body``; None if it doesn't start with one."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        end = size.end() + int(size[1], 16)
+        if not parts and end < len(body) and int(size[1], 16) and body[end:end + 2] not in (b"\r\n", b"\r"):
+            return None
+        parts.append(body[size.end():end])
+        at = end + 2
+        if not parts[-1]:
+            break
+    return b"".join(parts) if parts else None
+
+
+def _inflated(body: bytes, window: int) -> bytes | None:
+    """What zlib reads up to the end or the first damage, of all members; None if that is nothing."""
+    parts, started = [], False
+    while body:
+        reader = zlib.decompressobj(window)
+        try:
+            for start in range(0, len(body), 1024):
+                parts.append(reader.decompress(body[start:start + 1024]))
+                if reader.eof:
+                    started, body = True, reader.unused_data + body[start + 1024:]
+                    break
+            else:
+                break
+        except zlib.error:
+            break
+    return b"".join(parts) if started or any(parts) else None
+
+
+def _decompressed(body: bytes, codec: str) -> bytes | None:
+    parts = []
+    try:
+        with pa.input_stream(pa.py_buffer(body), compression=codec, buffer_size=0) as stream:
+            while part := stream.read(1024):
+                parts.append(part)
+    except OSError:
+        return b"".join(parts) or None
+    return b"".join(parts)
+
+
+DECODERS = {
+    "chunked": _without_chunks,
+    "gzip": lambda body: _inflated(body, 31), "x-gzip": lambda body: _inflated(body, 31),
+    # Some servers send deflate without the zlib header that it should have.
+    "deflate": lambda body: _inflated(body, 15) or _inflated(body, -15),
+    "br": lambda body: _decompressed(body, "brotli"), "zstd": lambda body: _decompressed(body, "zstd"),
+}
+
+
+def decoded_body(body: bytes, http: dict[str, str]) -> bytes | None:
+    """``body`` without the encodings that the headers name, the last applied first; None if it can't be read."""
+    named = f"{http.get('content-encoding', '')},{http.get('transfer-encoding', '')}".lower().split(",")
+    for name in reversed([n.strip() for n in named if n.strip() not in ("", "identity")]):
+        if not body:
+            break
+        decoded = DECODERS[name](body) if name in DECODERS else None
+        if decoded is None and name != "chunked" and BINARY.search(body[:1024]):
+            return None
+        body = body if decoded is None else decoded
+    return body
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block of it."""
     text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page))))
@@ -66,7 +141,7 @@ def plain_text(page: str) -> str:
 
 
 def derive(record: bytes | None) -> list[dict]:
-    """The metadata and conversion records of one response record, the latter only for HTML and text."""
+    """The metadata and conversion records of one response record, the latter only for readable HTML and text."""
     read = read_record(record or b"")
     if not read or read[0].get("warc-type") != "response" or not read[0].get("warc-record-id"):
         return []
@@ -74,11 +149,13 @@ def derive(record: bytes | None) -> list[dict]:
     head, _, body = block.partition(b"\r\n\r\n")
     status, http = _headers(head)
     media = http.get("content-type", "").partition(";")[0].strip().lower()
-    charset = CHARSET.search(http.get("content-type", "")) or CHARSET.search(body[:2048].decode("latin-1"))
+    decoded = decoded_body(body, http)
+    content = decoded or b""
+    charset = CHARSET.search(http.get("content-type", "")) or CHARSET.search(content[:2048].decode("latin-1"))
     try:
-        page = body.decode(charset.group(1) if charset else "utf-8", "replace")
+        page = content.decode(charset.group(1) if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     is_page = media in ("text/html", "application/xhtml+xml", "")
     title, language = (TITLE.search(page), LANGUAGE.search(page)) if is_page else (None, None)
     payload = source.get("warc-payload-digest") or digest(body)
@@ -90,7 +167,7 @@ def derive(record: bytes | None) -> list[dict]:
         "language": language.group(1) if language else http.get("content-language", ""),
     }
     blocks = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v).encode())]
-    if is_page or media.startswith("text/"):
+    if decoded is not None and (is_page or media.startswith("text/")):
         blocks.append(("conversion", "text/plain; charset=utf-8", (plain_text(page) if is_page else page).encode()))
     rows = []
     for kind, content_type, content in blocks:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import random
@@ -9,6 +10,7 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -293,3 +295,36 @@ def test_pages_with_an_unclosed_head_keep_their_text():
     assert warc.plain_text("<html><head><title>A</title><body><p>Hello there</p>") == "Hello there"
     assert warc.plain_text("<head><meta charset=utf-8><title>A</title><style>p {}</style><p>Hello<p>there") == "Hello\nthere"
     assert warc.plain_text("<head><title>A</title><script>1</script></head><h1>Hello</h1>") == "Hello"
+
+
+def test_encoded_bodies_are_read():
+    page = b"<html lang=en><title>A</title><p>" + b" ".join(b"word%d" % i for i in range(3000))
+    text = warc.plain_text(page.decode())
+
+    def chunked(body):
+        return b"".join(b"%x\r\n%s\r\n" % (len(body[i:i + 999]), body[i:i + 999]) for i in range(0, len(body), 999)) + b"0\r\n\r\n"
+
+    def derived(body, headers):
+        http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + headers + b"\r\n\r\n" + body
+        rows = {r["type"]: warc.read_record(r["record"]) for r in warc.derive(
+            warc.write_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:uuid:made-up>"}, http))}
+        assert rows["metadata"][0]["warc-source-payload-digest"] == warc.digest(body)
+        return rows["conversion"][1].decode() if "conversion" in rows else None
+
+    raw = zlib.compressobj(wbits=-15)
+    packed = {b"gzip": gzip.compress(page), b"deflate": zlib.compress(page), b"Deflate": raw.compress(page) + raw.flush()}
+    for name, codec in ((b"br", "brotli"), (b"zstd", "zstd")):
+        sink = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(sink, codec) as stream:
+            stream.write(page)
+        packed[name] = sink.getvalue().to_pybytes()
+    assert derived(chunked(page), b"Transfer-Encoding: chunked") == text
+    for name, body in packed.items():
+        assert derived(body, b"Content-Encoding: " + name) == text
+        assert derived(chunked(body), b"Transfer-Encoding: chunked\r\nContent-Encoding: " + name) == text
+        assert derived(page, b"Transfer-Encoding: chunked\r\nContent-Encoding: " + name) == text  # stored decoded
+    # Damaged on purpose: cut short, and unreadable from the start.
+    part = derived(packed[b"gzip"][:4000], b"Content-Encoding: gzip")
+    assert len(part) > 1000 and text.startswith(part)
+    assert derived(b"\x00\x01" * 50, b"Content-Encoding: gzip") is None
+    assert derived(packed[b"gzip"], b"Content-Encoding: unheard-of") is None
