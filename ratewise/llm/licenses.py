@@ -1,10 +1,10 @@
 """Licence notices in texts, found through a positional index of rare words.
 
 The index holds short notices of common licences, word by word with positions.  The
-document frequency of every indexed word is counted over the whole corpus, and each
-notice is looked up by its rarest words.  Words of a text that point to the same start of a
-notice support each other; a notice is reported where enough of its rare words agree and
-its key phrase stands in full at the place they agree on.
+document frequency of every indexed word is counted over the whole corpus.  A text is looked up by
+the rarest of the licence words that it holds: a notice can only be in it if the rarest word of the
+notice's key phrase is.  The postings of all its licence words are then intersected by position, and
+a notice is reported where its key phrase stands in full, however the rest is worded.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain",
      "free and unencumbered software"),
 ]
-RARE_WORDS = 4
 
 
 def _constant_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
@@ -61,16 +60,15 @@ def notice_postings(spark: SparkSession) -> DataFrame:
     return _constant_table(spark, rows, "notice, label, word, at, in_phrase")
 
 
-def rarest_words(texts: DataFrame, postings: DataFrame) -> dict[int, list[str]]:
-    """The ``RARE_WORDS`` words of each notice that the fewest of ``texts(words)`` hold.
+def rarest_words(texts: DataFrame) -> list[str]:
+    """The word of each key phrase that the fewest of ``texts(words)`` hold.
 
-    What returns to the driver is one number for each word of the notices.
+    What returns to the driver is one number for each word of the phrases.
     """
-    vocabulary = sorted({word for _, notice, _ in NOTICES for word in notice.split()})
+    vocabulary = sorted({word for _, _, phrase in NOTICES for word in phrase.split()})
     known = F.array(*map(F.lit, vocabulary))
     counts = dict(texts.select(F.explode(F.array_intersect("words", known)).alias("word")).groupBy("word").count().collect())
-    return {number: sorted(set(notice.split()), key=lambda w: (counts.get(w, 0), w))[:RARE_WORDS]
-            for number, (_, notice, _) in enumerate(NOTICES)}
+    return sorted({min(phrase.split(), key=lambda w: (counts.get(w, 0), w)) for _, _, phrase in NOTICES})
 
 
 def places(words: Column, phrase: str) -> Column:
@@ -97,27 +95,25 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns ``doc_id, n_words``, ``found`` (an array of ``start, label`` for each place of a known
     phrase), ``notices`` (the distinct labels that the index finds) and ``score``: 1 with a known
-    phrase, else the largest share of a found notice's rare words.  Null and empty texts have no
+    phrase, else the largest share of a found notice's words that stand in their place.  Null and empty texts have no
     words.  Rows repeated under one id share the notices of all.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"),
                         split_words(F.lower(F.col(text_col)), NOT_IN_WORDS).alias("words"))
-    postings = notice_postings(spark)
-    rare = rarest_words(texts, postings)
-    keys = _constant_table(spark, [(n, w) for n, words in rare.items() for w in words], "notice, word")
-    index = (postings.join(keys.withColumn("rare", F.lit(True)), ["notice", "word"], "left")
-             .withColumn("rare", F.coalesce("rare", F.lit(False))))
-    needed = index.groupBy("notice").agg(F.count_if("rare").alias("n_rare"), F.count_if("in_phrase").alias("n_phrase"))
-
-    lookup = F.array(*map(F.lit, sorted({w for words in rare.values() for w in words})))
-    hits = (texts.where(F.arrays_overlap("words", lookup)).select("doc_id", F.posexplode("words").alias("pos", "word"))
+    index = notice_postings(spark)
+    needed = index.groupBy("notice").agg(F.count("*").alias("n_notice"), F.count_if("in_phrase").alias("n_phrase"))
+
+    lookup = F.array(*map(F.lit, rarest_words(texts)))
+    hits = (texts.where(F.arrays_overlap("words", lookup))
+            .select("doc_id", F.monotonically_increasing_id().alias("row"), "words")
+            .select("doc_id", "row", F.posexplode("words").alias("pos", "word"))
             .join(F.broadcast(index), "word")
-            .groupBy("doc_id", "notice", "label", (F.col("pos") - F.col("at")).alias("start"))
-            .agg(F.count_if("rare").alias("rare"), F.count_if("in_phrase").alias("phrase"))
-            .join(F.broadcast(needed), "notice").where("phrase = n_phrase and 2 * rare >= n_rare"))
+            .groupBy("doc_id", "row", "notice", "label", (F.col("pos") - F.col("at")).alias("start"))
+            .agg(F.count("*").alias("agree"), F.count_if("in_phrase").alias("phrase"))
+            .join(F.broadcast(needed), "notice").where("phrase = n_phrase"))
     notices = hits.groupBy("doc_id").agg(F.array_sort(F.collect_set("label")).alias("notices"),
-                                         F.max(F.col("rare") / F.col("n_rare")).alias("share"))
+                                         F.max(F.col("agree") / F.col("n_notice")).alias("share"))
 
     found = F.concat(*(labelled_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()))
     scanned = texts.select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("found"))

@@ -272,6 +272,14 @@ def test_licenses(spark):
     assert all(rows[i]["notices"] == [] and rows[i]["score"] == 0 for i in (2, 3, 4, 6))
 
 
+def test_license_phrases_count_whatever_stands_around_them(spark):
+    texts = ["Licensed under the GNU Lesser General Public License", "Mozilla Public License applies", "GNU public license",
+             "see the BSD text: redistribution and use in source and binary forms is fine", "the under and licensed in"]
+    docs = table(spark, texts)
+    rows = {r["doc_id"]: r["notices"] for r in licenses.scan_licenses(docs.union(docs.where("doc_id = 1"))).collect()}
+    assert rows == {0: ["lgpl"], 1: ["mpl"], 2: [], 3: ["bsd"], 4: []}
+
+
 def test_warc_derivatives(spark):
     page = "<html lang=en><head><title>A &amp; B</title></head><body><p>One<br>two</p><script>no</script>3 < 4</body></html>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + page
