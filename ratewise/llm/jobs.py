@@ -75,8 +75,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document, or its pieces, in training sequences of 2,048 words."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"))
+    """The place of every document, or its pieces, in training sequences of 2,048 words, near copies apart."""
+    docs = _table(spark, data_dir, "documents")
+    # In lower case, so that copies that differ in the case of any letter are in one group.
+    groups = near_duplicates.near_duplicate_groups(docs.withColumn("text", F.lower("text")))
+    return packing.pack_documents(docs, groups=groups.select("doc_id", F.col("component_id").alias("cluster")).distinct())
 
 
 def similar_document_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,17 +84,22 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                   capacity: int = SEQUENCE_WORDS) -> DataFrame:
+                   capacity: int = SEQUENCE_WORDS, groups: DataFrame | None = None) -> DataFrame:
     """``doc_id, piece, start, size, sequence``: which words of which document fill which sequence.
 
-    Sizes count words; ``start`` is the first word of the piece.  Texts that are equal but for
-    case and white space at their ends are duplicates.  Null and empty texts have nothing to place.
+    Sizes count words; ``start`` is the first word of the piece.  Documents with the same ``cluster`` in
+    ``groups(doc_id, cluster)``, one row an id, are duplicates.  For documents that it doesn't list, texts are
+    that are equal but for case and white space at their ends.  Null and empty texts have nothing to place.
     Repeated rows are placed one by one, in different sequences.
     """
     text = F.col(text_col)
-    sized = checkpointed(docs.select(
+    sized = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-        word_count(text).alias("words"), F.xxhash64(F.lower(F.trim(text))).alias("cluster")).where("words > 0"))
+        word_count(text).alias("words"), F.xxhash64(F.lower(F.trim(text))).alias("cluster")).where("words > 0")
+    if groups is not None:
+        groups = groups.select("doc_id", F.col("cluster").alias("group"))
+        sized = sized.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("group", "cluster")).drop("group")
+    sized = checkpointed(sized)
     pieces = F.ceil(F.col("words") / capacity)
     shards = (sized.agg(F.coalesce(F.sum(pieces), F.lit(0))).first()[0] // SHARD_PIECES) + 1
     cut = (sized.select("*", F.explode(F.sequence(F.lit(0), (pieces - 1).cast("int"))).alias("piece"))
@@ -104,9 +109,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "source", "size"]).reset_index(drop=True)
-        # The pieces of one text don't repeat each other; the same piece of two copies does.
-        clusters = list(zip(rows["cluster"], rows["piece"]))
-        bins = best_fit(rows["size"].tolist(), rows["source"].tolist(), clusters, capacity)
+        # Any piece may repeat words of a near copy's other pieces.  Pieces of one text never meet: all but the last fill a bin.
+        bins = best_fit(rows["size"].tolist(), rows["source"].tolist(), rows["cluster"].tolist(), capacity)
         rows["sequence"] = pd.Series(bins, dtype="int64") + (int(rows["shard"].iloc[0]) << 32)
         return rows[["doc_id", "piece", "start", "size", "sequence"]]
 

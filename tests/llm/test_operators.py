@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratewise.llm import (
+    jobs,
     licenses,
     mixing,
     near_duplicates,
@@ -169,6 +170,16 @@ def test_packing_is_complete_and_free_of_conflicts(spark, texts):
     assert not copies.duplicated(["sequence", "text"]).any()
 
 
+def test_near_copies_are_packed_apart(spark, words, scratch):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(12)]
+    texts += [t + " changed" for t in texts]
+    table(spark, texts, [f"s{i % 4}" for i in range(24)]).write.parquet(f"{scratch}/documents.parquet")
+    rows = jobs.packing_report(spark, scratch).toPandas()
+    assert sorted(rows["doc_id"]) == list(range(24)) and rows["sequence"].nunique() < 24
+    assert not rows.assign(text=rows["doc_id"] % 12).duplicated(["sequence", "text"]).any()
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     # The first two bins keep 3 and 4 words free; the copy can't join its twin in the tighter one.
     assert packing.best_fit([7, 6, 3], ["a", "b", "c"], ["x", None, "x"], 10) == [0, 1, 1]
