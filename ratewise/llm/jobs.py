@@ -12,6 +12,7 @@ from ratewise.llm import (
     neighbours,
     packing,
     quality,
+    repeats,
     search,
     secret_scan,
     token_files,
@@ -90,3 +91,16 @@ def similar_document_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty vectors nearest to every twentieth vector."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what remains."""
+    docs = _table(spark, data_dir, "documents")
+    cut = repeats.without_repeats(docs).select(
+        F.col("id").alias("doc_id"), F.sha2("kept", 256).alias("cut_sha256"), F.size("spans").alias("n_spans"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"))
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
