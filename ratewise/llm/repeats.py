@@ -263,9 +263,9 @@ def _spans(texts: DataFrame) -> DataFrame:
     anchors = texts.mapInArrow(_anchors, ANCHORS)
     again = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
     run = F.struct("start", "windows", "anchor", (F.col("times") > FREQUENT).alias("often"))
-    runs = checkpointed(anchors.join(again, "anchor").groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs")))
+    runs = anchors.join(again, "anchor").groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
     # In order, so that a task that runs again keeps the same first copies.
-    pieces = (rows_with_ids(texts, runs.select("id"), "id").join(runs, "id").sortWithinPartitions("id")
+    pieces = (texts.join(runs, "id").sortWithinPartitions("id")
               .select("id", F.col("text").cast("binary"), "runs").mapInArrow(_pieces, PIECES))
     found = (pieces.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_in_whole_groups(_repeated, CHUNK_BYTES), SPANS))
