@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import anomalies as an
 from ratewise.operators import commands as cmd
 from ratewise.operators import quality
-from ratewise.plans.billing import invoice_run
+from ratewise.plans.billing import BILLING_INPUTS, invoice_run
 from ratewise.plans.monitoring import (
     ANOMALY_TABLE,
     DEFAULT_AS_OF,
@@ -18,6 +18,7 @@ from ratewise.plans.monitoring import (
     detected_anomalies,
 )
 from ratewise.session import checkpoint_root, prepare
+from ratewise.sources.served import served
 from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 
@@ -79,6 +80,15 @@ def write_audit_trail(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     return cmd.audit_trail(decisions(spark, data_dir).checkpoint(), detected_anomalies(spark, data_dir, as_of))
 
 
+def _audit_of_last(spark: SparkSession, data_dir: str, hours: int, as_of: datetime, store: TableStore | None) -> DataFrame:
+    """The audit trail, at least that of the last ``hours``; which writes succeeded doesn't depend on ``as_of``."""
+    end = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+    high = round(end.timestamp() * 1_000_000)
+    return served(spark, data_dir, "served_write_audit", [*BILLING_INPUTS, "agent_actions"],
+                  lambda: write_audit_trail(spark, data_dir, as_of), store, "unix_micros(executed_at)",
+                  high - hours * 3_600_000_000, high)
+
+
 def overdue_disputes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 5) -> DataFrame:
     return cmd.overdue_disputes(disputes(spark, data_dir), as_of, days)
 
@@ -107,16 +117,19 @@ def dispute_history(spark: SparkSession, data_dir: str, customer: str) -> DataFr
 
 
 def write_audit_recent(spark: SparkSession, data_dir: str, hours: int = 24, as_of: datetime = DEFAULT_AS_OF,
-                       k: int = 100) -> DataFrame:
-    return cmd.write_audit_recent(write_audit_trail(spark, data_dir, as_of), hours, as_of, k)
+                       k: int = 100, store: TableStore | None = None) -> DataFrame:
+    """The newest writes of the last hours, from the served audit trail if there is a store."""
+    return cmd.write_audit_recent(_audit_of_last(spark, data_dir, hours, as_of, store), hours, as_of, k)
 
 
 def dispute_backlog(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return cmd.dispute_backlog(disputes(spark, data_dir), as_of)
 
 
-def agent_activity(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return cmd.agent_activity(write_audit_trail(spark, data_dir, as_of), as_of)
+def agent_activity(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                   store: TableStore | None = None) -> DataFrame:
+    """Writes of the last day by type and outcome, from the served audit trail if there is a store."""
+    return cmd.agent_activity(_audit_of_last(spark, data_dir, 24, as_of, store), as_of)
 
 
 def anomaly_exposure(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.ids import parse_whole_id_literal
 from ratewise.functions.metering import EVENT_COLUMNS, event_month
 from ratewise.operators import analytics, canonical, lookups, rating
 from ratewise.session import checkpoint_root, prepare
+from ratewise.sources.served import served_for_customer
 from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 
@@ -21,6 +23,7 @@ INVOICE_TABLE = "invoice"
 BILLABLE_TABLE = "billable_events"
 SUMMARY_TABLE = "billing_summary"
 CUSTOMER_MONTH = ["customer_id", "event_month"]
+BILLING_INPUTS = ["subscribers", "rate_plans", "usage_events"]
 
 
 def raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +168,15 @@ def plan_recommendation(spark: SparkSession, data_dir: str, as_of_month: str = "
     )
 
 
-def customer_billing_history(spark: SparkSession, data_dir: str, customer: str) -> DataFrame:
-    return lookups.customer_billing_history(raw_invoices(spark, data_dir), customer)
+def served_invoices(spark: SparkSession, data_dir: str, customer: str | None = None,
+                    store: TableStore | None = None) -> DataFrame:
+    """Invoices for lookups, at least those of ``customer``; a store keeps them until usage changes."""
+    return served_for_customer(spark, data_dir, "served_invoices", BILLING_INPUTS, lambda: raw_invoices(spark, data_dir),
+                               parse_whole_id_literal(customer), store)
+
+
+def customer_billing_history(spark: SparkSession, data_dir: str, customer: str, store: TableStore | None = None) -> DataFrame:
+    return lookups.customer_billing_history(served_invoices(spark, data_dir, customer, store), customer)
 
 
 def recent_device_events(spark: SparkSession, data_dir: str, device_id: int, k: int = 100) -> DataFrame:

@@ -7,16 +7,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.ids import parse_whole_id_literal
 from ratewise.operators import finance as fin
 from ratewise.operators import quality
 from ratewise.operators.lookups import id_filter
-from ratewise.plans.billing import raw_invoices
+from ratewise.plans.billing import BILLING_INPUTS, raw_invoices
 from ratewise.session import checkpoint_root, prepare
+from ratewise.sources.served import served, served_for_customer
 from ratewise.sources.store import TableStore, default_store, table_changes
 from ratewise.sources.tables import read_table
 
 DEFAULT_AS_OF = datetime(2027, 1, 1)
 MAX_FANOUT = 1.05
+ATTRIBUTION_INPUTS = [*BILLING_INPUTS, "erp_accounts", "erp_orders"]
 
 
 def customer_account_dims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +78,23 @@ def customer_erp_profile(spark: SparkSession, data_dir: str, customer: str) -> D
     )
 
 
-def revenue_attribution_lookup(spark: SparkSession, data_dir: str, customer: str, month: str = "") -> DataFrame:
-    rows = attribution(spark, data_dir).where(id_filter("customer_id", customer) if customer else F.lit(False))
+def served_attribution(spark: SparkSession, data_dir: str, customer: str | None = None,
+                       store: TableStore | None = None) -> DataFrame:
+    """Revenue attribution for lookups, at least that of ``customer``; a store keeps it until its inputs change."""
+    return served_for_customer(spark, data_dir, "served_attribution", ATTRIBUTION_INPUTS,
+                               lambda: attribution(spark, data_dir), parse_whole_id_literal(customer), store)
+
+
+def served_finance_summary(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The finance summary for lookups; a store keeps it until its inputs change."""
+    return served(spark, data_dir, "served_finance_summary", [*ATTRIBUTION_INPUTS, "procurement_costs"],
+                  lambda: finance_operations_summary(spark, data_dir), store)
+
+
+def revenue_attribution_lookup(spark: SparkSession, data_dir: str, customer: str, month: str = "",
+                               store: TableStore | None = None) -> DataFrame:
+    attributed = served_attribution(spark, data_dir, customer, store)
+    rows = attributed.where(id_filter("customer_id", customer) if customer else F.lit(False))
     if month:
         rows = rows.where(F.col("event_month") == F.lit(month))
     return rows.select(
@@ -86,8 +104,8 @@ def revenue_attribution_lookup(spark: SparkSession, data_dir: str, customer: str
 
 
 def finance_summary_recent(spark: SparkSession, data_dir: str, months: int = 12,
-                           as_of: date | datetime = DEFAULT_AS_OF) -> DataFrame:
-    return fin.finance_summary_recent(finance_operations_summary(spark, data_dir), months, as_of)
+                           as_of: date | datetime = DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    return fin.finance_summary_recent(served_finance_summary(spark, data_dir, store), months, as_of)
 
 
 def revenue_variance(spark: SparkSession, data_dir: str, by: str = "month") -> DataFrame:

@@ -11,8 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from ratewise.functions.ids import parse_whole_id_literal
 from ratewise.operators import anomalies as an
-from ratewise.plans.billing import raw_invoices
+from ratewise.plans.billing import BILLING_INPUTS, raw_invoices
+from ratewise.sources.served import served_for_customer
 from ratewise.sources.store import TableStore, default_store
 
 ANOMALY_TABLE = "billing_anomalies"
@@ -88,9 +90,17 @@ def recent_alert_counts(spark: SparkSession, data_dir: str, as_of: datetime = DE
     return an.recent_alert_counts(alert_log(store), as_of)
 
 
+def served_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, customer: str | None = None,
+                     store: TableStore | None = None) -> DataFrame:
+    """Anomalies for lookups, at least those of ``customer``; a store keeps them until usage changes."""
+    return served_for_customer(spark, data_dir, "served_anomalies", BILLING_INPUTS,
+                               lambda: detected_anomalies(spark, data_dir, as_of), parse_whole_id_literal(customer),
+                               store, str(as_of))
+
+
 def top_anomalies_lookup(spark: SparkSession, data_dir: str, customer: str = "", k: int = 50,
-                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return an.top_anomalies(detected_anomalies(spark, data_dir, as_of), customer, k)
+                         as_of: datetime = DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    return an.top_anomalies(served_anomalies(spark, data_dir, as_of, customer, store), customer, k)
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str, by: str = "type", as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -96,20 +96,20 @@ FUNCTIONS = {
 def register_lookup_functions(spark: SparkSession, data_dir: str, as_of: datetime = monitoring.DEFAULT_AS_OF) -> list[str]:
     """Publish the billing views of ``data_dir`` as of a time and define the lookup table functions."""
     subscribers = read_table(spark, data_dir, "subscribers")
-    detected = monitoring.detected_anomalies(spark, data_dir, as_of)
+    detected = monitoring.served_anomalies(spark, data_dir, as_of)
     alerts = monitoring.alert_log(default_store(spark, "monitoring"))
     views = {
         "rw_subscribers": subscribers,
         "rw_billable_events": billing.billable(spark, data_dir),
         "rw_rate_card": lookups.rate_card(read_table(spark, data_dir, "rate_plans")),
-        "rw_invoice": billing.raw_invoices(spark, data_dir),
+        "rw_invoice": billing.served_invoices(spark, data_dir),
         "rw_anomalies": detected,
         "rw_monitoring_summary": anomalies.monitoring_summary(detected, alerts),
         "rw_disputes": agent.disputes(spark, data_dir),
         "rw_writes": cmd.writes(cmd.audit_trail(agent.decisions(spark, data_dir), detected)),
         "rw_account_dims": finance.customer_account_dims(spark, data_dir),
-        "rw_revenue_attribution": finance.attribution(spark, data_dir),
-        "rw_finance_summary": finance.finance_operations_summary(spark, data_dir),
+        "rw_revenue_attribution": finance.served_attribution(spark, data_dir),
+        "rw_finance_summary": finance.served_finance_summary(spark, data_dir),
         "rw_operational_kpis": platform.operational_kpis(spark, data_dir, as_of=as_of),
         "rw_job_reliability": platform.job_reliability(spark, data_dir, as_of),
         "rw_customer_profile": canonical.governed_view(canonical.canonical_customer_profile(subscribers)),

@@ -119,12 +119,15 @@ class TableStore:
         return fresh
 
 
-def default_store(spark: SparkSession, label: str) -> TableStore:
-    """The lasting store in the folder that ``ratewise.tables.dir`` names, which all jobs share.
+def lasting_store(spark: SparkSession) -> TableStore | None:
+    """The store in the folder that ``ratewise.tables.dir`` names, which all jobs share; None without that setting."""
+    folder = spark.conf.get(TABLES_DIR_CONF, None)
+    return TableStore(spark, folder) if folder else None
 
-    Without that setting, a trial run gets an empty store of its own.
-    """
-    return TableStore(spark, spark.conf.get(TABLES_DIR_CONF, None) or fresh_store_path(spark, label))
+
+def default_store(spark: SparkSession, label: str) -> TableStore:
+    """The lasting store, or for a trial run without one an empty store of its own."""
+    return lasting_store(spark) or TableStore(spark, fresh_store_path(spark, label))
 
 
 def ensure_columns(df: DataFrame, columns: Mapping[str, DataType | str]) -> DataFrame:
