@@ -10,6 +10,9 @@ computed, but only the k best per query and pair of blocks leave a task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,6 +25,8 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
 BROADCAST_TERMS = 1_000_000
+TERM_BUCKETS = 32
+ENTRY = ["conv_id", "turn"]
 
 
 def faq_entries(conversations: DataFrame) -> DataFrame:
@@ -99,15 +104,7 @@ def _matches(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: list
     shuffle.  Only words of the queries are kept one by one; all others of a document share one row.
     Up to ``BROADCAST_TERMS`` terms of queries are broadcast; more meet the documents by a shuffle.
     """
-    asked = queries.select(query_id, F.explode(tokens("text")).alias("term")).groupBy(query_id, "term").agg(
-        F.count(F.lit(1)).alias("query_tf"))
-    checkpoint_root(corpus.sparkSession)
-    asked = asked.checkpoint()
-    few = asked.count() <= BROADCAST_TERMS
-
-    def sent(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if few else df
-
+    asked, sent = _asked_terms(queries, query_id)
     vocabulary = asked.select(F.col("term").alias("word"), "term").distinct()
     words = corpus.select(*doc_ids, "text").repartition(*doc_ids).select(*doc_ids, tokens("text").alias("_t")).select(
         *doc_ids, F.size("_t").alias("dl"), F.posexplode_outer("_t").alias("pos", "word"))
@@ -115,8 +112,23 @@ def _matches(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: list
         F.count("word").alias("tf"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first_words")).checkpoint()
     # Two corpus-wide numbers: every document has one first word, or one row without words.
     n_docs, n_words = counted.agg(F.sum("first_words"), F.sum("tf")).first()
+    return _bm25_parts(counted.where(F.col("term").isNotNull()), asked, sent, query_id, doc_ids, n_docs, n_words)
+
+
+def _asked_terms(queries: DataFrame, query_id: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The counted terms of each query, and how tables of that size are sent to a join."""
+    asked = queries.select(query_id, F.explode(tokens("text")).alias("term")).groupBy(query_id, "term").agg(
+        F.count(F.lit(1)).alias("query_tf"))
+    checkpoint_root(queries.sparkSession)
+    asked = asked.checkpoint()
+    few = asked.count() <= BROADCAST_TERMS
+    return asked, lambda df: F.broadcast(df) if few else df
+
+
+def _bm25_parts(found: DataFrame, asked: DataFrame, sent: Callable[[DataFrame], DataFrame], query_id: str,
+                doc_ids: list[str], n_docs: int | None, n_words: int | None) -> DataFrame:
+    """The score parts of ``found``: one row per document and asked term, with its count ``tf`` and length ``dl``."""
     mean_length = (n_words or 0) / max(1, n_docs or 0) or 1.0
-    found = counted.where(F.col("term").isNotNull())
     holding = found.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
     idf = F.log(1.0 + (F.lit(float(n_docs or 0)) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
     norm = F.col("tf") + BM25_K1 * (1.0 - BM25_B + BM25_B * F.col("dl") / F.lit(mean_length))
@@ -159,10 +171,74 @@ def entry_corpus(entries: DataFrame) -> DataFrame:
     return entries.select("conv_id", "turn", F.concat_ws(" ", "question", "answer").alias("text"), "answer")
 
 
-def faq_answers(questions: DataFrame, entries: DataFrame, k: int = 1) -> DataFrame:
-    """The answers of the k best-scoring FAQ entries per question, joined by newlines."""
+@dataclass(frozen=True)
+class EntryIndex:
+    """The words of FAQ entries, counted once for all searches.
+
+    ``postings`` has a row for every word of every version of an entry, in buckets of words:
+    ``bucket, term, conv_id, turn, content_hash, tf``.  ``versions`` has ``conv_id, turn, content_hash, length,
+    norm`` and whether the version is ``live``.
+    """
+
+    postings: DataFrame
+    versions: DataFrame
+
+
+def count_entry_terms(entries: DataFrame) -> DataFrame:
+    """The words of each entry with their counts; one row without a term for an entry without words."""
+    words = entry_corpus(entries).select(*ENTRY, F.sha2("text", 256).alias("content_hash"), tokens("text").alias("_t"))
+    return words.select(*ENTRY, "content_hash", F.size("_t").alias("length"), F.explode_outer("_t").alias("term")).groupBy(
+        *ENTRY, "content_hash", "length", "term").agg(F.count("term").alias("tf"))
+
+
+def _bucket(term: str) -> F.Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
+
+
+def index_entries(counted: DataFrame) -> EntryIndex:
+    """The index of the entries that ``count_entry_terms`` has counted."""
+    postings = counted.where(F.col("term").isNotNull()).select(
+        _bucket("term").alias("bucket"), "term", *ENTRY, "content_hash", "tf")
+    versions = counted.groupBy(*ENTRY, "content_hash", "length").agg(
+        F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm")).withColumn("live", F.lit(True))
+    return EntryIndex(postings, versions)
+
+
+def _index_for_one_search(entries: DataFrame) -> EntryIndex:
+    checkpoint_root(entries.sparkSession)
+    return index_entries(count_entry_terms(entries).checkpoint())
+
+
+def index_updates(versions: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries whose text the index has never held, and its versions with ``live`` as ``entries`` say."""
+    key = [*ENTRY, "content_hash"]
+    now = entries.withColumn("content_hash", F.sha2(F.concat_ws(" ", "question", "answer"), 256))
+    fresh = now.join(versions.select(*key), key, "left_anti").select(entries.columns)
+    known = versions.drop("live").join(now.select(*key, F.lit(True).alias("live")), key, "left")
+    return fresh, known.withColumn("live", F.coalesce("live", F.lit(False))).select(versions.columns)
+
+
+def _entry_matches(questions: DataFrame, index: EntryIndex) -> DataFrame:
+    """Score parts of entries that share a word with a question; only the buckets of those words are read."""
+    asked, sent = _asked_terms(questions, "item_id")
+    buckets = [r[0] for r in asked.select(_bucket("term")).distinct().collect()]
+    live = index.versions.where("live")
+    n_docs, n_words = live.agg(F.count(F.lit(1)), F.sum("length")).first()
+    found = (index.postings.where(F.col("bucket").isin(buckets)).join(sent(asked.select("term").distinct()), "term", "left_semi")
+             .join(live.select(*ENTRY, "content_hash", F.col("length").alias("dl")), [*ENTRY, "content_hash"])
+             .select("term", *ENTRY, "tf", "dl").distinct())
+    return _bm25_parts(found, asked, sent, "item_id", ENTRY, n_docs, n_words)
+
+
+def faq_answers(questions: DataFrame, entries: DataFrame, k: int = 1, index: EntryIndex | None = None) -> DataFrame:
+    """The answers of the k best-scoring FAQ entries per question, joined by newlines.
+
+    ``index`` holds the words of ``entries``; without one they are counted here.
+    """
     corpus = entry_corpus(entries)
-    scores = bm25_scores(questions, corpus, "item_id", ["conv_id", "turn"]).where(F.col("score") > 0)
+    index = index or _index_for_one_search(entries)
+    scores = _entry_matches(questions, index).groupBy("item_id", *ENTRY).agg(
+        _exact_sum("part").alias("score")).where(F.col("score") > 0)
     top = top_k_per(scores, "item_id", [F.col("score").desc(), F.col("conv_id"), F.col("turn")], k)
     with_text = top.join(corpus.select("conv_id", "turn", "answer"), ["conv_id", "turn"])
     agg = with_text.groupBy("item_id").agg(
@@ -240,16 +316,6 @@ def vector_search(vectors: DataFrame, k: int = 5, block_size: int = 2048) -> Dat
 
 # ---------------------------------------------------------------- hybrid search
 
-ENTRY = ["conv_id", "turn"]
-
-
-def _norms(docs: DataFrame, ids: list[str], name: str) -> DataFrame:
-    """The length of each document's vector of term counts."""
-    counts = docs.select(*ids, F.explode(tokens("text")).alias("term")).groupBy(*ids, "term").agg(
-        F.count(F.lit(1)).alias("n"))
-    return counts.groupBy(*ids).agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias(name))
-
-
 def _ranks(scored: DataFrame, chosen: DataFrame, score: str, name: str) -> DataFrame:
     """The place of each ``chosen`` entry among all entries ``scored`` for its question, from 1.
 
@@ -267,17 +333,22 @@ def _ranks(scored: DataFrame, chosen: DataFrame, score: str, name: str) -> DataF
         "item_id", "key.conv_id", "key.turn", name)
 
 
-def hybrid_search(questions: DataFrame, entries: DataFrame, k: int = 5) -> DataFrame:
+def hybrid_search(questions: DataFrame, entries: DataFrame, k: int = 5, index: EntryIndex | None = None) -> DataFrame:
     """Reciprocal rank fusion of two rankings of the FAQ entries that share a term with a question: by BM25
     and by the cosine of term counts.  score = sum over both rankings of 1 / (60 + rank).
 
     An entry that neither ranking has among its first 60 + 2k scores less than the first k of either, so
-    the best k are found among those; their ranks count all entries.
+    the best k are found among those; their ranks count all entries.  ``index`` holds the words of
+    ``entries``; without one they are counted here.
     """
     corpus = entry_corpus(entries)
-    pairs = _matches(questions, corpus, "item_id", ENTRY).groupBy("item_id", *ENTRY).agg(
+    index = index or _index_for_one_search(entries)
+    asked = questions.select("item_id", F.explode(tokens("text")).alias("term")).groupBy("item_id", "term").count()
+    lengths = asked.groupBy("item_id").agg(F.sqrt(F.sum(F.col("count") * F.col("count"))).alias("qn"))
+    norms = index.versions.where("live").select(*ENTRY, F.col("norm").alias("dn"))
+    pairs = _entry_matches(questions, index).groupBy("item_id", *ENTRY).agg(
         _exact_sum("part").alias("keyword"), F.sum(F.col("query_tf") * F.col("tf")).alias("dot"))
-    scored = pairs.join(_norms(questions, ["item_id"], "qn"), "item_id").join(_norms(corpus, ENTRY, "dn"), ENTRY).select(
+    scored = pairs.join(lengths, "item_id").join(norms, ENTRY).select(
         "item_id", *ENTRY, "keyword", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("cosine")).checkpoint()
     depth = RRF_K + 2 * k
     first = [top_k_per(scored, "item_id", [F.col(c).desc(), *ENTRY], depth, f"{c}_rank")

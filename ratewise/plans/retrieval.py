@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import retrieval as rv
 from ratewise.session import checkpoint_root, prepare
-from ratewise.sources.store import TableStore, default_store
+from ratewise.sources.store import TableStore, default_store, lasting_store
 from ratewise.sources.tables import read_table
 
 INDEX_TABLE = "faq_index"
+POSTINGS_TABLE = "faq_postings"
+VERSIONS_TABLE = "faq_versions"
 INDEX_SCHEMA = "conv_id bigint, turn bigint, terms array<string>, term_count bigint, content_hash string"
 
 
@@ -40,15 +42,37 @@ def faq_keyword_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return rv.keyword_search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"), k)
 
 
-def faq_hybrid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    prepare(spark)
-    entries = faq_entries(spark, data_dir)
+def synced_search_index(entries: DataFrame, store: TableStore | None = None) -> rv.EntryIndex | None:
+    """The stored word index of ``entries``, after counting the words of those that are new or changed.
+
+    Words are only ever appended, and the list of entry versions is written last, so that searches
+    never see half an update.  None without a store: a single search then counts for itself.
+    """
+    store = store or lasting_store(entries.sparkSession)
+    if store is None:
+        return None
+    empty = rv.index_entries(rv.count_entry_terms(entries.limit(0))).versions
+    versions = store.read_or_empty(VERSIONS_TABLE, empty.schema)
+    fresh, known = rv.index_updates(versions, entries)
+    added = rv.count_entry_terms(fresh).checkpoint()
+    if not store.exists(POSTINGS_TABLE) or not added.isEmpty() or not known.exceptAll(versions).isEmpty():
+        new = rv.index_entries(added)
+        store.append_rows(POSTINGS_TABLE, new.postings.repartition("bucket"), ["bucket"])
+        versions = store.write_snapshot(VERSIONS_TABLE, known.unionByName(new.versions))
+    return rv.EntryIndex(store.read(POSTINGS_TABLE), versions)
+
+
+def _searched_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    entries = entries.checkpoint(eager=True)
-    return rv.hybrid_search(read_table(spark, data_dir, "benchmark"), entries, k)
+    return faq_entries(spark, data_dir).checkpoint()
 
 
-def billing_faq_answer(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    prepare(spark)
-    return rv.faq_answers(read_table(spark, data_dir, "benchmark"), faq_entries(spark, data_dir), k)
+def faq_hybrid_search(spark: SparkSession, data_dir: str, k: int = 5, store: TableStore | None = None) -> DataFrame:
+    entries = _searched_entries(spark, data_dir)
+    return rv.hybrid_search(read_table(spark, data_dir, "benchmark"), entries, k, synced_search_index(entries, store))
+
+
+def billing_faq_answer(spark: SparkSession, data_dir: str, k: int = 1, store: TableStore | None = None) -> DataFrame:
+    entries = _searched_entries(spark, data_dir)
+    return rv.faq_answers(read_table(spark, data_dir, "benchmark"), entries, k, synced_search_index(entries, store))
 

@@ -13,6 +13,7 @@ from ratewise.sources.tables import read_table
 from ratewise.streaming import running as rs
 
 ENRICHED_TABLE = "billing_events_streaming"
+SEEN_TABLE = "billing_events_counted"
 RUNNING_TABLE = "billing_monthly_running"
 CLOSED_TABLE = "billing_monthly_closed"
 
@@ -46,7 +47,7 @@ def running_charge_stream(spark: SparkSession, data_dir: str, store: TableStore
     store = store or default_store(spark, "streaming")
     run_enrichment(spark, data_dir, store, source_path)
     query = rs.start_running_estimate(
-        spark, store.path(ENRICHED_TABLE), store.path(RUNNING_TABLE), store.path("_checkpoints/running")
+        spark, store.path(ENRICHED_TABLE), store.path(SEEN_TABLE), store.path(RUNNING_TABLE), store.path("_checkpoints/running")
     )
     query.awaitTermination()
     return rs.current_estimates(store.read(RUNNING_TABLE))

@@ -7,22 +7,26 @@ simpler than invoices: megabytes are not rounded and texts are not charged.
 Two stream shapes are offered:
 
 * :func:`start_running_estimate` keeps every month open (late rows always
-  update their month), like a ledger; its state grows with the months seen.
+  update their month), like a ledger; events and usage lie in tables, not in
+  stream state.
 * :func:`start_closed_months` bounds state: a month closes a fixed grace
   period after it ends (by event time), is emitted once, and rows arriving
   later are ignored.
 
-Both are built-in stateful operators; no Python runs in the tasks.
+No Python runs in the tasks of either.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewise.functions import metering as m
 from ratewise.functions.money import LIMIT_TYPE
 from ratewise.operators.rating import dedupe_customers
+from ratewise.session import checkpoint_root
+from ratewise.sources.tables import read_optional
 
 EVENT_SCHEMA = (
     "device_id bigint, event_type string, minutes decimal(7,2), bytes_transferred decimal(12,0), event_ts timestamp"
@@ -69,15 +73,19 @@ def enrich(events: DataFrame, customers: DataFrame) -> DataFrame:
 PLAN_KEYS = ["plan_name", "fee", "limit_gb", "unlimited", "r_overage", "r_roam_data", "r_roam_call", "r_intl_call"]
 
 
-def running_usage(enriched: DataFrame) -> DataFrame:
-    """Per customer, device and month: unrounded MB, rounded-up call minutes, texts, last event, count.
+RUNNING_KEYS = ["customer_id", "device_id", "event_month"]
+SUMS = ["bytes_local", "bytes_roaming", "call_mins_roaming", "call_mins_international", "texts_roaming",
+        "texts_international", "record_count"]
+
 
-    Exact copies count once (a streaming deduplication keyed on every event column).  The
-    plan and rates are those of the newest events, so a changed rate re-prices the whole month.
+def usage_of(unique: DataFrame) -> DataFrame:
+    """Per customer, device and month of distinct events: bytes, rounded-up call minutes, texts, last event, count.
+
+    ``plan`` holds the plan and rates of the newest events, those of ``priced_at``.
     """
-    unique = enriched.dropDuplicates(m.EVENT_COLUMNS)
-    usage = unique.groupBy("customer_id", "device_id", "event_month").agg(
+    return unique.groupBy(*RUNNING_KEYS).agg(
         F.max_by(F.struct(*PLAN_KEYS), "ingested_at").alias("plan"),
+        F.max("ingested_at").alias("priced_at"),
         F.sum(m.bytes_of(m.DATA_LOCAL)).alias("bytes_local"),
         F.sum(m.bytes_of(m.DATA_ROAMING)).alias("bytes_roaming"),
         F.sum(m.call_minutes_of(m.CALL_ROAMING)).alias("call_mins_roaming"),
@@ -87,11 +95,18 @@ def running_usage(enriched: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_event_ts"),
         F.count(F.lit(1)).alias("record_count"),
     )
-    return usage.select("*", "plan.*").drop("plan")
+
+
+def merged_usage(parts: DataFrame) -> DataFrame:
+    """The usage that several parts of the events add up to; a changed rate re-prices the whole month."""
+    return parts.groupBy(*RUNNING_KEYS).agg(
+        F.max_by("plan", "priced_at").alias("plan"), F.max("last_event_ts").alias("last_event_ts"),
+        *(F.sum(c).alias(c) for c in SUMS))
 
 
 def running_estimate(usage: DataFrame) -> DataFrame:
     """Overage, roaming, international and total estimates; null where the plan is unknown."""
+    usage = usage.select("*", "plan.*")
     local_mb = m.mb_exact("bytes_local")
     roaming_mb = m.mb_exact("bytes_roaming")
     roam_mins = F.coalesce(F.col("call_mins_roaming"), F.lit(0)).cast("bigint")
@@ -117,7 +132,8 @@ def running_estimate(usage: DataFrame) -> DataFrame:
 
 def running_estimates_batch(events: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
     """The batch form of the running estimate over a static event table."""
-    return running_estimate(running_usage(enrich(events, stream_customers(subscribers, plans))))
+    unique = enrich(events, stream_customers(subscribers, plans)).dropDuplicates(m.EVENT_COLUMNS)
+    return running_estimate(usage_of(unique))
 
 
 def read_event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -150,39 +166,49 @@ ENRICHED_SCHEMA = (
 )
 
 
-def start_running_estimate(spark: SparkSession, enriched_path: str, estimate_path: str, checkpoint_path: str,
-                           available_now: bool = True):
-    """Keep the running estimate table current from the enriched event table.
+def merge_usage_batch(batch: DataFrame, batch_id: int, seen_path: str, usage_path: str) -> None:
+    """Add the events of a micro-batch that no earlier one had to the usage table.
 
-    Update mode emits only the customer-months a micro-batch changed; each batch
-    is appended under its own partition ``batch_id=N``, so a batch costs what it
-    changed, not the whole table.  A batch replayed after a failure appends the
-    same rows again under the same id, which :func:`current_estimates` (newest
-    row per key) reads as one; nothing is ever deleted.
+    Events are kept in folders by month, and a batch is compared with those of its own months only.  What
+    it adds is appended under its ``batch_id``.  A batch that runs again after a failure finds the same new
+    events, and writes only what its first run left out.
     """
-    enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
-    estimates = running_estimate(running_usage(enriched))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
-            estimate_path
-        )
+    spark = batch.sparkSession
+    seen_schema = spark.createDataFrame([], EVENT_SCHEMA + ", month_number int, batch_id bigint").schema
+    month = F.date_format("event_ts", "yyyyMM").cast("int")
+    unique = batch.dropDuplicates(m.EVENT_COLUMNS).withColumn("month_number", month)
+    months = [r[0] for r in unique.select("month_number").distinct().collect()]
+    seen = read_optional(spark, seen_path, seen_schema).where(F.col("month_number").isin(months))
+    earlier = seen.where(F.col("batch_id") < batch_id)
+    same = F.lit(True)
+    for column in m.EVENT_COLUMNS:
+        same = same & unique[column].eqNullSafe(earlier[column])
+    checkpoint_root(spark)
+    new = unique.join(earlier, same, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint()
+    if seen.where(F.col("batch_id") == batch_id).isEmpty():
+        new.select(seen_schema.names).write.mode("append").partitionBy("month_number", "batch_id").parquet(seen_path)
+    usage = usage_of(new).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if read_optional(spark, usage_path, StructType([seen_schema["batch_id"]])).where(F.col("batch_id") == batch_id).isEmpty():
+        usage.write.mode("append").partitionBy("batch_id").parquet(usage_path)
+
+
+def start_running_estimate(spark: SparkSession, enriched_path: str, seen_path: str, usage_path: str, checkpoint_path: str,
+                           available_now: bool = True):
+    """Keep the running usage table current from the enriched event table.
 
-    writer = estimates.writeStream.outputMode("update").foreachBatch(write_changes).option(
-        "checkpointLocation", checkpoint_path
-    )
+    The stream has no state of its own, however many events and months it has seen: exact copies are
+    found among the stored events of their month, so that late rows always count, and count once.
+    """
+    writer = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path).writeStream.foreachBatch(
+        lambda batch, batch_id: merge_usage_batch(batch, batch_id, seen_path, usage_path)).option(
+        "checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-RUNNING_KEYS = ["customer_id", "device_id", "event_month"]
-
-
-def current_estimates(changes: DataFrame) -> DataFrame:
-    """The newest estimate per customer, device and month from the per-batch change partitions."""
-    values = [c for c in RUNNING_COLUMNS if c not in RUNNING_KEYS]
-    latest = changes.groupBy(*RUNNING_KEYS).agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
-    return latest.select(*RUNNING_KEYS, "r.*").select(*RUNNING_COLUMNS)
+def current_estimates(usage: DataFrame) -> DataFrame:
+    """The newest estimate per customer, device and month from what each batch added."""
+    return running_estimate(merged_usage(usage))
 
 
 # ------------------------------------------------------------------ bounded state

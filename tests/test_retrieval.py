@@ -7,9 +7,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise.operators import retrieval as rv
 
+
 def _tokens(text):
     return [t for t in re.split(r"[\W_]+", text.lower()) if t]
 
@@ -168,3 +170,30 @@ def test_hybrid_search_fuses_whole_rankings(spark):
         places = [{i: at for at, i in enumerate(sorted(s, key=lambda i: (-round(s[i], 12), i)), 1)} for s in (keyword, cosine)]
         best = sorted(keyword, key=lambda i: (-sum(1 / (60 + p[i]) for p in places), i))[:3]
         assert found[item] == [(i, places[0][i], places[1][i]) for i in best]
+
+
+def test_searches_read_a_stored_index_that_follows_changes(spark, scratch):
+    from ratewise.plans import retrieval
+    from ratewise.sources.store import TableStore
+
+    columns = "conv_id bigint, turn bigint, question string, answer string"
+    store = TableStore(spark, scratch)
+    rows = [(i, 0, f"word{i % 7} fee{i}", "the answer") for i in range(40)] + [(99, 0, "", "")]
+    questions = spark.createDataFrame([(1, "word3 fee3 roaming"), (2, "fee5"), (3, "nothing")], "item_id bigint, text string")
+
+    def search(rows):
+        entries = spark.createDataFrame(rows, columns)
+        index = retrieval.synced_search_index(entries, store)
+        for operator in (rv.faq_answers, rv.hybrid_search):
+            stored, fresh = (sorted(map(tuple, operator(questions, entries, 3, i).collect())) for i in (index, None))
+            assert stored == fresh
+        return index.postings.count()
+
+    first = search(rows)
+    changed = [(3, 0, "roaming roaming", "new"), *(r for r in rows if r[0] not in (3, 4))]
+    # One changed entry adds its own two words, one removed entry none.
+    assert search(changed) == first + 2
+    # The old text comes back: its words are still there.
+    assert search(rows) == first + 2
+    few = store.read(retrieval.POSTINGS_TABLE).where(F.col("bucket").isin([1, 2]))
+    assert 0 < len(few.inputFiles()) and few.count() < first

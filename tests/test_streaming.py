@@ -6,8 +6,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import as_rows, spark_rows
+from ratewise.functions import metering as m
 from ratewise.plans import streaming
 from ratewise.sources.store import TableStore
 from ratewise.streaming import running as rs
@@ -50,6 +52,33 @@ def test_stream_equals_batch_across_restart(spark, sf0001, scratch):
     assert _rows(again) == _rows(batch)
     enriched = store.read(streaming.ENRICHED_TABLE)
     assert "ingested_at" in enriched.columns
+    assert not os.path.exists(store.path("_checkpoints/running/state"))
+
+
+def test_batches_count_late_rows_and_copies_once_and_can_run_again(spark, scratch):
+    from datetime import datetime
+    from decimal import Decimal
+
+    seen, usage = os.path.join(scratch, "seen"), os.path.join(scratch, "usage")
+
+    def run(batch_id, *days):
+        # Made-up events of one customer; a day may be null in minutes, too.
+        events = spark.createDataFrame(
+            [(10, "call_mins_roaming", None if day == 9 else Decimal(day), Decimal(0), datetime(2024, month, day)) for month, day in days],
+            rs.EVENT_SCHEMA)
+        plan = {"customer_id": 1, "plan_name": "P", "fee": 5.0, "limit_gb": 1.0, "unlimited": False, "r_overage": 0.0,
+                "r_roam_data": 0.0, "r_roam_call": 1.0, "r_intl_call": 0.0}
+        enriched = events.select("*", *(F.lit(v).alias(k) for k, v in plan.items()), m.event_month().alias("event_month"),
+                                 F.lit(datetime(2025, 1, 1 + batch_id)).alias("ingested_at"))
+        rs.merge_usage_batch(enriched, batch_id, seen, usage)
+        estimates = rs.current_estimates(spark.read.parquet(usage)).collect()
+        return {r["event_month"]: (r["record_count"], r["call_mins_roaming"], r["estimated_total_charge"]) for r in estimates}
+
+    assert run(0, (1, 2), (1, 2), (2, 3), (2, 9)) == {"2024-01": (1, 2, 7.0), "2024-02": (2, 3, 8.0)}
+    after = {"2024-01": (2, 6, 11.0), "2024-02": (2, 3, 8.0)}
+    assert run(1, (1, 2), (1, 4), (2, 9)) == after
+    assert run(1, (1, 2), (1, 4), (2, 9)) == after
+    assert run(2, (1, 4)) == after
 
 
 def test_closed_months_are_final_and_late_rows_ignored(spark, sf0001, scratch):
