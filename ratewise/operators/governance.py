@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TAG_PREFIX = "gov."
@@ -138,6 +138,72 @@ def effective_policy(assets: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+POLICY_LEVELS = ["TABLE", "SCHEMA", "CATALOG"]
+
+
+def tag_periods(tags: DataFrame) -> DataFrame:
+    """From when until when each ``gov.`` tag of a place held its value; of tags set at once, the last assigned holds."""
+    following = Window.partitionBy(*ASSET_KEYS, "tag_name").orderBy("tagged_at", "assignment_id")
+    return (tags.where(F.col("tag_name").startswith(TAG_PREFIX))
+            .withColumn("until", F.lead("tagged_at").over(following))
+            .where(F.col("until").isNull() | (F.col("until") > F.col("tagged_at"))))
+
+
+def policies_in_force(requests: DataFrame, tags: DataFrame) -> DataFrame:
+    """``action_id, policy_level, identity_mode, allowed_personas, audit_required`` by the tags set up to each request.
+
+    A request looks at its table (with what is set on all tables of the schema), then at the schema, then
+    at the catalog; the first of them with a tag decides alone, and tags that it lacks are null.  A tag
+    with an empty value is none.
+    """
+    own, star, schema, catalog = (
+        F.struct(F.lit(level).alias("level"), F.col("catalog_name").alias("c"), s.alias("s"), t.alias("t"))
+        for level, s, t in ((0, F.col("schema_name"), F.col("table_name")), (0, F.col("schema_name"), F.lit("*")),
+                            (1, F.col("schema_name"), F.lit(None).cast("string")),
+                            (2, F.lit(None).cast("string"), F.lit(None).cast("string"))))
+    places = requests.select("action_id", "ts", F.inline(F.array(own, star, schema, catalog)))
+    periods = tag_periods(tags)
+    held = places.join(periods, places["c"].eqNullSafe(periods["catalog_name"]) & places["s"].eqNullSafe(periods["schema_name"])
+                       & places["t"].eqNullSafe(periods["table_name"]) & (periods["tagged_at"] <= places["ts"])
+                       & (periods["until"].isNull() | (places["ts"] < periods["until"])))
+    latest = held.groupBy("action_id", "level", "tag_name").agg(
+        F.max_by("tag_value", F.struct("tagged_at", "assignment_id")).alias("value")).where(F.col("value") != "")
+
+    def value(tag: str) -> F.Column:
+        return F.max(F.when(F.col("tag_name") == TAG_PREFIX + tag, F.col("value")))
+
+    levels = latest.groupBy("action_id", "level").agg(
+        value("identity.mode").alias("identity_mode"), value("allowed.personas").alias("allowed_personas"),
+        value("audit.required").alias("audit_required"))
+    first = levels.groupBy("action_id").agg(
+        F.min(F.struct("level", "identity_mode", "allowed_personas", "audit_required")).alias("p"))
+    names = F.array(*map(F.lit, POLICY_LEVELS))
+    return requests.select("action_id").join(first, "action_id", "left").select(
+        "action_id", F.coalesce(F.get(names, F.col("p.level")), F.lit("NONE")).alias("policy_level"),
+        "p.identity_mode", "p.allowed_personas", "p.audit_required")
+
+
+def audit_access(requests: DataFrame, tags: DataFrame, personas: DataFrame) -> DataFrame:
+    """Every request for an asset, ALLOWED or DENIED by the policy in force at its time, with the first reason against it.
+
+    ``requests`` has ``action_id`` (distinct), ``ts``, the asset's three names, ``user_email``, ``persona`` and
+    ``user_groups``; ``personas`` has each known ``persona`` with the ``groups`` of which its users need one,
+    or an empty list.  ``audit_required`` tells whether allowed requests must be logged.
+    """
+    known = personas.select(F.col("persona").alias("known"), "groups")
+    judged = requests.join(policies_in_force(requests, tags), "action_id").join(
+        known, F.col("persona") == F.col("known"), "left")
+    listed = F.filter(F.transform(F.split("allowed_personas", ","), lambda p: F.trim(p)), lambda p: p != "")
+    reason = (
+        F.when((F.col("identity_mode") == "required") & F.col("user_email").isNull(), "no_identity")
+        .when(F.col("known").isNull(), "unknown_persona")
+        .when((F.size("groups") > 0) & ~F.coalesce(F.arrays_overlap("groups", "user_groups"), F.lit(False)), "wrong_group")
+        .when((F.size(listed) > 0) & ~F.array_contains(listed, F.col("persona")), "persona_not_allowed"))
+    return judged.withColumn("reason", reason).select(
+        "action_id", *ASSET_KEYS, "policy_level", F.when(F.col("reason").isNull(), "ALLOWED").otherwise("DENIED").alias("decision"),
+        "reason", F.coalesce(F.lower("audit_required") == "true", F.lit(False)).alias("audit_required"))
+
+
 def projection_tag(catalog: str, schema: str, table: str, policy: str, tagged_at: datetime, spark) -> DataFrame:
     """The tag row recording a view's projection policy."""
     return spark.createDataFrame(

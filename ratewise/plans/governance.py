@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import canonical, governance, lookups, quality
 from ratewise.plans.billing import raw_invoices
-from ratewise.session import prepare
+from ratewise.session import checkpoint_root, prepare
 from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 
 TAG_TABLE = "governance_tags"
+ACCESS_LOG = "asset_access_log"
 DEFAULT_AS_OF = datetime(2027, 1, 1)
 
 # Documented columns of the billing input tables.
@@ -56,6 +57,19 @@ def governed_customer_view(spark: SparkSession, data_dir: str, identity_mode: st
     return written
 
 
+def policy_access_audit(spark: SparkSession, data_dir: str, requests: DataFrame, persona_groups: Mapping[str, Sequence[str]],
+                        store: TableStore | None = None) -> DataFrame:
+    """Judge requests for data assets by the tags in force at their time, and log the allowed ones that a policy wants logged."""
+    prepare(spark)
+    store = store or default_store(spark, "governance")
+    personas = spark.createDataFrame([(p, list(g)) for p, g in persona_groups.items()], "persona string, groups array<string>")
+    checkpoint_root(spark)
+    judged = governance.audit_access(requests, read_table(spark, data_dir, "governance_tags"), personas).checkpoint()
+    logged = judged.where("decision = 'ALLOWED' and audit_required").drop("reason", "audit_required")
+    store.insert_new(ACCESS_LOG, logged, ["action_id"])
+    return judged.drop("audit_required")
+
+
 def _read_or_none(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     try:
         df = read_table(spark, data_dir, name)
