@@ -128,6 +128,21 @@ def detect_anomalies(invoice: DataFrame, as_of: datetime, min_months: int = 2, z
     )
 
 
+def anomaly_changes(old: DataFrame, new: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Anomalies that were raised, withdrawn or repriced between two detections, with their invoice's two totals.
+
+    ``before`` and ``after`` are the invoices that each detection saw.
+    """
+    key = ["customer_id", "event_month", "anomaly_type"]
+    both = old.select(*key, F.lit(True).alias("was")).join(new.select(*key, F.lit(True).alias("is")), key, "full")
+    month = ["customer_id", "event_month"]
+    priced = both.join(before.select(*month, F.col("total_charges").alias("previous_total_charges")), month, "left").join(
+        after.select(*month, "total_charges"), month, "left")
+    change = (F.when(F.col("was").isNull(), "RAISED").when(F.col("is").isNull(), "WITHDRAWN")
+              .when(~F.col("previous_total_charges").eqNullSafe(F.col("total_charges")), "REPRICED"))
+    return priced.select(*key, change.alias("change"), "previous_total_charges", "total_charges").where("change is not null")
+
+
 def carry_acknowledgements(anomalies: DataFrame, previous: DataFrame) -> DataFrame:
     """Keep acknowledgements of anomaly ids that are still present after a rerun."""
     acks = previous.where(F.col("acknowledged_at").isNotNull()).select("anomaly_id", *ACK_COLUMNS)

@@ -221,6 +221,29 @@ def warehouse_hourly_utilization(statements: DataFrame) -> DataFrame:
     )
 
 
+# Rank error of quantiles about 0.2% with this many values kept for each level of a sketch.
+SKETCH_K = 2000
+
+
+def latency_summaries(statements: DataFrame) -> DataFrame:
+    """Per warehouse and hour the number of statements with a duration and a sketch of their durations."""
+    return statements.groupBy("warehouse_id", "hour").agg(
+        F.count(F.lit(1)).alias("statement_count"), F.expr(f"kll_sketch_agg_bigint(total_duration_ms, {SKETCH_K})").alias("durations"))
+
+
+def latency_report(summaries: DataFrame) -> DataFrame:
+    """Latency percentiles of every warehouse by UTC day and by week from Monday, from hourly summaries alone."""
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.date_trunc(p, "hour").cast("date").alias("period_start"))
+                        for p in ("day", "week")))
+    merged = summaries.select("warehouse_id", "statement_count", "durations", F.inline(periods)).groupBy(
+        "warehouse_id", "period", "period_start").agg(
+        F.sum("statement_count").alias("statement_count"), F.expr("kll_merge_agg_bigint(durations)").alias("durations"))
+    at = F.expr("kll_sketch_get_quantile_bigint(durations, array(0.5D, 0.95D, 0.99D))")
+    return merged.withColumn("at", at).select(
+        "warehouse_id", "period", "period_start", "statement_count",
+        *(F.col("at")[i].alias(name) for i, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))))
+
+
 def daily_job_status(runs: DataFrame, pattern: str = "anomaly") -> DataFrame:
     """Per UTC day with a run of a job whose name contains ``pattern``: count and last state."""
     matching = runs.where(F.col("job_name").contains(pattern))

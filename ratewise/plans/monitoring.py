@@ -13,11 +13,14 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ratewise.functions.ids import parse_whole_id_literal
 from ratewise.operators import anomalies as an
-from ratewise.plans.billing import BILLING_INPUTS, raw_invoices
+from ratewise.plans.billing import BILLING_INPUTS, INVOICE_TABLE, invoice_incremental_run, raw_invoices
+from ratewise.session import checkpoint_root
 from ratewise.sources.served import served_for_customer
 from ratewise.sources.store import TableStore, default_store
+from ratewise.sources.tables import read_table
 
 ANOMALY_TABLE = "billing_anomalies"
+SCORED_TABLE = "scored_invoices"
 ALERT_TABLE = "billing_monitoring_state"
 DEFAULT_AS_OF = datetime(2027, 1, 1)
 
@@ -50,6 +53,40 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str, as_of: datetime =
     return written.select(*an.ANOMALY_COLUMNS)
 
 
+def anomaly_refresh_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, store: TableStore | None = None,
+                        arrivals: DataFrame | None = None) -> DataFrame:
+    """Take in newly arrived usage files and score only the customers whose invoices they changed.
+
+    The invoices of the last scoring are kept beside the anomaly table.  A customer is scored again if any
+    invoice has more events than then, so a run that stopped after the invoices is completed by the
+    next one.  Returns the anomalies raised, withdrawn or repriced.
+    """
+    store = _store(spark, store)
+    if not store.exists(SCORED_TABLE):
+        invoice_incremental_run(spark, data_dir, store, read_table(spark, data_dir, "usage_arrivals").limit(0))
+        _score_changed(store, as_of)
+    invoice_incremental_run(spark, data_dir, store, arrivals)
+    return _score_changed(store, as_of)
+
+
+def _score_changed(store: TableStore, as_of: datetime) -> DataFrame:
+    invoices = store.read(INVOICE_TABLE)
+    now = invoices.select("customer_id", "event_month", "total_charges", "event_count")
+    before = store.read_or_empty(SCORED_TABLE, now.schema)
+    changed = now.join(before, ["customer_id", "event_month", "event_count"], "left_anti").select("customer_id").distinct()
+    checkpoint_root(store.spark)
+    changed = changed.checkpoint()
+    found = an.detect_anomalies(invoices.join(changed, "customer_id", "left_semi"), as_of)
+    stored = store.read_or_empty(ANOMALY_TABLE, StructType([*found.schema.fields, *ACK_FIELDS]))
+    old = stored.join(changed, "customer_id", "left_semi")
+    fresh = an.carry_acknowledgements(found, old).select(*stored.columns).checkpoint()
+    changes = an.anomaly_changes(old, fresh, before, now).checkpoint()
+    if not changed.isEmpty() or not store.exists(SCORED_TABLE):
+        store.write_snapshot(ANOMALY_TABLE, stored.join(changed, "customer_id", "left_anti").unionByName(fresh))
+        store.write_snapshot(SCORED_TABLE, now)
+    return changes
+
+
 def current_anomalies(spark: SparkSession, data_dir: str, store: TableStore, as_of: datetime) -> DataFrame:
     """The stored anomaly table, produced by a detection run when the store has none."""
     if store.exists(ANOMALY_TABLE):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import telemetry as tel
@@ -44,6 +44,8 @@ RAW_SCHEMAS = {
         "end_time timestamp, client_application string"
     ),
 }
+LATENCY_STATEMENTS = "warehouse_statement_latency"
+LATENCY_HOURS = "warehouse_latency_hours"
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,6 +125,38 @@ def warehouse_hourly_utilization(spark: SparkSession, data_dir: str, start_date:
     return tel.warehouse_hourly_utilization(statements(spark, data_dir, start_date, end_date))
 
 
+LATENCY_KEYS = ["warehouse_id", "hour"]
+
+
+def warehouse_latency_report(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                             arrived: DataFrame | None = None) -> DataFrame:
+    """Load statements not yet known, bring the latency summaries of their hours up to date, and report from these.
+
+    An hour is summarised again when it holds more statements than its newest summary, so late
+    statements count, and a load that stopped halfway is made good by the next.  ``arrived`` are all of
+    ``query_history`` unless given.
+    """
+    prepare(spark)
+    store = store or default_store(spark, "platform")
+    new = (arrived if arrived is not None else raw(spark, data_dir, "query_history")).where("total_duration_ms is not null")
+    store.insert_new(LATENCY_STATEMENTS, new.dropDuplicates(["statement_id"]).select(
+        "statement_id", F.col("compute.warehouse_id").alias("warehouse_id"), F.date_trunc("hour", "start_time").alias("hour"),
+        "total_duration_ms"), ["statement_id"])
+    loaded = store.read(LATENCY_STATEMENTS)
+    known = store.read_or_empty(LATENCY_HOURS, tel.latency_summaries(loaded).schema)
+    held = loaded.groupBy(*LATENCY_KEYS).agg(F.count(F.lit(1)).alias("held"))
+    summed = known.groupBy(*LATENCY_KEYS).agg(F.max("statement_count").alias("summed"))
+
+    def same_hour(a: DataFrame, b: DataFrame) -> Column:
+        return a["warehouse_id"].eqNullSafe(b["warehouse_id"]) & (a["hour"] == b["hour"])
+
+    grown = held.join(summed, same_hour(held, summed) & (F.col("held") <= F.col("summed")), "left_anti")
+    store.append_rows(LATENCY_HOURS, tel.latency_summaries(loaded.join(grown, same_hour(loaded, grown), "left_semi")))
+    newest = store.read(LATENCY_HOURS).groupBy(*LATENCY_KEYS).agg(
+        F.max("statement_count").alias("count"), F.max_by("durations", "statement_count").alias("durations"))
+    return tel.latency_report(newest.withColumnRenamed("count", "statement_count"))
+
+
 def daily_job_status(spark: SparkSession, data_dir: str, pattern: str = "anomaly") -> DataFrame:
     return tel.daily_job_status(runs(spark, data_dir), pattern)
 
