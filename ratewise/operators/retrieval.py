@@ -4,8 +4,8 @@ Keyword search deals documents over tasks by id, joins their words with the
 terms of the queries, and scores each document where it lies.  Per-query top-k
 uses ``row_number() <= k``, which Spark plans with a partial per-partition group
 limit before the shuffle, so only the best k per query and task travel.  Exact
-vector search compares blocks of vectors with numpy: all similarities are
-computed, but only the k best per query and pair of blocks leave a task.
+vector search compares blocks of vectors with numpy, without those pairs of blocks
+that distances between their centres rule out.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ BM25_B = 0.75
 RRF_K = 60
 BROADCAST_TERMS = 1_000_000
 TERM_BUCKETS = 32
+# Centres lie in the memory of every task, and so do the pairs of them.
+MOST_CENTRES = 512
 ENTRY = ["conv_id", "turn"]
 
 
@@ -275,42 +277,91 @@ def _nearest_in(ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, query_i
     return near[best], exact[best]
 
 
+def _compare(pair: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest in the other block, or in its own if there is one only, for every vector of two blocks."""
+    sides = []
+    for row in pair.itertuples(index=False):
+        ids = np.asarray(row.ids, np.int64)
+        values = np.asarray(row.values, np.float64).reshape(len(ids), -1)
+        sides.append((ids, np.asarray(row.labels, np.float64), values, np.sqrt((values * values).sum(axis=1)), row.centre))
+    first, last = sides[0], sides[-1]
+    rough = (first[2] / first[3][:, None]) @ (last[2] / last[3][:, None]).T
+    ways = [(first, last, rough)] + ([(last, first, rough.T)] if len(sides) > 1 else [])
+    found = []
+    for (query_ids, _, queries, query_norms, centre), (ids, labels, values, norms, _), rows in ways:
+        for query_id, query, norm, row in zip(query_ids, queries, query_norms, rows):
+            at, score = _nearest_in(ids, values, norms, query_id, query, norm, row, k)
+            found.append(pd.DataFrame({"query_vec_id": query_id, "vec_id": ids[at], "similarity": score,
+                                       "label": labels[at], "centre": centre}))
+    return pd.concat(found).astype({"label": "Int32"})
+
+
+def partner_centres(angles: np.ndarray, radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which groups can hold a nearest neighbour of another's vectors.
+
+    ``angles`` lie between centres, ``radius`` is the widest angle in a group, and every vector of it has its k
+    nearest within the angle ``reach`` already.  Vectors of two groups are at least as far apart as
+    their centres less both radii.
+    """
+    least = angles - radius[:, None] - radius[None, :]
+    return least <= np.maximum(reach[:, None], reach[None, :]) + 1e-6
+
+
 def vector_search(vectors: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame:
     """Exact k nearest other vectors by cosine similarity, for every vector of norm > 0.
 
-    Vectors are hashed into blocks of about ``block_size``.  Every two blocks meet in one task, where one
-    matrix product serves the queries of both; the k best per query and pair of blocks leave the task, and
-    the k best of those are the exact answer (ties by smaller vec_id).
+    Vectors are grouped around centres, and large groups cut into blocks of about ``block_size``.  A first pass
+    inside the blocks shows how near the k nearest are at least, which rules out most pairs of groups
+    if vectors are clustered.  Blocks of the other pairs meet in one task, where one matrix product serves the
+    queries of both; the k best per query and pair leave the task, and the k best of those are the
+    exact answer (ties by smaller vec_id).
     """
+    checkpoint_root(vectors.sparkSession)
     live = vectors.where(_norm_sq("embedding") > 0).select("vec_id", "label", "embedding")
-    n_blocks = max(1, -(-live.count() // block_size))
-    blocks = live.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "label", "embedding")).alias("rows"))
-    met = blocks.select("block", F.col("rows.vec_id").alias("ids"), F.col("rows.label").alias("labels"),
-                        F.flatten("rows.embedding").alias("values"),
-                        F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")).withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        sides = []
-        for row in pair.itertuples(index=False):
-            ids = np.asarray(row.ids, np.int64)
-            values = np.asarray(row.values, np.float64).reshape(len(ids), -1)
-            sides.append((ids, np.asarray(row.labels, np.float64), values, np.sqrt((values * values).sum(axis=1))))
-        first, last = sides[0], sides[-1]
-        rough = (first[2] / first[3][:, None]) @ (last[2] / last[3][:, None]).T
-        ways = [(first, last, rough)] + ([(last, first, rough.T)] if len(sides) > 1 else [])
-        found = []
-        for (query_ids, _, queries, query_norms), (ids, labels, values, norms), rows in ways:
-            for query_id, query, norm, row in zip(query_ids, queries, query_norms, rows):
-                at, score = _nearest_in(ids, values, norms, query_id, query, norm, row, k)
-                found.append(pd.DataFrame({"query_vec_id": query_id, "vec_id": ids[at], "similarity": score,
-                                           "label": labels[at]}))
-        return pd.concat(found).astype({"label": "Int32"})
-
-    survivors = met.groupBy("low", "high").applyInPandas(
-        compare, "query_vec_id long, vec_id long, similarity double, label int")
-    top = top_k_per(survivors, "query_vec_id", [F.col("similarity").desc(), F.col("vec_id").asc()], k)
+    wanted = min(MOST_CENTRES, max(1, -(-live.count() // block_size)))
+    rows = live.select("embedding", F.xxhash64("vec_id").alias("h"), "vec_id").orderBy("h", "vec_id").limit(wanted).collect()
+    centres = np.array([r["embedding"] for r in rows], np.float64)
+    centres = centres / np.linalg.norm(centres, axis=1, keepdims=True) if len(rows) else np.ones((1, 1))
+
+    def place(parts):
+        for part in parts:
+            values = np.array(part["embedding"].tolist(), np.float64)
+            likeness = values @ centres.T / np.linalg.norm(values, axis=1, keepdims=True)
+            yield pd.DataFrame({"vec_id": part["vec_id"], "centre": likeness.argmax(axis=1),
+                                "angle": np.arccos(np.clip(likeness.max(axis=1), -1, 1))})
+
+    placed = live.select("vec_id", "embedding").mapInPandas(place, "vec_id long, centre int, angle double").checkpoint()
+    groups = {r["centre"]: r for r in placed.groupBy("centre").agg(
+        F.count(F.lit(1)).alias("n"), F.max("angle").alias("radius")).collect()}
+    parts = [-(-groups[c]["n"] // block_size) if c in groups else 0 for c in range(len(centres))]
+    sizes = F.array(*map(F.lit, parts))
+    blocks = live.join(placed, "vec_id").withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), F.greatest(F.get(sizes, "centre"), F.lit(1))).cast("int")).groupBy("centre", "part").agg(
+        F.collect_list(F.struct("vec_id", "label", "embedding")).alias("rows")).select(
+        "centre", F.struct("centre", "part").alias("block"), F.col("rows.vec_id").alias("ids"),
+        F.col("rows.label").alias("labels"), F.flatten("rows.embedding").alias("values"))
+    found = "query_vec_id long, vec_id long, similarity double, label int, centre int"
+
+    def compared(met: DataFrame) -> DataFrame:
+        pairs = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        return pairs.groupBy("low", "high").applyInPandas(lambda pair: _compare(pair, k), found)
+
+    own = compared(blocks.withColumn("other", F.col("block"))).checkpoint()
+    kth = own.groupBy("centre", "query_vec_id").agg(
+        F.when(F.count(F.lit(1)) >= k, F.min("similarity")).otherwise(-1.0).alias("kth")).groupBy("centre").agg(F.min("kth"))
+    reach = np.full(len(centres), np.pi)
+    for centre, similarity in kth.collect():
+        reach[centre] = np.arccos(np.clip(similarity, -1, 1))
+    radius = np.array([groups[c]["radius"] if c in groups else 0.0 for c in range(len(centres))])
+    near = partner_centres(np.arccos(np.clip(centres @ centres.T, -1, 1)), radius, reach)
+    partners = vectors.sparkSession.createDataFrame(
+        [(c, [(int(d), parts[d]) for d in np.flatnonzero(near[c]) if parts[d]]) for c in range(len(centres))],
+        "centre int, partners array<struct<centre: int, parts: int>>")
+    met = blocks.join(F.broadcast(partners), "centre").select(
+        *blocks.columns, F.explode("partners").alias("p")).select(
+        *blocks.columns, F.explode(F.transform(F.sequence(F.lit(0), F.col("p.parts") - 1), lambda part: F.struct(
+            F.col("p.centre").alias("centre"), part.alias("part")))).alias("other")).where("block <> other")
+    top = top_k_per(own.union(compared(met)), "query_vec_id", [F.col("similarity").desc(), F.col("vec_id").asc()], k)
     return top.select("query_vec_id", "rank", "vec_id", "similarity", "label")
 
 

@@ -197,3 +197,19 @@ def test_searches_read_a_stored_index_that_follows_changes(spark, scratch):
     assert search(rows) == first + 2
     few = store.read(retrieval.POSTINGS_TABLE).where(F.col("bucket").isin([1, 2]))
     assert 0 < len(few.inputFiles()) and few.count() < first
+
+
+def test_clustered_vectors_meet_few_groups(spark):
+    rng = np.random.default_rng(5)
+    centres = np.eye(12)
+    vecs = np.repeat(centres, 25, axis=0) + rng.normal(scale=0.02, size=(300, 12))
+    df = spark.createDataFrame([(i, None, v.tolist()) for i, v in enumerate(vecs)], "vec_id bigint, label int, embedding array<double>")
+    got = {}
+    for r in rv.vector_search(df, k=4, block_size=10).orderBy("query_vec_id", "rank").collect():
+        got.setdefault(r["query_vec_id"], []).append(r["vec_id"])
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    likeness = unit @ unit.T - 9 * np.eye(300)
+    assert got == {i: np.argsort(-likeness[i], kind="stable")[:4].tolist() for i in range(300)}
+    angles = np.arccos(np.clip(centres @ centres.T, -1, 1))
+    assert (rv.partner_centres(angles, np.full(12, 0.2), np.full(12, 0.3)) == np.eye(12, dtype=bool)).all()
+    assert rv.partner_centres(angles, np.full(12, 0.7), np.full(12, 0.3)).all()
