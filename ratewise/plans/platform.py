@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratewise.operators import telemetry as tel
 from ratewise.session import prepare
 from ratewise.sources.store import TableStore, default_store
-from ratewise.sources.tables import read_optional, table_path
+from ratewise.sources.tables import read_optional, table_path, utc_day_window
 
 DEFAULT_AS_OF = datetime(2027, 1, 1)
 SPAN_START = date(2024, 1, 1)
@@ -55,9 +55,10 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_optional(spark, table_path(data_dir, name), schema)
 
 
-def _load(spark: SparkSession, store: TableStore | None, table: str, fresh: DataFrame, key: list[str]) -> DataFrame:
+def _load(spark: SparkSession, store: TableStore | None, table: str, fresh: DataFrame, key: list[str],
+          among: Column | None = None) -> DataFrame:
     store = store or default_store(spark, "telemetry")
-    store.insert_new(table, fresh, key)
+    store.insert_new(table, fresh, key, among)
     return store.read(table)
 
 
@@ -66,7 +67,8 @@ def platform_usage_ingest(spark: SparkSession, data_dir: str, start_date: date =
                           as_of: datetime = DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
     """Insert-only load of compute-unit records of a date window; returns the target table."""
     fresh = tel.flatten_usage(raw(spark, data_dir, "platform_usage"), as_of, start_date, end_date, workspace_id)
-    return _load(spark, store, "telemetry_usage", fresh.select(*tel.USAGE_COLUMNS), ["record_id"])
+    return _load(spark, store, "telemetry_usage", fresh.select(*tel.USAGE_COLUMNS), ["record_id"],
+                 utc_day_window("usage_start_time", start_date, end_date))
 
 
 def job_run_ingest(spark: SparkSession, data_dir: str, start_date: date = SPAN_START, end_date: date = SPAN_END,
@@ -81,7 +83,8 @@ def query_history_ingest(spark: SparkSession, data_dir: str, warehouse_id: str,
                          as_of: datetime = DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
     fresh = tel.flatten_statements(raw(spark, data_dir, "query_history"), as_of, warehouse_id, start_date, end_date,
                                    workspace_id)
-    return _load(spark, store, "telemetry_queries", fresh.select(*tel.STATEMENT_COLUMNS), ["statement_id"])
+    return _load(spark, store, "telemetry_queries", fresh.select(*tel.STATEMENT_COLUMNS), ["statement_id"],
+                 utc_day_window("start_time", start_date, end_date))
 
 
 def usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -102,14 +102,16 @@ class TableStore:
             df = df.to(self.read(name).schema)
         df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
 
-    def insert_new(self, name: str, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    def insert_new(self, name: str, source: DataFrame, key: Sequence[str], among: Column | None = None) -> DataFrame:
         """Insert-only merge into a log table: append source rows whose key the table lacks.
 
-        The source must already hold one row per key.  Returns the rows appended,
+        The source must already hold one row per key.  ``among`` may narrow the table to the rows that can have
+        keys of the source; files and row groups without any are then not read.  Returns the rows appended,
         materialised before the append so that they do not change once it lands.
         """
         if self.exists(name):
             target = self.read(name)
+            target = target if among is None else target.where(among)
             fresh = source.join(target.select(*key), list(key), "left_anti").to(target.schema)
         else:
             fresh = source

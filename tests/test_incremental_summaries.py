@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -11,7 +11,7 @@ from ratewise.operators import anomalies as an
 from ratewise.operators import rating
 from ratewise.plans import monitoring, platform
 from ratewise.sources.store import TableStore
-from ratewise.sources.tables import read_table
+from ratewise.sources.tables import read_table, utc_day_window
 
 AS_OF = monitoring.DEFAULT_AS_OF
 KEY = ["customer_id", "event_month", "anomaly_type"]
@@ -65,3 +65,14 @@ def test_latency_percentiles_come_from_hourly_summaries(spark, sf0001, scratch):
     summaries = store.read(platform.LATENCY_HOURS).count()
     platform.warehouse_latency_report(spark, sf0001, store)
     assert store.read(platform.LATENCY_HOURS).count() == summaries
+
+
+def test_a_days_load_meets_only_rows_of_that_day(spark, sf0001, scratch):
+    store = TableStore(spark, scratch)
+    first, second = date(2025, 3, 1), date(2025, 3, 14)
+    for start, end in ((first, second), (first, first), (first, first + timedelta(days=20)), (second, second)):
+        loaded = platform.platform_usage_ingest(spark, sf0001, start, end, store=store)
+    whole = platform.platform_usage_ingest(spark, sf0001, first, first + timedelta(days=20), store=TableStore(spark, scratch + "-whole"))
+    assert whole.count() > 0 and sorted(loaded.select("record_id").collect()) == sorted(whole.select("record_id").collect())
+    plan = loaded.where(utc_day_window("usage_start_time", first, first))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(usage_start_time" in plan
