@@ -36,7 +36,8 @@ WINDOWS_AT_ONCE = 200_000
 REMEMBERED = 200_000
 CHUNK_BYTES = 4 << 20
 
-ANCHORS = "anchor long, id long, start long, windows int"
+# ``run`` holds where a run of windows starts and, in its last byte, how many there are.
+ANCHORS = "anchor long, id long, run long"
 PIECES = "anchor long, id long, start long, end long, piece binary"
 SPANS = "id long, start long, end long"
 
@@ -91,8 +92,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = np.diff(np.r_[new, len(low)])[inside[new]]
             new = new[inside[new]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(low[new].view(np.int64)), pa.array(ids[of[new]]), pa.array(place[new] - starts[of[new]]),
-                 pa.array(windows.astype(np.int32))], ["anchor", "id", "start", "windows"])
+                [pa.array(low[new].view(np.int64)), pa.array(ids[of[new]]),
+                 pa.array((place[new] - starts[of[new]]) * 256 + windows)], ["anchor", "id", "run"])
 
 
 class _FirstCopies:
@@ -135,8 +136,9 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for id_, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
             data = text.as_buffer().to_pybytes()
-            for start, windows, anchor, often in zip(*(runs.values.field(i).to_pylist() for i in range(4))):
-                if often:
+            for run, anchor in zip(*(runs.values.field(i).to_pylist() for i in range(2))):
+                start, windows = divmod(run, 256)
+                if anchor is None:
                     for at in range(start, start + windows):
                         window = data[at:at + MATCH]
                         copies.add(window, xxhash.xxh3_64_intdigest(window) - 2**63, id_, at)
@@ -262,7 +264,8 @@ def _spans(texts: DataFrame) -> DataFrame:
     texts = texts.where(F.octet_length("text") >= MATCH)
     anchors = texts.mapInArrow(_anchors, ANCHORS)
     again = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    run = F.struct("start", "windows", "anchor", (F.col("times") > FREQUENT).alias("often"))
+    # Frequent anchors are left out: each of their windows goes its own way.
+    run = F.struct("run", F.when(F.col("times") <= FREQUENT, F.col("anchor")).alias("anchor"))
     runs = anchors.join(again, "anchor").groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
     # In order, so that a task that runs again keeps the same first copies.
     pieces = (texts.join(runs, "id").sortWithinPartitions("id")
