@@ -228,3 +228,22 @@ def plan_summary_by_domain(summary: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customer_count"), F.count(F.lit(1)).alias("invoice_count"),
         *[mean(a).alias(f"avg_{a}") for a in amounts], F.grouping("plan_name").alias("_all_plans"))
     return grouped.where(F.col("plan_name").isNotNull() | (F.col("_all_plans") == 1)).drop("_all_plans")
+
+
+FORECAST_MONTHS = 12
+
+
+def bill_forecast(invoice: DataFrame, month: str) -> DataFrame:
+    """The bill to expect in ``month`` from each customer's earlier invoices: the median of the newest twelve.
+
+    Most months cost the plan's fee, and a few hold a large one-off charge.  The median passes over those,
+    where the last bill or a mean would repeat them.
+    """
+    newest_first = F.reverse(F.array_sort(F.collect_list(F.struct("event_month", F.col("total_charges").cast("double").alias("usd")))))
+    past = invoice.where(F.col("event_month") < month).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("history_months"), newest_first.alias("_bills"))
+    usd = F.array_sort(F.slice(F.col("_bills.usd"), 1, FORECAST_MONTHS))
+    n = F.size(usd)
+    median = (usd[F.floor((n - 1) / 2).cast("int")] + usd[F.floor(n / 2).cast("int")]) / 2
+    return past.select("customer_id", F.lit(month).alias("event_month"), "history_months",
+                       F.greatest(median, F.lit(0.0)).alias("forecast_usd"))

@@ -97,8 +97,8 @@ def customer_pricing(customers: DataFrame, plans: DataFrame, keep_unknown_plans:
     )
 
 
-def billable_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
-    """Events of a kept customer's device at or after contract start midnight, exact copies once."""
+def held_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Events of a kept customer's device at or after contract start midnight, exact copies included."""
     holders = (
         pricing.select(
             "device_id", "customer_id", "plan_key", "contract_start_dt",
@@ -111,7 +111,17 @@ def billable_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
     return joined.select(
         events["device_id"], "event_type", "minutes", "bytes_transferred", "event_ts",
         "customer_id", "plan_key", "contract_start_dt",
-    ).distinct()
+    )
+
+
+def billable_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
+    """The held events that are billed: exact copies once."""
+    return held_events(events, pricing).distinct()
+
+
+def billed_months(events: DataFrame, pricing: DataFrame) -> DataFrame:
+    """The ``customer_id, event_month`` pairs that get an invoice; nothing is rated to find them."""
+    return held_events(events, pricing).select("customer_id", m.event_month().alias("event_month")).distinct()
 
 
 def monthly_usage(billable: DataFrame, keys: list[str]) -> DataFrame:
@@ -266,11 +276,13 @@ __all__ = [
     "INVOICE_COLUMNS",
     "LIMIT_TYPE",
     "billable_events",
+    "billed_months",
     "charges_for",
     "customer_pricing",
     "dedupe_customers",
     "device_holders",
     "device_monthly_usage",
+    "held_events",
     "invoices",
     "monthly_usage",
     "price_usage",

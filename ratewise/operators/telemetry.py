@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions import metering as m
 from ratewise.functions.money import round_half_up
 from ratewise.session import checkpoint_root
 from ratewise.sources.tables import utc_day_window
@@ -100,15 +101,12 @@ def flatten_statements(raw: DataFrame, as_of: datetime, warehouse_id: str | None
 COST_KEYS = ["usage_date", "sku_name", "usage_type", "job_id", "warehouse_id", "endpoint_name"]
 
 
-def daily_platform_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Daily units and list-price cost by SKU, usage type, job, warehouse and endpoint.
+def day_prices(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """``list_price_per_unit`` for every SKU and day of ``usage`` that has one.
 
-    The day's price is the non-null default of the period holding the day's
-    midnight (latest start wins).  Units are summed first, so the price join
-    sees one row per SKU and day, never one per record.
+    It is the non-null default of the period holding the day's midnight (latest start wins).
     """
-    daily = usage.groupBy(*COST_KEYS).agg(F.sum("usage_quantity").alias("units"))
-    days = daily.select("sku_name", "usage_date").distinct()
+    days = usage.select("sku_name", "usage_date").distinct()
     card = (
         prices.where(F.col("pricing.default").isNotNull()).select(
             F.col("sku_name").alias("_sku"), "price_start_time", "price_end_time",
@@ -123,16 +121,70 @@ def daily_platform_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
         & (F.col("price_end_time").isNull() | (midnight < F.col("price_end_time"))),
         "inner",
     )
-    day_price = covered.groupBy("sku_name", "usage_date").agg(
+    return covered.groupBy("sku_name", "usage_date").agg(
         F.max_by("price", F.struct("price_start_time", "price")).alias("list_price_per_unit")
     )
-    out = daily.join(day_price, ["sku_name", "usage_date"], "left")
+
+
+def daily_platform_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Daily units and list-price cost by SKU, usage type, job, warehouse and endpoint.
+
+    Units are summed first, so the price join sees one row per SKU and day, never one per record.
+    """
+    daily = usage.groupBy(*COST_KEYS).agg(F.sum("usage_quantity").alias("units"))
+    out = daily.join(day_prices(daily, prices), ["sku_name", "usage_date"], "left")
     return out.select(
         *COST_KEYS, "units", "list_price_per_unit",
         F.coalesce(F.col("units") * F.col("list_price_per_unit"), F.lit(0.0)).alias("estimated_cost_usd"),
     )
 
 
+HOUR = 3600
+
+
+def _by_hour(df: DataFrame, start: str, end: str) -> DataFrame:
+    """``df`` once for every hour that its time span touches; a row without a span keeps a null hour."""
+    first, last = F.unix_seconds(start), F.unix_seconds(end)
+    hours = F.when(F.col(start) < F.col(end), F.sequence(F.floor(first / HOUR), F.floor(last / HOUR)))
+    return df.select("*", F.explode_outer(hours).alias("hour"))
+
+
+def job_run_cost(usage: DataFrame, prices: DataFrame, runs: DataFrame) -> DataFrame:
+    """Monthly list-price cost of each job, divided by the outcome of the runs that caused it.
+
+    A record's cost goes to the runs of its job in proportion to how long they overlap it.  Records and
+    runs meet by job and hour, so that a job with many runs is spread over tasks and never compares all
+    its records with all its runs.
+    """
+    cost = F.coalesce(F.col("usage_quantity") * F.col("list_price_per_unit"), F.lit(0.0))
+    records = usage.where("job_id is not null")
+    priced = records.join(day_prices(records, prices), ["sku_name", "usage_date"], "left").select(
+        "record_id", "job_id", m.event_month("usage_start_time").alias("event_month"), cost.alias("cost"),
+        F.col("usage_start_time").alias("_from"), F.col("usage_end_time").alias("_to"))
+    ran = _by_hour(runs.where("start_time < end_time").select(
+        F.col("job_id").cast("string").alias("_job"), "start_time", "end_time", "result_state"), "start_time", "end_time")
+    ran = ran.withColumnRenamed("hour", "_hour")
+    pieces = _by_hour(priced, "_from", "_to")
+    begin, end = F.greatest("_from", "start_time"), F.least("_to", "end_time")
+    # Two spans may share several hours: they count in the one in which their overlap begins.
+    meets = ((F.col("job_id") == F.col("_job")) & (F.col("hour") == F.col("_hour")) & (begin < end)
+             & (F.col("hour") == F.floor(F.unix_seconds(begin) / HOUR)))
+    length = F.when(F.col("_hour").isNotNull(), F.unix_micros(end) - F.unix_micros(begin))
+    state = F.col("result_state")
+    outcomes = {"succeeded": state == "SUCCESS", "failed": state.isin("FAILED", "TIMED_OUT")}
+    shared = pieces.join(ran, meets, "left").groupBy("record_id", "job_id", "event_month", "cost").agg(
+        F.sum(length).alias("_all"), *(F.coalesce(F.sum(F.when(c, length)), F.lit(0)).alias(n) for n, c in outcomes.items()))
+
+    def part(micros: Column) -> Column:
+        return F.sum(F.coalesce(F.col("cost") * F.try_divide(micros, F.col("_all")), F.lit(0.0)))
+
+    return shared.groupBy("job_id", "event_month").agg(
+        F.sum("cost").alias("total_usd"), part(F.col("succeeded")).alias("succeeded_usd"), part(F.col("failed")).alias("failed_usd"),
+        part(F.col("_all") - F.col("succeeded") - F.col("failed")).alias("other_usd"),
+        F.sum(F.when(F.col("_all").isNull(), F.col("cost")).otherwise(0.0)).alias("unassigned_usd"),
+    )
+
+
 def latest_run_state(runs: DataFrame) -> DataFrame:
     """Each job's most recently started run (ties: larger run id) and its state."""
     latest = runs.groupBy("job_id").agg(

@@ -221,3 +221,17 @@ def customer_lookup(spark: SparkSession, data_dir: str, requests: DataFrame) ->
 
 def customer_pii_lookup(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
     return lookups.customer_pii_lookup(requests, read_table(spark, data_dir, "subscribers"))
+
+
+def bill_forecast(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """What every customer's bill will be in ``month``, by default the latest month with an invoice.
+
+    Only usage from before the month is read for the forecasts.
+    """
+    prepare(spark)
+    subscribers, plans, events = (read_table(spark, data_dir, t) for t in BILLING_INPUTS)
+    if month is None:
+        pricing = rating.customer_pricing(rating.dedupe_customers(subscribers), plans)
+        month = rating.held_events(events, pricing).agg(F.date_format(F.max("event_ts"), "yyyy-MM")).first()[0] or ""
+    earlier = events.where(F.col("event_ts") < F.try_to_timestamp(F.lit(month), F.lit("yyyy-MM")))
+    return analytics.bill_forecast(rating.invoices(subscribers, plans, earlier), month)

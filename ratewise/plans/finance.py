@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.ids import parse_whole_id_literal
 from ratewise.operators import finance as fin
-from ratewise.operators import quality
+from ratewise.operators import quality, rating
 from ratewise.operators.lookups import id_filter
 from ratewise.plans.billing import BILLING_INPUTS, raw_invoices
 from ratewise.session import checkpoint_root, prepare
@@ -151,3 +151,18 @@ def join_fanout_check(spark: SparkSession, data_dir: str, max_ratio: float = MAX
 def table_change_feed(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Row-level inserts, updates and deletes between two snapshots of a keyed table."""
     return table_changes(old, new, key)
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = date(2026, 12, 31)) -> DataFrame:
+    """What customers still owe, by account type, segment and days past due."""
+    prepare(spark)
+    return fin.receivables_aging(read_table(spark, data_dir, "erp_orders"), read_table(spark, data_dir, "erp_accounts"), as_of)
+
+
+def erp_revenue_without_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that the ERP recognised for months in which the customer got no invoice, with the cause."""
+    prepare(spark)
+    subscribers, plans = read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "rate_plans")
+    kept = rating.dedupe_customers(subscribers)
+    billed = rating.billed_months(read_table(spark, data_dir, "usage_events"), rating.customer_pricing(kept, plans))
+    return fin.revenue_without_invoice(read_table(spark, data_dir, "erp_orders"), billed, subscribers, kept, plans)

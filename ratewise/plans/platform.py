@@ -104,6 +104,13 @@ def daily_platform_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return tel.daily_platform_cost(usage(spark, data_dir), raw(spark, data_dir, "list_prices"))
 
 
+def job_run_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each job costs per month, and how much of it went into failed runs."""
+    span = (DEFAULT_AS_OF, SPAN_START, SPAN_END)
+    return tel.job_run_cost(tel.flatten_usage(raw(spark, data_dir, "platform_usage"), *span),
+                            raw(spark, data_dir, "list_prices"), tel.flatten_runs(raw(spark, data_dir, "job_runs"), *span))
+
+
 def latest_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return tel.latest_run_state(runs(spark, data_dir))
 

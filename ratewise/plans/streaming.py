@@ -11,11 +11,14 @@ from ratewise.session import prepare
 from ratewise.sources.store import TableStore, default_store
 from ratewise.sources.tables import read_table
 from ratewise.streaming import running as rs
+from ratewise.streaming import warnings as ws
 
 ENRICHED_TABLE = "billing_events_streaming"
 SEEN_TABLE = "billing_events_counted"
 RUNNING_TABLE = "billing_monthly_running"
 CLOSED_TABLE = "billing_monthly_closed"
+DATA_EVENTS_TABLE = "allowance_events_counted"
+WARNING_TABLE = "allowance_warnings"
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +117,19 @@ def estimate_vs_billed(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("billed_total") - F.col("estimated_total")).alias("gap_usd"),
         "customers_estimated", "customers_billed", "customers_both",
     )
+
+
+def allowance_warning_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                             source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Warn customers who reach 80 and 100 percent of their data allowance; returns when each threshold was reached.
+
+    Reads all event files not yet seen.  The warnings given so far are in the store's warning table.
+    """
+    prepare(spark)
+    store = store or default_store(spark, "streaming")
+    ws.start_allowance_warnings(
+        spark, source_path or f"{data_dir}/usage_events.parque[t]", read_table(spark, data_dir, "subscribers"),
+        read_table(spark, data_dir, "rate_plans"), store.path(DATA_EVENTS_TABLE), store.path(WARNING_TABLE),
+        store.path("_checkpoints/allowance"), max_files_per_trigger,
+    ).awaitTermination()
+    return ws.reached_thresholds(ws.counted_events(spark, store.path(DATA_EVENTS_TABLE)))
