@@ -47,37 +47,56 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
                          F.least(F.col("most").cast("double"), F.col("weight") * level).alias("target"))
 
 
-def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-             seed: int = 11) -> DataFrame:
-    """``doc_id, size, source_size, target, copies`` for every document: how often the mix repeats it.
-
-    Null and empty texts have size 0.  A source without words has target 0.  Repeated rows are
-    placed one by one.  The same documents and seed give the same copies on every run.
-    """
+def _copies(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    """The plan of the mix, with the source and a hash of the text of every row."""
     sizes = checkpointed(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                     word_count(F.col(text_col)).alias("size")))
+                                     word_count(F.col(text_col)).alias("size"),
+                                     F.xxhash64(text_col).alias("text_hash")))
     targets = checkpointed(source_targets(sizes))
-    placed = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop("source")
+    placed = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
               .withColumn("step", F.floor(SIZE_STEPS_PER_DOUBLING * F.log2(F.col("size") + 1)))
               .withColumn("cut", F.pmod(F.xxhash64("doc_id"), F.lit(CUTS))))
     part = ["source_no", "step", "cut"]
     ahead = Window.partitionBy("source_no").orderBy("step", "cut").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy(*part).count()
               .select(*part, F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("start")))
-    place = F.col("start") + F.row_number().over(Window.partitionBy(*part).orderBy("size", "doc_id"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy(*part).orderBy("size", "doc_id", "text_hash"))
     expected = F.coalesce(F.try_divide("target", F.col("source_size")), F.lit(0.0))
     offset = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # Whole copies go to every document; the rest of the expectation, below one, decides about one more.
     rest = expected - F.floor(expected)
     crossed = F.floor(offset + rest * F.col("place")) - F.floor(offset + rest * (F.col("place") - 1))
     return (placed.join(starts, part).withColumn("place", place)
-            .select("doc_id", "size", "source_size", "target", (F.floor(expected) + crossed).alias("copies")))
+            .select("doc_id", "source", "text_hash", "size", "source_size", "target", (F.floor(expected) + crossed).alias("copies")))
+
+
+def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             seed: int = 11) -> DataFrame:
+    """``doc_id, size, source_size, target, copies`` for every document: how often the mix repeats it.
+
+    Null and empty texts have size 0.  A source without words has target 0.  Repeated rows are
+    placed one by one.  The same documents and seed give the same copies on every run.
+    """
+    return _copies(docs, id_col, text_col, source_col, seed).drop("source", "text_hash")
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``plan_mix`` says; rows without an id are left out."""
-    copies = (plan_mix(docs, id_col, text_col, source_col).where("copies > 0")
-              .groupBy(F.col("doc_id").alias(id_col)).agg(F.max("copies").alias("__copies")))
-    return (docs.join(copies, id_col)
-            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-            .select(docs.columns))
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                seed: int = 11) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``plan_mix`` says; rows without an id are left out.
+
+    Different rows may share an id: they are told apart by their source and text.
+    """
+    line = Window.partitionBy("doc_id").orderBy("source", "text_hash")
+    planned = checkpointed(
+        _copies(docs, id_col, text_col, source_col, seed).where("doc_id is not null")
+        .select("doc_id", "copies", F.row_number().over(line).alias("nth"),
+                F.count(F.lit(1)).over(Window.partitionBy("doc_id")).alias("rows")))
+    # A row travels in one column, so that no name of the table can clash.
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
+                       F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash"))
+    mixed = rows.join(planned.where("rows = 1 and copies > 0"), "doc_id").select("row", "copies")
+    shared = planned.where("rows > 1")
+    if not shared.isEmpty():
+        numbered = rows.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("nth", F.row_number().over(line))
+        mixed = mixed.unionByName(numbered.join(shared.where("copies > 0"), ["doc_id", "nth"]).select("row", "copies"))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

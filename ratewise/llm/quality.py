@@ -3,18 +3,21 @@
 One classifier sees only the text (character classes, repetition, word shapes), the
 other only the page's metadata (language, source, declared length).  Both start from the
 labelled sample.  In every round each labels the unlabelled documents that it is
-surest about, and the other trains on them too.  Held-out labels then calibrate both views
+sure about, and the other trains on them too.  Held-out labels then calibrate both views
 and weigh them in one score, with which every document is rated.
 
-Only samples of bounded size reach the driver: at most ``LABELLED`` labelled and
-``UNLABELLED`` other documents, chosen by a hash of the id, as rows of numbers.
+Each round rates all unlabelled documents where they lie.  Only samples of bounded size reach
+the driver, as rows of numbers: at most ``LABELLED`` labelled documents, and in each round up to
+``TAUGHT`` that a view is sure about.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from operator import eq
 
 import numpy as np
@@ -23,8 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from ratewise.llm.storage import checkpointed
+
 LABELLED = 8000
-UNLABELLED = 8000
+TAUGHT = 4000
 ROUNDS = 4
 SURE = 0.98
 REJECT_BELOW = 0.5
@@ -115,36 +120,30 @@ class QualityModel:
         return _sigmoid(self.combined.logit(np.c_[self.text.logit(text_rows), self.metadata.logit(metadata_rows)]))
 
 
-def co_train(text_rows: np.ndarray, metadata_rows: np.ndarray, labels: np.ndarray) -> QualityModel:
-    """Fit both views; ``labels`` holds 0, 1, or NaN for unlabelled rows.
+Teacher = Callable[[int, Logistic, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
-    Without labels of both kinds nothing can be told apart and all documents score 1.
+def co_train(text_rows: np.ndarray, metadata_rows: np.ndarray, labels: np.ndarray, teach: Teacher) -> QualityModel:
+    """Fit both views on rows with labels 0 and 1, and on what they teach each other.
+
+    ``teach(view, model, size)`` returns up to ``size`` unlabelled documents that the model of a view (0 for
+    text, 1 for metadata) is sure about: their rows in both views, and the labels it gives them.  Without
+    labels of both kinds nothing can be told apart and all documents score 1.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    if len(set(labels[known])) < 2 or min(np.bincount(labels[known].astype(int))) < 5:
+    if len(set(labels)) < 2 or min(np.bincount(labels.astype(int))) < 5:
         return QualityModel(None, None, None, 1.0)
-    held_out, base = known[::4], np.setdiff1d(known, known[::4])
+    held_out = np.arange(len(labels)) % 4 == 0
+    base = ~held_out
     if len(set(labels[base])) < 2 or len(set(labels[held_out])) < 2:
-        held_out = base = known
-    pool = np.flatnonzero(np.isnan(labels))
+        held_out = base = np.full(len(labels), True)
     views = (text_rows, metadata_rows)
-    extra = [(np.empty(0, int), np.empty(0))] * 2
-    models: list[Logistic] = []
-    for turn in range(ROUNDS + 1):
-        models = [Logistic.fit(view[np.r_[base, rows]], np.r_[labels[base], given])
-                  for view, (rows, given) in zip(views, extra)]
-        if turn == ROUNDS or not len(pool):
-            break
-        # A view teaches the other one more of its surest documents each round.
-        taught = []
-        for view, model in zip(views, models):
-            p = _sigmoid(model.logit(view[pool]))
-            sure = np.flatnonzero(np.maximum(p, 1 - p) >= SURE)
-            surest = sure[np.argsort(-np.abs(p[sure] - 0.5), kind="stable")][:len(pool) * (turn + 1) // (2 * ROUNDS)]
-            taught.append((pool[surest], (p[surest] >= 0.5).astype(float)))
-        extra = [taught[1], taught[0]]
+    models = [Logistic.fit(view[base], labels[base]) for view in views]
+    for turn in range(1, ROUNDS + 1):
+        # A view teaches the other one more documents each round.
+        taught = [teach(i, model, TAUGHT * turn // ROUNDS) for i, model in enumerate(models)]
+        models = [Logistic.fit(np.r_[views[i][base], taught[1 - i][i]], np.r_[labels[base], taught[1 - i][2]]) for i in (0, 1)]
     logits = np.c_[models[0].logit(text_rows[held_out]), models[1].logit(metadata_rows[held_out])]
-    return QualityModel(*models, Logistic.fit(logits, labels[held_out]), float(labels[known].mean()))
+    return QualityModel(*models, Logistic.fit(logits, labels[held_out]), float(labels.mean()))
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -152,8 +151,28 @@ def _text_rows(texts: pd.Series) -> pd.Series:
     return pd.Series([text_features(t) for t in texts], dtype=object)
 
 
-def _sample(ids: DataFrame, size: int) -> DataFrame:
-    return ids.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(size)
+@F.pandas_udf(ArrayType(DoubleType()))
+def _metadata_rows(langs: pd.Series, sources: pd.Series, sizes: pd.Series) -> pd.Series:
+    return pd.Series([metadata_features(*row) for row in zip(langs, sources, sizes)], dtype=object)
+
+
+def _matrix(rows: pd.Series, width: int) -> np.ndarray:
+    return np.array(rows.tolist(), float).reshape(-1, width)
+
+
+VIEWS = (("text_row", TEXT_FEATURES), ("metadata_row", METADATA_SLOTS + 2))
+
+
+def _sure_documents(unlabelled: DataFrame, view: int, model: Logistic, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An even choice of ``size`` among all documents that the model of a view is sure about."""
+
+    def chance(rows: pd.Series) -> pd.Series:
+        return pd.Series(_sigmoid(model.logit(_matrix(rows, VIEWS[view][1]))))
+
+    rated = unlabelled.withColumn("chance", F.pandas_udf(chance, DoubleType())(VIEWS[view][0]))
+    sure = rated.where((F.col("chance") >= SURE) | (F.col("chance") <= 1 - SURE))
+    rows = sure.orderBy(F.xxhash64("id", F.lit(view)), "id", "chance").limit(size).toPandas()
+    return (*(_matrix(rows[name], width) for name, width in VIEWS), (rows["chance"] >= 0.5).to_numpy(float))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
@@ -162,17 +181,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     Null labels and labels of unknown documents are ignored; of repeated ones the lowest counts.
     """
     given = labels.where("quality is not null").groupBy(F.col("doc_id").alias("id")).agg(F.min("quality").alias("quality"))
-    ids = docs.select(F.col(id_col).alias("id")).where("id is not null")
-    chosen = _sample(ids.join(given, "id"), LABELLED).unionByName(
-        _sample(ids.join(given, "id", "left_anti").withColumn("quality", F.lit(None).cast("int")), UNLABELLED))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), "lang", "source", "n_chars")
-            .join(F.broadcast(chosen), "id")
-            .select("id", "quality", _text_rows("text").alias("features"), "lang", "source", "n_chars")
-            .toPandas().sort_values("id", kind="stable"))
-    if rows.empty:
-        return QualityModel(None, None, None, 1.0)
-    metadata = [metadata_features(*r) for r in rows[["lang", "source", "n_chars"]].itertuples(index=False)]
-    return co_train(np.array(rows["features"].tolist()), np.array(metadata), rows["quality"].to_numpy(float, na_value=np.nan))
+    rows = checkpointed(
+        docs.where(F.col(id_col).isNotNull())
+        .select(F.col(id_col).alias("id"), _text_rows(text_col).alias("text_row"),
+                _metadata_rows("lang", "source", F.col("n_chars").cast("double")).alias("metadata_row"))
+        .join(given, "id", "left"))
+    known = (rows.where("quality is not null").orderBy(F.xxhash64("id", F.lit(5)), "id").limit(LABELLED)
+             .toPandas().sort_values("id", kind="stable"))
+    unlabelled = rows.where("quality is null").drop("quality")
+    return co_train(*(_matrix(known[name], width) for name, width in VIEWS), known["quality"].to_numpy(float),
+                    partial(_sure_documents, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

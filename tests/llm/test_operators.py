@@ -160,6 +160,25 @@ def test_quality_on_held_out_labels(spark, words):
     assert all((r["quality_score"] >= quality.REJECT_BELOW) == (r["doc_id"] % 2 == 0) for r in scored)
 
 
+def test_views_teach_each_other_from_all_unlabelled_documents(spark, words, monkeypatch):
+    rng = random.Random(5)
+    docs = table(spark, [" ".join(w + "###" * (i % 2) for w in rng.choices(words, k=40)) for i in range(400)],
+                 ["ab"[i % 2] for i in range(400)])
+    labels = docs.where("doc_id < 60").select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    sizes = []
+    teach = quality._sure_documents
+
+    def watched(*args):
+        taught = teach(*args)
+        sizes.append(len(taught[2]))
+        return taught
+
+    monkeypatch.setattr(quality, "_sure_documents", watched)
+    monkeypatch.setattr(quality, "TAUGHT", 200)
+    quality.train_quality(docs, labels)
+    assert sizes == [50, 50, 100, 100, 150, 150, 200, 200]
+
+
 def test_packing_is_complete_and_free_of_conflicts(spark, texts):
     docs = table(spark, texts)
     rows = packing.pack_documents(docs, capacity=64).toPandas()
@@ -273,6 +292,18 @@ def test_mix_meets_targets(spark, words):
     assert plan.equals(mixing.plan_mix(docs.orderBy(F.rand())).toPandas().sort_values("doc_id").reset_index(drop=True).set_index(plan.index))
 
 
+def test_mix_of_repeated_ids_and_clashing_columns(spark, words):
+    rng = random.Random(9)
+    docs = table(spark, [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(300)], [None if i % 3 else "a" for i in range(300)])
+    docs = docs.withColumn("doc_id", F.col("doc_id") % 200).union(docs.where("doc_id < 9")).withColumns(
+        {"copies": F.lit("x"), "row": F.lit(1), "__copies": F.lit(2), "a.b": F.lit(3)})
+    plan, mixed = mixing.plan_mix(docs), mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns
+    counted = mixed.groupBy("doc_id", F.size(F.split("text", " ")).cast("long").alias("size")).count()
+    expected = plan.where("copies > 0").groupBy("doc_id", "size").agg(F.sum("copies"))
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License. mit-license!", "Licensed under CC BY-NC 4.0.", "the general public", None,
              "licence of mit", "This is licensed under the GNU General Public License, version 3.", "nc by cc under licensed 4 0"]
