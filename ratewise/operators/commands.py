@@ -145,6 +145,23 @@ def confirmed_commands(log: DataFrame) -> DataFrame:
     )
 
 
+def newly_confirmed(log: DataFrame, after: datetime | None, upto: datetime) -> DataFrame:
+    """The commands confirmed later than ``after`` and no later than ``upto``, decided as by the whole log.
+
+    A confirmation follows its stage within ten minutes, so only the rows since ten minutes before
+    ``after`` are decided.  Of older rows the tokens are read: one staged or cancelled by then can't be
+    confirmed any more.
+    """
+    rows = log.where(F.col("ts") <= F.lit(upto).cast("timestamp"))
+    if after is None:
+        return _applied(confirmed_commands(rows))
+    mark = F.lit(after).cast("timestamp")
+    since = mark - F.make_dt_interval(secs=F.lit(CONFIRM_WINDOW_SECONDS))
+    settled = rows.where((F.col("ts") <= since) & F.col("phase").isin("STAGE", "CANCEL")).select("token")
+    fresh = rows.where(F.col("ts") > since).join(settled, "token", "left_anti")
+    return _applied(confirmed_commands(fresh)).where(F.col("confirm_ts") > mark)
+
+
 def _applied(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("outcome") == "CONFIRMED")
 
@@ -153,8 +170,9 @@ def dispute_id_of(token: Column) -> Column:
     return F.concat(F.lit("DSP-"), token)
 
 
-def _creations(applied: DataFrame) -> DataFrame:
-    return applied.where(F.col("action") == CREATE).select(
+def _creations(applied: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The disputes that commands create, after those that the ``current`` table holds already."""
+    created = applied.where(F.col("action") == CREATE).select(
         dispute_id_of(F.col("token")).alias("dispute_id"),
         "customer_id",
         F.lit("AGENT_CREATED").alias("dispute_type"),
@@ -166,6 +184,11 @@ def _creations(applied: DataFrame) -> DataFrame:
         F.col("confirm_ts").alias("updated_at"),
         F.col("token").alias("_created_token"),
     )
+    if current is None:
+        return created
+    earlier = current.join(created.select("dispute_id"), "dispute_id", "left_anti")
+    token = F.substring("dispute_id", F.lit(len("DSP-") + 1), F.length("dispute_id"))
+    return earlier.withColumn("_created_token", token).unionByName(created)
 
 
 def _status_updates(applied: DataFrame, creations: DataFrame) -> DataFrame:
@@ -184,10 +207,13 @@ def _status_updates(applied: DataFrame, creations: DataFrame) -> DataFrame:
     return joined.withColumn("applied", exists_then)
 
 
-def apply_disputes(decisions: DataFrame) -> DataFrame:
-    """The dispute table after applying every confirmed create and status update in order."""
+def apply_disputes(decisions: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The dispute table after applying every confirmed create and status update in order.
+
+    With the ``current`` table, the commands continue it; they must be later than those it holds.
+    """
     applied = _applied(decisions)
-    creations = _creations(applied)
+    creations = _creations(applied, current)
     updates = _status_updates(applied, creations).where(F.col("applied"))
     last = updates.groupBy("target_id").agg(
         F.max_by(F.struct("new_status", "confirm_ts"), F.struct("confirm_ts", "token")).alias("u")
@@ -223,10 +249,13 @@ def acknowledgements(decisions: DataFrame, anomalies: DataFrame | None = None) -
     )
 
 
-def audit_trail(decisions: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Two audit rows per applied command: PENDING, then SUCCESS or FAILED."""
+def audit_trail(decisions: DataFrame, anomalies: DataFrame, disputes: DataFrame | None = None) -> DataFrame:
+    """Two audit rows per applied command: PENDING, then SUCCESS or FAILED.
+
+    Status updates may name disputes that the commands create or that ``disputes`` holds already.
+    """
     applied = _applied(decisions)
-    creations = _creations(applied)
+    creations = _creations(applied, disputes)
     update_state = _status_updates(applied, creations).select("token", F.col("applied").alias("_update_ok"))
     current = anomalies.select(F.col("anomaly_id").alias("target_id"), F.lit(True).alias("_anomaly_ok")).distinct()
     cmds = applied.join(update_state, "token", "left").join(current, "target_id", "left")

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ratewise.operators import anomalies as an
 from ratewise.operators import commands as cmd
@@ -24,6 +25,7 @@ from ratewise.sources.tables import read_table
 
 DISPUTE_TABLE = "billing_disputes"
 AUDIT_TABLE = "billing_write_audit"
+APPLIED_TABLE = "agent_actions_applied"
 
 CONFIRMED_COLUMNS = [
     "token", "action", "target_id", "customer_id", "new_status", "reason", "stage_ts", "outcome", "confirm_ts",
@@ -70,6 +72,41 @@ def agent_write_apply(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     return store.write_snapshot(DISPUTE_TABLE, folded)
 
 
+def agent_write_refresh(spark: SparkSession, data_dir: str, upto: datetime | None = None, as_of: datetime = DEFAULT_AS_OF,
+                        store: TableStore | None = None) -> DataFrame:
+    """Apply the commands confirmed since the last refresh to disputes, acknowledgements and audit.
+
+    Takes the log in order, up to ``upto`` (by default its newest row), and decides only what is new; the
+    tables equal those of ``agent_write_apply`` over the log so far.  How far the log is applied is written
+    last, so a refresh that failed is repeated, with the same result.  Rows that reach the log with a time
+    up to an earlier refresh are left to ``agent_write_apply``.
+    """
+    prepare(spark)
+    store = store or default_store(spark, "agent")
+    log = read_table(spark, data_dir, "agent_actions")
+    mark_schema = StructType([StructField("applied_upto", TimestampType())])
+    after = store.read_or_empty(APPLIED_TABLE, mark_schema).agg(F.max("applied_upto")).first()[0]
+    upto = upto or log.agg(F.max("ts")).first()[0]
+    current = store.read_or_empty(DISPUTE_TABLE, cmd.DISPUTE_SCHEMA)
+    if upto is None:
+        return current
+    checkpoint_root(spark)
+    confirmed = cmd.newly_confirmed(log, after, upto).checkpoint()
+    if not store.exists(ANOMALY_TABLE):
+        anomaly_detection_run(spark, data_dir, as_of, store)
+    anomalies = store.read(ANOMALY_TABLE)
+    store.insert_new(AUDIT_TABLE, cmd.audit_trail(confirmed, anomalies.select("anomaly_id"), current), ["operation_id", "phase_seq"])
+    acks = cmd.acknowledgements(confirmed, anomalies).drop("token")
+    if not acks.isEmpty():
+        new = acks.select("anomaly_id", F.struct(*an.ACK_COLUMNS).alias("_new"))
+        acked = anomalies.join(new, "anomaly_id", "left").withColumns(
+            {c: F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)) for c in an.ACK_COLUMNS})
+        store.write_snapshot(ANOMALY_TABLE, acked.select(anomalies.columns))
+    written = store.write_snapshot(DISPUTE_TABLE, cmd.with_escalations(cmd.apply_disputes(confirmed, current), current))
+    store.write_snapshot(APPLIED_TABLE, spark.createDataFrame([(upto,)], mark_schema))
+    return written
+
+
 def anomaly_acknowledgements(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return cmd.acknowledgements(decisions(spark, data_dir), detected_anomalies(spark, data_dir, as_of))
 

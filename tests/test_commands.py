@@ -120,3 +120,39 @@ def test_escalation_job_rerun_changes_nothing(spark, sf0001, scratch):
     assert store.read(agent.AUDIT_TABLE).count() == audit_rows
     statuses = {r["status"] for r in store.read(agent.DISPUTE_TABLE).collect()}
     assert "OPEN" not in statuses or first == 0
+
+
+def test_a_log_applied_in_parts_equals_the_whole(spark, sf0001, scratch):
+    rows = [  # a made-up log whose commands straddle the ends of its parts
+        _stage(1, "a", cmd.CREATE), _confirm(2, "a", T0 + timedelta(seconds=100)),
+        _stage(3, "b", cmd.CREATE, ts=T0 + timedelta(seconds=90)), _confirm(4, "b", T0 + timedelta(seconds=690)),
+        _stage(5, "u", cmd.UPDATE, "DSP-a", "CLOSED", ts=T0 + timedelta(seconds=500)), _confirm(6, "u", T0 + timedelta(seconds=900)),
+        _stage(7, "again", cmd.CREATE), _stage(8, "again", cmd.CREATE, ts=T0 + timedelta(seconds=2000)),
+        _confirm(9, "again", T0 + timedelta(seconds=2010)),
+        _confirm(10, "void", T0, phase="CANCEL"), _stage(11, "void", cmd.CREATE, ts=T0 + timedelta(seconds=2000)),
+        _confirm(12, "void", T0 + timedelta(seconds=2010)),
+        _stage(13, "early", cmd.UPDATE, "DSP-late", "CLOSED", ts=T0), _confirm(14, "early", T0 + timedelta(seconds=10)),
+        _stage(15, "late", cmd.CREATE, ts=T0 + timedelta(seconds=1990)), _confirm(16, "late", T0 + timedelta(seconds=2020)),
+    ]
+    log = spark.createDataFrame(rows, LOG)
+    anomalies = spark.createDataFrame([("x",)], "anomaly_id string")
+    whole = cmd.confirmed_commands(log)
+    disputes, audit, after = spark.createDataFrame([], cmd.DISPUTE_SCHEMA), [], None
+    for seconds in (95, 600, 899, 2005, 3000):
+        upto = T0 + timedelta(seconds=seconds)
+        part = cmd.newly_confirmed(log, after, upto)
+        audit += cmd.audit_trail(part, anomalies, disputes).collect()
+        disputes, after = cmd.apply_disputes(part, disputes).checkpoint(), upto
+    assert sorted(map(tuple, disputes.collect())) == sorted(map(tuple, cmd.apply_disputes(whole).collect()))
+    assert sorted(map(repr, audit)) == sorted(map(repr, cmd.audit_trail(whole, anomalies).collect()))
+    assert {r["dispute_id"] for r in disputes.collect()} == {"DSP-a", "DSP-b", "DSP-late"}
+
+
+def test_refreshes_build_the_tables_of_a_full_run(spark, sf0001, scratch):
+    full, parts = TableStore(spark, f"{scratch}/full"), TableStore(spark, f"{scratch}/parts")
+    agent.agent_write_apply(spark, sf0001, store=full)
+    for upto in (datetime(2025, 3, 1), datetime(2026, 2, 1), None, None):
+        agent.agent_write_refresh(spark, sf0001, upto, store=parts)
+    for table in (agent.DISPUTE_TABLE, agent.AUDIT_TABLE, agent.ANOMALY_TABLE):
+        expected = full.read(table)
+        assert sorted(map(repr, parts.read(table).select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
