@@ -154,7 +154,7 @@ def charges_for(rates: dict[str, F.Column], limit: F.Column) -> dict[str, F.Colu
     )
 
     def count(c: str) -> F.Column:
-        return F.col(c).cast("decimal(20,0)")
+        return F.col(c).cast("decimal(18,0)")
 
     return {
         "data_charges_outside_allowance": cents(overage),

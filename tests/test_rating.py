@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise.operators import rating
 
@@ -119,3 +120,12 @@ def test_megabytes_round_half_up_to_three_places(spark, plans):
     row = rating.invoices(subs, plans, ev).first()
     assert row["data_roaming_mb"] == Decimal("0.001")
     assert row["data_local_mb"] == Decimal("0.000")
+
+
+def test_rates_keep_their_tenth_place(spark):
+    usage = spark.range(1).selectExpr(
+        "cast(0 as decimal(18,3)) data_local_mb", "cast(0 as decimal(18,3)) data_roaming_mb", "1L call_mins_roaming",
+        "1L texts_roaming", "1L call_mins_international", "1L texts_international")
+    rates = {c: F.lit("0.0049999999").cast(rating.RATE_TYPE) for c in rating.PLAN_RATE_COLUMNS}
+    charges = rating.charges_for(rates, F.lit("1").cast(rating.LIMIT_TYPE))
+    assert set(usage.select(*charges.values()).first()) == {0}
