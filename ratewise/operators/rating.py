@@ -5,14 +5,13 @@ usage events --billable filter, exact-copy dedupe--> billable events
 billable events --meter, group by customer and month--> monthly usage
 monthly usage --price with the plan--> invoices
 
-The plan is two shuffles on the event side: one hashes every event column to
-drop exact copies (spreads even the busiest device), the next groups by
-customer and month after a map-side partial aggregate, so a hot device only
-ships one partial row per task.  Dimension joins carry no broadcast hint: the
-planner broadcasts a side only under spark.sql.autoBroadcastJoinThreshold, and
-adaptive execution re-plans with the measured size of the finished stage;
-beyond the threshold the join stays a sort-merge join whose skewed partitions
-(one device may send a tenth of all usage) AQE splits.
+The plan is two shuffles on the event side.  The first deals events by device and
+month: there they meet their customer and lose exact copies, and even a device
+that sends a tenth of all usage is spread over many tasks.  The next groups by
+customer and month after a map-side partial aggregate.  Dimension joins carry no
+broadcast hint: the planner broadcasts a side only under
+spark.sql.autoBroadcastJoinThreshold, and adaptive execution re-plans with the
+measured size of the finished stage.
 """
 
 from __future__ import annotations
@@ -23,6 +22,10 @@ from pyspark.sql import functions as F
 from ratewise.functions import metering as m
 from ratewise.functions.money import LIMIT_TYPE, MB_TYPE, MONEY_TYPE, RATE_TYPE, cents, limit_gb, printed_decimal
 
+# The months of a device are dealt over so many parts, and a task takes about so many events.
+MONTH_PARTS = 36
+EVENTS_IN_TASK = 500_000
+
 PLAN_RATE_COLUMNS = [
     "data_outside_allowance_per_mb",
     "roam_data_charges_per_mb",
@@ -97,26 +100,36 @@ def customer_pricing(customers: DataFrame, plans: DataFrame, keep_unknown_plans:
     )
 
 
-def held_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
-    """Events of a kept customer's device at or after contract start midnight, exact copies included."""
+def _held_by_month(events: DataFrame, pricing: DataFrame) -> DataFrame:
+    """``held_events`` with the ``month_part`` by which, and by device, they are dealt over tasks.
+
+    Every holder is listed once for each part, so that months of a busy device meet it in different tasks.
+    The number of tasks follows that of the events, so that none needs more memory when there are more of them.
+    """
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // EVENTS_IN_TASK + 1)
+    part = F.pmod(F.year("event_ts") * 12 + F.month("event_ts"), F.lit(MONTH_PARTS))
+    dated = events.select(*m.EVENT_COLUMNS, part.alias("month_part")).repartition(tasks, "device_id", "month_part")
     holders = (
         pricing.select(
             "device_id", "customer_id", "plan_key", "contract_start_dt",
             F.col("contract_start_dt").cast("timestamp").alias("_start"),
+            F.explode(F.sequence(F.lit(0), F.lit(MONTH_PARTS - 1))).alias("month_part"),
         )
     )
-    joined = events.select(*m.EVENT_COLUMNS).join(
-        holders, (events["device_id"] == holders["device_id"]) & (events["event_ts"] >= holders["_start"]), "inner"
-    )
-    return joined.select(
-        events["device_id"], "event_type", "minutes", "bytes_transferred", "event_ts",
-        "customer_id", "plan_key", "contract_start_dt",
+    return dated.join(holders, ["device_id", "month_part"]).where(F.col("event_ts") >= F.col("_start")).select(
+        "device_id", "event_type", "minutes", "bytes_transferred", "event_ts",
+        "customer_id", "plan_key", "contract_start_dt", "month_part",
     )
 
 
+def held_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Events of a kept customer's device at or after contract start midnight, exact copies included."""
+    return _held_by_month(events, pricing).drop("month_part")
+
+
 def billable_events(events: DataFrame, pricing: DataFrame) -> DataFrame:
     """The held events that are billed: exact copies once."""
-    return held_events(events, pricing).distinct()
+    return _held_by_month(events, pricing).distinct().drop("month_part")
 
 
 def billed_months(events: DataFrame, pricing: DataFrame) -> DataFrame:

@@ -18,13 +18,13 @@ No Python runs in the tasks of either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewise.functions import metering as m
 from ratewise.functions.money import LIMIT_TYPE
-from ratewise.operators.rating import dedupe_customers
+from ratewise.operators.rating import billable_events, dedupe_customers
 from ratewise.session import checkpoint_root
 from ratewise.sources.tables import read_optional
 
@@ -78,14 +78,9 @@ SUMS = ["bytes_local", "bytes_roaming", "call_mins_roaming", "call_mins_internat
         "texts_international", "record_count"]
 
 
-def usage_of(unique: DataFrame) -> DataFrame:
-    """Per customer, device and month of distinct events: bytes, rounded-up call minutes, texts, last event, count.
-
-    ``plan`` holds the plan and rates of the newest events, those of ``priced_at``.
-    """
-    return unique.groupBy(*RUNNING_KEYS).agg(
-        F.max_by(F.struct(*PLAN_KEYS), "ingested_at").alias("plan"),
-        F.max("ingested_at").alias("priced_at"),
+def _metered() -> list[Column]:
+    """Bytes, rounded-up call minutes, texts, last event and number of the distinct events of a group."""
+    return [
         F.sum(m.bytes_of(m.DATA_LOCAL)).alias("bytes_local"),
         F.sum(m.bytes_of(m.DATA_ROAMING)).alias("bytes_roaming"),
         F.sum(m.call_minutes_of(m.CALL_ROAMING)).alias("call_mins_roaming"),
@@ -94,6 +89,18 @@ def usage_of(unique: DataFrame) -> DataFrame:
         F.count_if(m.is_type(m.TEXT_INTERNATIONAL)).alias("texts_international"),
         F.max("event_ts").alias("last_event_ts"),
         F.count(F.lit(1)).alias("record_count"),
+    ]
+
+
+def usage_of(unique: DataFrame) -> DataFrame:
+    """Per customer, device and month of distinct events: bytes, rounded-up call minutes, texts, last event, count.
+
+    ``plan`` holds the plan and rates of the newest events, those of ``priced_at``.
+    """
+    return unique.groupBy(*RUNNING_KEYS).agg(
+        F.max_by(F.struct(*PLAN_KEYS), "ingested_at").alias("plan"),
+        F.max("ingested_at").alias("priced_at"),
+        *_metered(),
     )
 
 
@@ -131,9 +138,15 @@ def running_estimate(usage: DataFrame) -> DataFrame:
 
 
 def running_estimates_batch(events: DataFrame, subscribers: DataFrame, plans: DataFrame) -> DataFrame:
-    """The batch form of the running estimate over a static event table."""
-    unique = enrich(events, stream_customers(subscribers, plans)).dropDuplicates(m.EVENT_COLUMNS)
-    return running_estimate(usage_of(unique))
+    """The batch form of the running estimate over a static event table.
+
+    Plans join the monthly sums, so that events carry no rates while exact copies are dropped.
+    """
+    customers = stream_customers(subscribers, plans)
+    holders = customers.withColumn("plan_key", F.lit(None).cast("int"))
+    usage = billable_events(events, holders).withColumn("event_month", m.event_month()).groupBy(*RUNNING_KEYS).agg(*_metered())
+    rates = customers.select("device_id", F.struct(*PLAN_KEYS).alias("plan")).dropDuplicates(["device_id"])
+    return running_estimate(usage.join(rates, "device_id"))
 
 
 def read_event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -237,16 +250,7 @@ def closed_month_usage(enriched: DataFrame, grace_seconds: int = DEFAULT_GRACE_S
     delay = int(grace_seconds) + LONGEST_MONTH_SECONDS
     rows = (enriched.withColumn("closes_at", month_end).withWatermark("closes_at", f"{delay} seconds")
             .dropDuplicatesWithinWatermark(m.EVENT_COLUMNS))
-    grouped = rows.groupBy("customer_id", "device_id", "event_month", "closes_at").agg(
-        F.sum(m.bytes_of(m.DATA_LOCAL)).alias("bytes_local"),
-        F.sum(m.bytes_of(m.DATA_ROAMING)).alias("bytes_roaming"),
-        F.sum(m.call_minutes_of(m.CALL_ROAMING)).alias("call_mins_roaming"),
-        F.sum(m.call_minutes_of(m.CALL_INTERNATIONAL)).alias("call_mins_international"),
-        F.count_if(m.is_type(m.TEXT_ROAMING)).alias("texts_roaming"),
-        F.count_if(m.is_type(m.TEXT_INTERNATIONAL)).alias("texts_international"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.count(F.lit(1)).alias("record_count"),
-    )
+    grouped = rows.groupBy("customer_id", "device_id", "event_month", "closes_at").agg(*_metered())
     return grouped.select(
         "customer_id", "device_id", "event_month",
         m.mb_exact("bytes_local").alias("data_local_mb"), m.mb_exact("bytes_roaming").alias("data_roaming_mb"),
