@@ -26,6 +26,7 @@ BM25_B = 0.75
 RRF_K = 60
 BROADCAST_TERMS = 1_000_000
 TERM_BUCKETS = 32
+DOCUMENTS_IN_TASK = 5_000
 # Centres lie in the memory of every task, and so do the pairs of them.
 MOST_CENTRES = 512
 ENTRY = ["conv_id", "turn"]
@@ -97,6 +98,15 @@ def sync_index(previous: DataFrame, entries: DataFrame) -> tuple[DataFrame, Data
     return kept.unionByName(fresh), changes
 
 
+def _dealt(rows: DataFrame, doc_ids: list[str], n_docs: int) -> DataFrame:
+    """``rows`` dealt by document over so many tasks that each has some ``DOCUMENTS_IN_TASK`` documents.
+
+    A document matches most queries, so that a task's memory follows the number of its documents.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_docs // DOCUMENTS_IN_TASK + 1)
+    return rows.repartition(tasks, *doc_ids)
+
+
 def _matches(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: list[str]) -> DataFrame:
     """One row for every term that a query and a document share, with its BM25 ``part`` of the score
     and its counts in both (``query_tf``, ``tf``).
@@ -108,7 +118,7 @@ def _matches(queries: DataFrame, corpus: DataFrame, query_id: str, doc_ids: list
     """
     asked, sent = _asked_terms(queries, query_id)
     vocabulary = asked.select(F.col("term").alias("word"), "term").distinct()
-    words = corpus.select(*doc_ids, "text").repartition(*doc_ids).select(*doc_ids, tokens("text").alias("_t")).select(
+    words = _dealt(corpus.select(*doc_ids, "text"), doc_ids, corpus.count()).select(*doc_ids, tokens("text").alias("_t")).select(
         *doc_ids, F.size("_t").alias("dl"), F.posexplode_outer("_t").alias("pos", "word"))
     counted = words.join(sent(vocabulary), "word", "left").groupBy(*doc_ids, "dl", "term").agg(
         F.count("word").alias("tf"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first_words")).checkpoint()
@@ -134,7 +144,7 @@ def _bm25_parts(found: DataFrame, asked: DataFrame, sent: Callable[[DataFrame],
     holding = found.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
     idf = F.log(1.0 + (F.lit(float(n_docs or 0)) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
     norm = F.col("tf") + BM25_K1 * (1.0 - BM25_B + BM25_B * F.col("dl") / F.lit(mean_length))
-    return found.repartition(*doc_ids).join(sent(asked.join(holding, "term")), "term").select(
+    return _dealt(found, doc_ids, n_docs or 0).join(sent(asked.join(holding, "term")), "term").select(
         query_id, *doc_ids, "query_tf", "tf", (idf * F.col("tf") * (BM25_K1 + 1.0) / norm).alias("part"))
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import rating
+from ratewise.operators import rating, retrieval
 
 
 @pytest.fixture()
@@ -34,3 +34,12 @@ def test_events_of_a_busy_device_are_spread_over_tasks(spark, large_tables):
     found = rating.billable_events(events, pricing).withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == len({r["event_ts"] for r in found}) == 23
     assert len({r["task"] for r in found}) > 1
+
+
+def test_search_tasks_follow_the_number_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "DOCUMENTS_IN_TASK", 2)
+    documents = spark.createDataFrame([(i, f"bill {i}") for i in range(40)], "doc_id bigint, text string")
+    queries = spark.createDataFrame([(1, "bill 7")], "item_id bigint, text string")
+    scores = retrieval.bm25_scores(queries, documents, "item_id", ["doc_id"])
+    assert scores.rdd.getNumPartitions() == 21
+    assert scores.orderBy(F.desc("score")).first()["doc_id"] == 7 and scores.count() == 40
