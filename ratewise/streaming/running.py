@@ -261,12 +261,29 @@ def closed_month_usage(enriched: DataFrame, grace_seconds: int = DEFAULT_GRACE_S
     )
 
 
+# The events of open months outgrow the memory of executors, so they lie on disk.  Nothing needs a count of them.
+CLOSED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
 def start_closed_months(spark: SparkSession, enriched_path: str, table_path: str, checkpoint_path: str,
                         grace_seconds: int = DEFAULT_GRACE_SECONDS, available_now: bool = True):
+    """Append the usage of each month to the closed table once it closes; the session's own state settings stay as they are."""
     enriched = spark.readStream.schema(ENRICHED_SCHEMA).parquet(enriched_path)
     out = closed_month_usage(enriched, grace_seconds)
     writer = out.writeStream.format("parquet").outputMode("append").option("path", table_path).option(
         "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    before = {key: spark.conf.get(key, None) for key in CLOSED_STATE}
+    try:
+        for key, value in CLOSED_STATE.items():
+            spark.conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import rating, retrieval
+from ratewise.plans import streaming
+from ratewise.sources.store import TableStore
 
 
 @pytest.fixture()
@@ -43,3 +47,13 @@ def test_search_tasks_follow_the_number_of_documents(spark, monkeypatch):
     scores = retrieval.bm25_scores(queries, documents, "item_id", ["doc_id"])
     assert scores.rdd.getNumPartitions() == 21
     assert scores.orderBy(F.desc("score")).first()["doc_id"] == 7 and scores.count() == 40
+
+
+def test_events_of_open_months_lie_on_disk(spark, sf0001, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    store = TableStore(spark, os.path.join(scratch, "closed"))
+    streaming.closed_month_usage(spark, sf0001, store=store)
+    state = store.path("_checkpoints/closed/state")
+    assert glob.glob(f"{state}/**/*.changelog", recursive=True) or glob.glob(f"{state}/**/*.zip", recursive=True)
+    assert spark.conf.get(key, None) == before
