@@ -106,9 +106,11 @@ def _held_by_month(events: DataFrame, pricing: DataFrame) -> DataFrame:
     Every holder is listed once for each part, so that months of a busy device meet it in different tasks.
     The number of tasks follows that of the events, so that none needs more memory when there are more of them.
     """
-    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // EVENTS_IN_TASK + 1)
     part = F.pmod(F.year("event_ts") * 12 + F.month("event_ts"), F.lit(MONTH_PARTS))
-    dated = events.select(*m.EVENT_COLUMNS, part.alias("month_part")).repartition(tasks, "device_id", "month_part")
+    dated = events.select(*m.EVENT_COLUMNS, part.alias("month_part"))
+    if not events.isStreaming:  # a stream can't be counted, and its batches are small
+        tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // EVENTS_IN_TASK + 1)
+        dated = dated.repartition(tasks, "device_id", "month_part")
     holders = (
         pricing.select(
             "device_id", "customer_id", "plan_key", "contract_start_dt",
