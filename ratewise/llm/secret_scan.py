@@ -20,6 +20,7 @@ import re
 import string
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -182,9 +183,10 @@ def masked(text: str | None) -> str | None:
     return "".join(parts) + text[end:]
 
 
-@F.pandas_udf(StringType())
-def _masked(texts: pd.Series) -> pd.Series:
-    return pd.Series([masked(t) for t in texts], dtype=object)
+@F.arrow_udf(StringType())
+def _masked(texts: pa.Array) -> pa.Array:
+    # One text at a time: a batch of long texts is never held as Python strings.
+    return pa.array((masked(text.as_py()) for text in texts), pa.string(), size=len(texts))
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
