@@ -227,6 +227,30 @@ def test_search_equals_full_scoring(spark, texts):
         assert found.get(row["query_id"], []) == [(i, -s) for s, i in sorted(scores)[:5]]
 
 
+def test_search_in_growing_samples_loses_nothing(spark, texts, monkeypatch):
+    docs = table(spark, texts * 2).repartition(3)
+    whole = search.similar_documents(docs, "doc_id % 5 = 0", k=3).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 10)
+    monkeypatch.setattr(search, "WORDS_AT_ONCE", 500)
+    assert len(search.Corpus(docs).samples()) >= 2
+    assert search.similar_documents(docs, "doc_id % 5 = 0", k=3).orderBy("query_id", "rank").collect() == whole
+
+
+def test_frequent_words_are_summed_for_many_queries_without_loss():
+    rng = np.random.default_rng(10)
+    scores = np.where(rng.random((60, 700)) < np.linspace(0.01, 0.9, 60)[:, None], rng.random((60, 700)), 0.0)
+    scores[:, 300:340] = scores[:, 299:300]  # equal documents tie
+    terms, docs = np.nonzero(scores)
+    shard = search.Shard(np.arange(700), terms, docs, scores[terms, docs], 60)
+    assert 0 < len(shard.common_scores) < 60
+    asked = [np.sort(rng.choice(60, 30, replace=False)) for _ in range(50)]
+    full = [np.add.accumulate(scores[terms])[-1] for terms in asked]
+    expected = [[d for d in np.lexsort((np.arange(700), -f)) if d != 299][:10] for f in full]
+    for least in (0.0, 1.0):
+        queries = [(terms, 299, least * f[best[-1]]) for terms, f, best in zip(asked, full, expected)]
+        assert [[d for _, d in best] for best in shard.best_for_all(queries, 10)] == expected
+
+
 def test_similar_documents_match_all_words(spark):
     # Ten rare words lead to the first document; many more common ones make the second the best match.
     rare, common = [f"rare{i}" for i in range(10)], [f"common{i}" for i in range(60)]
