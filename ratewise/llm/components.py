@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.storage import checkpointed
 
+EDGES_IN_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every node of ``edges(a, b)`` that has a neighbour.
@@ -15,9 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node's neighbours at the smallest one among them (first the larger neighbours, then
     the smaller), which turns any graph into stars within a logarithmic number of passes.
     Self-loops and repeated edges change nothing; an empty table gives an empty one.
+    Edges lie in as many partitions as their number asks for, as every partition costs files in each pass.
     """
     current = checkpointed(
         edges.where("a <> b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component")).distinct())
+    current = current.coalesce(current.count() // EDGES_IN_TASK + 1)
     seen = None
     while True:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("id", "component").cast("decimal(38,0)"))).first()
@@ -32,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         current = checkpointed(
             smaller.select("id", F.col("least").alias("component"))
             .union(smaller.where("low <> least").select(F.col("low").alias("id"), F.col("least").alias("component")))
-            .distinct())
+            .distinct().coalesce(state[0] // EDGES_IN_TASK + 1))

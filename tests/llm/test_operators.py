@@ -101,6 +101,11 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, 61: 60}
 
 
+def test_few_edges_lie_in_few_partitions(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long").repartition(16)
+    assert connected_components(edges).rdd.getNumPartitions() == 1
+
+
 def test_known_secrets_and_random_strings():
     rng = random.Random(3)
     # All keys here are made up for the test.
