@@ -17,21 +17,25 @@ from ratewise.llm.packing import pack_documents
 from ratewise.llm.quality import REJECT_BELOW, score_quality, train_quality
 from ratewise.llm.secret_scan import mask_secrets
 from ratewise.llm.storage import new_shared_folder
+from ratewise.session import hand_over_few_texts
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labels of the folder, accepts."""
+    hand_over_few_texts(spark)
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs, model).where(F.col("quality_score") >= REJECT_BELOW).drop("quality_score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each near-duplicate group."""
+    hand_over_few_texts(spark)
     return without_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by the name of their kind."""
+    hand_over_few_texts(spark)
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
