@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -262,11 +262,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _spans(texts: DataFrame) -> DataFrame:
     texts = texts.where(F.octet_length("text") >= MATCH)
-    anchors = texts.mapInArrow(_anchors, ANCHORS)
-    again = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+    # Counted where they meet, so that anchors are found and shuffled once.
+    times = F.count("*").over(Window.partitionBy("anchor"))
+    again = texts.mapInArrow(_anchors, ANCHORS).withColumn("times", times).where("times > 1")
     # Frequent anchors are left out: each of their windows goes its own way.
     run = F.struct("run", F.when(F.col("times") <= FREQUENT, F.col("anchor")).alias("anchor"))
-    runs = anchors.join(again, "anchor").groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
+    runs = again.groupBy("id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
     # In order, so that a task that runs again keeps the same first copies.
     pieces = (texts.join(runs, "id").sortWithinPartitions("id")
               .select("id", F.col("text").cast("binary"), "runs").mapInArrow(_pieces, PIECES))

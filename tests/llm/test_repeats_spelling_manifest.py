@@ -62,6 +62,11 @@ def test_repeats_equal_brute_force(spark, passages, monkeypatch, frequent):
             assert kept[i] == b"".join(data[a:b] for a, b in zip([0, *(s[1] for s in spans)], [*(s[0] for s in spans), len(data)]))
 
 
+def test_anchors_are_found_and_shuffled_once(spark, passages):
+    plan = repeats.repeated_spans(table(spark, passages[:70]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_anchors(") == 1
+
+
 def test_longest_previous_factors_equal_brute_force():
     rng = np.random.default_rng(1)
     rows, positions = rng.integers(0, 2, (80, 9)).astype(np.uint8), rng.permutation(80)
