@@ -241,6 +241,14 @@ def test_search_in_growing_samples_loses_nothing(spark, texts, monkeypatch):
     assert search.similar_documents(docs, "doc_id % 5 = 0", k=3).orderBy("query_id", "rank").collect() == whole
 
 
+def test_samples_are_dealt_evenly_where_ids_repeat(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 10)
+    sampled = spark.range(1000).where("pmod(xxhash64(id), 4) = 0").first()["id"]
+    docs = spark.createDataFrame([(sampled, f"text {i}") for i in range(40)], "doc_id long, text string")
+    sample, = search.Corpus(docs).samples()
+    assert [r["count"] for r in sample.groupBy(F.spark_partition_id()).count().collect()] == [20, 20]
+
+
 def test_frequent_words_are_summed_for_many_queries_without_loss():
     rng = np.random.default_rng(10)
     scores = np.where(rng.random((60, 700)) < np.linspace(0.01, 0.9, 60)[:, None], rng.random((60, 700)), 0.0)
