@@ -29,6 +29,10 @@ TERM_BUCKETS = 32
 DOCUMENTS_IN_TASK = 5_000
 # Centres lie in the memory of every task, and so do the pairs of them.
 MOST_CENTRES = 512
+# Similarities held at once, pairs of vectors scored at once, and groups for each nearest vector asked for.
+COMPARED_AT_ONCE = 4_000_000
+SCORED_AT_ONCE = 100_000
+GROUPS_FOR_EACH = 32
 ENTRY = ["conv_id", "turn"]
 
 
@@ -272,38 +276,76 @@ def _norm_sq(col: str) -> F.Column:
                        lambda acc, x: acc + x)
 
 
-def _nearest_in(ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, query_id: int, query: np.ndarray,
-                query_norm: float, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and similarities of the ``k`` vectors nearest to a query, given ``rough`` similarities.
+@dataclass(frozen=True)
+class _Block:
+    """Vectors in the order of their ids, with ``units`` of length 1 in single precision."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    values: np.ndarray
+    norms: np.ndarray
+    units: np.ndarray
+    centre: int
+
+    @classmethod
+    def of(cls, row: tuple) -> _Block:
+        ids = np.asarray(row.ids, np.int64)
+        order = np.argsort(ids, kind="stable")
+        values = np.asarray(row.values, np.float64).reshape(len(ids), -1)[order]
+        norms = np.sqrt((values * values).sum(axis=1))
+        return cls(ids[order], np.asarray(row.labels, np.float64)[order], values, norms,
+                   (values / norms[:, None]).astype(np.float32), row.centre)
+
+
+def _may_be_nearest(queries: _Block, rows: slice, others: _Block, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query in ``rows`` and another vector that may be among its ``k`` nearest, by query.
+
+    Similarities are rounded here.  The k-th highest of the best in each of many groups is a similarity that
+    k vectors reach, and is found without ordering all of them.
+    """
+    rough = queries.units[rows] @ others.units.T
+    starts, ends = (np.searchsorted(others.ids, queries.ids[rows], side) for side in ("left", "right"))
+    for query in np.flatnonzero(ends > starts):
+        rough[query, starts[query]:ends[query]] = -np.inf
+    least = np.full(len(rough), -2.0, np.float32)
+    n = rough.shape[1]
+    if n > k:
+        groups = min(n, GROUPS_FOR_EACH * k)
+        best = rough[:, :n // groups * groups].reshape(len(rough), -1, groups).max(axis=1)
+        rounding = (others.units.shape[1] + 8) * np.finfo(np.float32).eps
+        least = np.maximum(np.partition(best, -k, axis=1)[:, -k] - rounding, least)
+    query, other = np.divmod(np.flatnonzero(rough >= least[:, None]), n)
+    return query + rows.start, other
+
+
+def _nearest_in(queries: _Block, others: _Block, k: int) -> pd.DataFrame:
+    """The ``k`` of ``others`` nearest to each query, ties to the smaller id.
 
     The last bits of a matrix product depend on a vector's place in the matrix.  All that may be among the
     nearest are therefore scored again, each in the same order of additions, so that equal vectors tie.
     """
-    rough = np.where(ids == query_id, -np.inf, rough)
-    least = np.partition(rough, len(rough) - k)[len(rough) - k] if len(rough) > k else -np.inf
-    near = np.flatnonzero((rough >= least - 1e-9) & (rough > -np.inf))
-    exact = (vectors[near] * query).sum(axis=1) / (norms[near] * query_norm)
-    best = np.lexsort((ids[near], -exact))[:k]
-    return near[best], exact[best]
+    at_once = max(1, COMPARED_AT_ONCE // len(others.ids))
+    found = []
+    for start in range(0, len(queries.ids), at_once):
+        query, other = _may_be_nearest(queries, slice(start, start + at_once), others, k)
+        exact = np.empty(len(query))
+        for first in range(0, len(query), SCORED_AT_ONCE):
+            part = slice(first, first + SCORED_AT_ONCE)
+            q, o = query[part], other[part]
+            exact[part] = (others.values[o] * queries.values[q]).sum(axis=1) / (others.norms[o] * queries.norms[q])
+        order = np.lexsort((other, -exact, query))
+        query, other, exact = query[order], other[order], exact[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((queries.ids[query[best]], others.ids[other[best]], exact[best], others.labels[other[best]]))
+    columns = dict(zip(["query_vec_id", "vec_id", "similarity", "label"], map(np.concatenate, zip(*found))))
+    return pd.DataFrame(columns | {"centre": queries.centre}).astype({"label": "Int32"})
 
 
 def _compare(pair: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k nearest in the other block, or in its own if there is one only, for every vector of two blocks."""
-    sides = []
-    for row in pair.itertuples(index=False):
-        ids = np.asarray(row.ids, np.int64)
-        values = np.asarray(row.values, np.float64).reshape(len(ids), -1)
-        sides.append((ids, np.asarray(row.labels, np.float64), values, np.sqrt((values * values).sum(axis=1)), row.centre))
-    first, last = sides[0], sides[-1]
-    rough = (first[2] / first[3][:, None]) @ (last[2] / last[3][:, None]).T
-    ways = [(first, last, rough)] + ([(last, first, rough.T)] if len(sides) > 1 else [])
-    found = []
-    for (query_ids, _, queries, query_norms, centre), (ids, labels, values, norms, _), rows in ways:
-        for query_id, query, norm, row in zip(query_ids, queries, query_norms, rows):
-            at, score = _nearest_in(ids, values, norms, query_id, query, norm, row, k)
-            found.append(pd.DataFrame({"query_vec_id": query_id, "vec_id": ids[at], "similarity": score,
-                                       "label": labels[at], "centre": centre}))
-    return pd.concat(found).astype({"label": "Int32"})
+    sides = [_Block.of(row) for row in pair.itertuples(index=False)]
+    ways = [(sides[0], sides[-1]), (sides[-1], sides[0])][:len(sides)]
+    return pd.concat([_nearest_in(queries, others, k) for queries, others in ways])
 
 
 def partner_centres(angles: np.ndarray, radius: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -317,13 +359,13 @@ def partner_centres(angles: np.ndarray, radius: np.ndarray, reach: np.ndarray) -
     return least <= np.maximum(reach[:, None], reach[None, :]) + 1e-6
 
 
-def vector_search(vectors: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame:
+def vector_search(vectors: DataFrame, k: int = 5, block_size: int = 16_384) -> DataFrame:
     """Exact k nearest other vectors by cosine similarity, for every vector of norm > 0.
 
     Vectors are grouped around centres, and large groups cut into blocks of about ``block_size``.  A first pass
     inside the blocks shows how near the k nearest are at least, which rules out most pairs of groups
-    if vectors are clustered.  Blocks of the other pairs meet in one task, where one matrix product serves the
-    queries of both; the k best per query and pair leave the task, and the k best of those are the
+    if vectors are clustered.  Blocks of the other pairs meet in one task, where matrix products compare many
+    vectors at once; the k best per query and pair leave the task, and the k best of those are the
     exact answer (ties by smaller vec_id).
     """
     checkpoint_root(vectors.sparkSession)

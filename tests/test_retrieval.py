@@ -6,6 +6,7 @@ import math
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,3 +214,23 @@ def test_clustered_vectors_meet_few_groups(spark):
     angles = np.arccos(np.clip(centres @ centres.T, -1, 1))
     assert (rv.partner_centres(angles, np.full(12, 0.2), np.full(12, 0.3)) == np.eye(12, dtype=bool)).all()
     assert rv.partner_centres(angles, np.full(12, 0.7), np.full(12, 0.3)).all()
+
+
+def test_blocks_are_compared_in_parts_and_few_pairs_scored_exactly(monkeypatch):
+    rng = np.random.default_rng(5)
+    first, other = rng.normal(size=(2, 600, 16)).astype(np.float32)
+    other[100:140] = other[100]  # copies tie
+    pair = pd.DataFrame({"ids": [np.arange(600)[::-1], np.arange(595, 1195)], "labels": [np.full(600, 1)] * 2,
+                         "values": [first.ravel(), other.ravel()], "centre": [0, 1]})
+    blocks = [rv._Block.of(row) for row in pair.itertuples(index=False)]
+    queries, _ = rv._may_be_nearest(blocks[0], slice(0, 600), blocks[1], 4)
+    assert len(queries) < 600 * 60
+    monkeypatch.setattr(rv, "COMPARED_AT_ONCE", 7_000)
+    monkeypatch.setattr(rv, "SCORED_AT_ONCE", 50)
+    found = rv._nearest_in(*blocks, 4)
+    a, b = (block.values / block.norms[:, None] for block in blocks)
+    expected = []
+    for query_id, row in zip(blocks[0].ids, np.round(a @ b.T, 12)):
+        order = [i for i in np.lexsort((blocks[1].ids, -row)) if blocks[1].ids[i] != query_id]
+        expected += [(query_id, blocks[1].ids[i]) for i in order[:4]]
+    assert list(zip(found["query_vec_id"], found["vec_id"])) == expected
